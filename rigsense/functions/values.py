@@ -32,3 +32,17 @@ def usable_reading(c: str | Column) -> Column:
     """True when a numeric reading is present and not NaN."""
     v = _col(c)
     return v.isNotNull() & ~F.isnan(v)
+
+
+def exact_mean(c: str | Column) -> Column:
+    """Aggregate: the mean of the non-null values, exact when they are all
+    equal.
+
+    A floating-point average of n copies of 85.3 can come out as
+    85.29999999999998 for some n and 85.3 for others; a stuck sensor would
+    then show a tiny, meaningless deviation between hours instead of none.
+    ``min``, ``max`` and ``avg`` are all partial aggregates, so this stays a
+    single map-side-combined aggregation.
+    """
+    v = _col(c)
+    return F.when(F.min(v) == F.max(v), F.min(v)).otherwise(F.avg(v))

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rigsense.functions import bucket_start, epoch_seconds, nan_to_null
+from rigsense.functions import bucket_start, epoch_seconds, exact_mean, nan_to_null
 
 _UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
 
@@ -42,13 +42,14 @@ def rollup_means(df: DataFrame, keys: Sequence[str], time_col: str, means: Mappi
                  every: str | int = "1 hour", count_col: str | None = "readings") -> DataFrame:
     """Null-skipping means per ``keys`` and epoch-aligned UTC bucket.
 
-    Rows without a time are dropped.  Every other row counts, repeats and
+    Means are exact when all values of a bucket are equal (see
+    :func:`rigsense.functions.exact_mean`).  Rows without a time are dropped.  Every other row counts, repeats and
     spikes included; NaN counts as missing.  ``means`` maps output name to
     input column.  Output: ``keys``, ``window_start``, ``window_end``, one mean
     per entry of ``means`` and, unless ``count_col`` is None, the row count.
     """
     seconds = duration_seconds(every)
-    aggs = [F.avg(nan_to_null(src)).alias(out) for out, src in means.items()]
+    aggs = [exact_mean(nan_to_null(src)).alias(out) for out, src in means.items()]
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))
     grouped = (df.where(F.col(time_col).isNotNull())
@@ -96,10 +97,10 @@ def feed_rollup(logs: DataFrame, vibration: DataFrame, every: str | int = "1 hou
     null_feed = F.when(F.col(id_col).isNull(), F.col("_is_log")).alias("_null_feed")
     grouped = both.groupBy(F.col(id_col), null_feed,
                            bucket_start(time_col, seconds).alias("window_start")).agg(
-        F.avg(nan_to_null("engine_temp")).alias("avg_temp"),
-        F.avg(nan_to_null("hydraulic_psi")).alias("avg_psi"),
-        F.avg(nan_to_null("rpm")).alias("avg_rpm"),
-        F.avg(nan_to_null("vibration_hz")).alias("avg_vib"),
+        exact_mean(nan_to_null("engine_temp")).alias("avg_temp"),
+        exact_mean(nan_to_null("hydraulic_psi")).alias("avg_psi"),
+        exact_mean(nan_to_null("rpm")).alias("avg_rpm"),
+        exact_mean(nan_to_null("vibration_hz")).alias("avg_vib"),
         F.sum("_is_log").alias("log_readings"),
         F.sum(1 - F.col("_is_log")).alias("vibration_readings"),
     )

@@ -118,9 +118,12 @@ def temp_vibration_correlation(spark: SparkSession, root: str) -> DataFrame:
     vibration over hours where both are known."""
     pairs = feature_rows(spark, root).where(F.col("avg_temp").isNotNull()
                                             & F.col("avg_vib").isNotNull())
+    # Pearson's r is undefined for one pair or a constant side; report null
+    # there rather than the NaN the raw formula gives.
     return pairs.groupBy("equipment_id").agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.corr("avg_temp", "avg_vib").alias("corr"))
+        F.when((F.count(F.lit(1)) >= 2) & (F.stddev_pop("avg_temp") > 0)
+               & (F.stddev_pop("avg_vib") > 0), F.corr("avg_temp", "avg_vib")).alias("corr"))
 
 
 def machine_daily_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 HOUR_SECONDS = 3600
 DAY_SECONDS = 86400
 
-ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})$"
-SPACE_NO_ZONE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-PARSE_PATTERN = "yyyy-MM-dd'T'HH:mm:ssXXX"
+ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})\z"
+SPACE_NO_ZONE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -36,13 +35,17 @@ def _col(c: str | Column) -> Column:
 def parse_event_time(text: str | Column, strict: bool = False) -> Column:
     """Raw time text to a TIMESTAMP instant, or null when it is not a time.
 
+    The shape check admits only the three accepted layouts; the cast then
+    checks the calendar (no June 31, hour 25 or second 60).  Text reaching the
+    cast always names its zone, so the session zone never matters.
+
     With ``strict=True`` the expression raises an error on non-null text that
     does not parse, for pipelines that must stop on malformed input.
     """
     t = _col(text)
     normalized = (F.when(t.rlike(ISO_WITH_ZONE), t)
-                  .when(t.rlike(SPACE_NO_ZONE), F.concat(F.regexp_replace(t, " ", "T"), F.lit("Z"))))
-    parsed = F.try_to_timestamp(normalized, F.lit(PARSE_PATTERN))
+                  .when(t.rlike(SPACE_NO_ZONE), F.concat(t, F.lit("Z"))))
+    parsed = normalized.try_cast("timestamp")
     if not strict:
         return parsed
     return F.when(t.isNotNull() & parsed.isNull(),

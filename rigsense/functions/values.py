@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal: optional minus, digits, optional point and digits, no spaces.
-PLAIN_DECIMAL = r"^-?\d+(\.\d+)?$"
+PLAIN_DECIMAL = r"^-?\d+(\.\d+)?\z"
 
 
 def _col(c: str | Column) -> Column:

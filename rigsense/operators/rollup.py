@@ -52,9 +52,10 @@ def rollup_means(df: DataFrame, keys: Sequence[str], time_col: str, means: Mappi
     aggs = [exact_mean(nan_to_null(src)).alias(out) for out, src in means.items()]
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))
-    grouped = (df.where(F.col(time_col).isNotNull())
-                 .groupBy(*keys, bucket_start(time_col, seconds).alias("window_start"))
-                 .agg(*aggs))
+    # Rows without a time form a null bucket that is dropped after the
+    # aggregation: filtering first would make Spark parse each time twice.
+    grouped = (df.groupBy(*keys, bucket_start(time_col, seconds).alias("window_start"))
+                 .agg(*aggs).where(F.col("window_start").isNotNull()))
     return grouped.select(*keys, "window_start",
                           F.timestamp_seconds(epoch_seconds("window_start") + F.lit(seconds))
                           .alias("window_end"),
@@ -93,7 +94,7 @@ def feed_rollup(logs: DataFrame, vibration: DataFrame, every: str | int = "1 hou
     vib_part = vibration.select(F.col(id_col), F.col(time_col),
                                 *[null_d.alias(c) for c in metric_cols[:3]],
                                 F.col("vibration_hz"), F.lit(0).alias("_is_log"))
-    both = log_part.unionByName(vib_part).where(F.col(time_col).isNotNull())
+    both = log_part.unionByName(vib_part)
     null_feed = F.when(F.col(id_col).isNull(), F.col("_is_log")).alias("_null_feed")
     grouped = both.groupBy(F.col(id_col), null_feed,
                            bucket_start(time_col, seconds).alias("window_start")).agg(
@@ -103,7 +104,7 @@ def feed_rollup(logs: DataFrame, vibration: DataFrame, every: str | int = "1 hou
         exact_mean(nan_to_null("vibration_hz")).alias("avg_vib"),
         F.sum("_is_log").alias("log_readings"),
         F.sum(1 - F.col("_is_log")).alias("vibration_readings"),
-    )
+    ).where(F.col("window_start").isNotNull())
     return grouped.select(
         F.col(id_col), "window_start",
         F.timestamp_seconds(epoch_seconds("window_start") + F.lit(seconds)).alias("window_end"),

@@ -18,7 +18,7 @@ from rigsense.operators.rollup import feed_rollup
 from rigsense.operators.sessions import hour_gaps, sessionize
 from rigsense.session import join_path, run_folder
 from rigsense.sources import (log_readings, read_sensor_logs, read_vibration_readings,
-                              vibration_readings, write_parquet_overwrite)
+                              vibration_readings)
 
 FEED_METRICS = {"log": ["engine_temp", "hydraulic_psi", "rpm"], "vibration": ["vibration_hz"]}
 METRIC_NAMES = {"engine_temp": "engine_temp_c", "hydraulic_psi": "hydraulic_psi", "rpm": "rpm",
@@ -29,31 +29,40 @@ def _timed(df: DataFrame) -> DataFrame:
     return df.where(F.col("equipment_id").isNotNull() & F.col("event_time").isNotNull())
 
 
-def split_quarantine(classified: DataFrame, clean_path: str, quarantine_path: str,
-                     quarantine_cols: list[str]) -> dict[str, int]:
-    """Write clean rows and quarantined rows to two tables and count both.
+def split_quarantine(classified: DataFrame, out_dir: str) -> dict[str, int]:
+    """Write clean and quarantined rows as two tables in one pass, and count both.
 
-    The counts are collected by an observation while the rows are written, so
-    they cost no extra pass.  The input is classified once per write; both
-    writes read the same source files.
+    The rows are classified once and written once, partitioned by a
+    ``quality`` column: ``<out_dir>/quality=clean`` is the clean table and
+    ``<out_dir>/quality=quarantined`` the quarantine, each a Parquet table in
+    its own folder.  Both keep the raw columns (the quarantine adds
+    ``reason``), so quarantined rows can be repaired and replayed.  The counts
+    come from an observation taken while writing, not from another pass.
     """
-    clean_obs = Observation("clean")
-    bad_obs = Observation("quarantine")
-    clean = classified.where(F.col("reason").isNull()).drop("reason")
-    bad = classified.where(F.col("reason").isNotNull()).select(*quarantine_cols)
-    write_parquet_overwrite(clean.observe(clean_obs, F.count(F.lit(1)).alias("rows")), clean_path)
-    write_parquet_overwrite(bad.observe(bad_obs, F.count(F.lit(1)).alias("rows")), quarantine_path)
-    return {"clean": clean_obs.get["rows"], "quarantine": bad_obs.get["rows"]}
+    obs = Observation("quality")
+    routed = classified.withColumn(
+        "quality", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined")))
+    observed = routed.observe(obs, F.count(F.when(F.col("reason").isNull(), 1)).alias("clean"),
+                              F.count(F.col("reason")).alias("quarantined"))
+    observed.write.mode("overwrite").partitionBy("quality").parquet(out_dir)
+    counts = obs.get
+    return {"clean": int(counts["clean"]), "quarantined": int(counts["quarantined"])}
+
+
+def read_clean(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(join_path(out_dir, "quality=clean")).drop("reason")
+
+
+def read_quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(join_path(out_dir, "quality=quarantined"))
 
 
 def quarantine_sensor_logs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Split raw log rows into a clean table and a quarantine with the first
     failing reason; returns the quarantine as written."""
     out = out_dir or run_folder(spark, "quarantine_sensor_logs")
-    classified = classify(read_sensor_logs(spark, root), log_quarantine_reason())
-    split_quarantine(classified, join_path(out, "clean"), join_path(out, "quarantined"),
-                     ["timestamp", "equipment_id", "file_date", "reason"])
-    return spark.read.parquet(join_path(out, "quarantined"))
+    split_quarantine(classify(read_sensor_logs(spark, root), log_quarantine_reason()), out)
+    return read_quarantined(spark, out).select("timestamp", "equipment_id", "file_date", "reason")
 
 
 def quarantine_vibration_readings(spark: SparkSession, root: str,
@@ -61,10 +70,10 @@ def quarantine_vibration_readings(spark: SparkSession, root: str,
     """Split raw vibration rows into a clean table and a quarantine with the
     first failing reason; returns the quarantine as written."""
     out = out_dir or run_folder(spark, "quarantine_vibration_readings")
-    classified = classify(read_vibration_readings(spark, root), vibration_quarantine_reason())
-    split_quarantine(classified, join_path(out, "clean"), join_path(out, "quarantined"),
-                     ["timestamp", "equipment_id", "vibration_hz", "file_date", "reason"])
-    return spark.read.parquet(join_path(out, "quarantined"))
+    split_quarantine(classify(read_vibration_readings(spark, root), vibration_quarantine_reason()),
+                     out)
+    return read_quarantined(spark, out).select("timestamp", "equipment_id", "vibration_hz",
+                                               "file_date", "reason")
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,11 @@ _HERE = Path(__file__).parent
 _REF = re.compile(r"@([a-z_]+)(?:\(([^)@]*)\))?@")
 
 
+def expand(text: str) -> str:
+    """Paste the fragments named in ``text`` into it."""
+    return _expand(text)
+
+
 def _expand(text: str) -> str:
     def repl(m: re.Match) -> str:
         body = (_HERE / f"_{m.group(1)}.sql").read_text(encoding="utf-8").strip().rstrip(";")

@@ -15,7 +15,7 @@ from rigsense.operators import (aligned_hours, baseline_table, build_features, f
                                 log_rollup, to_feature_table, vibration_rollup)
 from rigsense.operators.features import FEATURE_MEANS
 from rigsense.session import join_path, run_folder
-from rigsense.sources import log_readings, vibration_readings, write_parquet_overwrite
+from rigsense.sources import VersionedTable, log_readings, vibration_readings
 
 
 def feature_rows(spark: SparkSession, root: str, every: str | int = "1 hour",
@@ -107,15 +107,17 @@ def one_sided_hours(spark: SparkSession, root: str) -> DataFrame:
 
 def equipment_features(spark: SparkSession, root: str, curated_path: str | None = None,
                        every: str | int = "1 hour", threshold: float = 2.0) -> DataFrame:
-    """The hourly feature table from both raw feeds, written as the curated
-    Parquet dataset (replacing any earlier one) and returned as read back.
+    """The hourly feature table from both raw feeds, published as the new
+    version of the curated dataset (replacing the earlier one for every
+    reader) and returned as read back.
 
     Null-id hours of the two feeds are kept as separate rows, unscored.
     """
-    path = curated_path or join_path(run_folder(spark, "curated"), "equipment_features")
+    curated = VersionedTable(spark, curated_path or join_path(run_folder(spark, "curated"),
+                                                              "equipment_features"))
     flat = feature_rows(spark, root, every, threshold, include_null_ids=True)
-    write_parquet_overwrite(to_feature_table(flat), path)
-    return spark.read.parquet(path)
+    curated.publish(to_feature_table(flat))
+    return curated.read()
 
 
 def equipment_features_daily(spark: SparkSession, root: str) -> DataFrame:

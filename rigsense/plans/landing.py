@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from rigsense.functions import format_utc_iso, utc_date
 from rigsense.session import join_path, run_folder
-from rigsense.sources import (log_readings, read_csv_readings, read_json_logs, read_sensor_logs,
-                              read_vibration_readings, vibration_readings, write_csv_by_date,
-                              write_json_by_date, write_parquet_partitions)
+from rigsense.sources import (PartitionVersions, log_readings, read_csv_readings, read_json_logs,
+                              read_sensor_logs, read_vibration_readings, vibration_readings,
+                              write_csv_by_date, write_json_by_date)
 from rigsense.sources.tables import scan_sensor_logs, scan_vibration_readings
 
 
@@ -76,9 +76,11 @@ def land_vibration_csv(spark: SparkSession, root: str, landing_root: str | None
                        F.col("vibration_hz").cast("double").alias("vibration_hz"), "date")
 
 
-def compact_feeds(logs_raw: DataFrame, vibration_raw: DataFrame, out_path: str) -> None:
+def compact_feeds(logs_raw: DataFrame, vibration_raw: DataFrame, out_path: str) -> int:
     """Write both feeds as one typed Parquet layer partitioned by landing
-    date, replacing only the dates present in the input."""
+    date, replacing only the dates present in the input (as new versions of
+    those partitions; see :class:`rigsense.sources.PartitionVersions`).
+    Returns the version written."""
     null_d = F.lit(None).cast("double")
     logs = scan_sensor_logs(logs_raw).select(
         F.lit("log").alias("feed"), "event_time", "equipment_id", "engine_temp", "hydraulic_psi",
@@ -87,14 +89,14 @@ def compact_feeds(logs_raw: DataFrame, vibration_raw: DataFrame, out_path: str)
         F.lit("vibration").alias("feed"), "event_time", "equipment_id",
         null_d.alias("engine_temp"), null_d.alias("hydraulic_psi"), null_d.alias("rpm"),
         "vibration_hz", "file_date")
-    write_parquet_partitions(logs.unionByName(vib), out_path, ["file_date"],
-                             cluster_by=["feed", "equipment_id", "event_time"])
+    return PartitionVersions(logs_raw.sparkSession, out_path, "file_date").publish(
+        logs.unionByName(vib), cluster_by=["feed", "equipment_id", "event_time"])
 
 
 def compact_raw_to_parquet(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Both raw feeds as a typed, date-partitioned columnar layer, read back."""
     out = out_path or join_path(run_folder(spark, "compacted"), "readings")
     compact_feeds(read_sensor_logs(spark, root), read_vibration_readings(spark, root), out)
-    return spark.read.parquet(out).select(
+    return PartitionVersions(spark, out, "file_date").read().select(
         "feed", "event_time", "equipment_id", "engine_temp", "hydraulic_psi", "rpm",
         "vibration_hz", "file_date")

@@ -44,7 +44,7 @@ def split_quarantine(classified: DataFrame, out_dir: str) -> dict[str, int]:
         "quality", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined")))
     observed = routed.observe(obs, F.count(F.when(F.col("reason").isNull(), 1)).alias("clean"),
                               F.count(F.col("reason")).alias("quarantined"))
-    observed.write.mode("overwrite").partitionBy("quality").parquet(out_dir)
+    observed.write.mode("errorifexists").partitionBy("quality").parquet(out_dir)
     counts = obs.get
     return {"clean": int(counts["clean"]), "quarantined": int(counts["quarantined"])}
 

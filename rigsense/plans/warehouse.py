@@ -28,7 +28,7 @@ from rigsense.operators import (assert_unique_keys, build_features, flatten_feat
                                 merge_upsert, to_feature_table, upsert_change_counts)
 from rigsense.session import join_path, run_folder
 from rigsense.sources import (VersionedTable, read_feature_target, read_sensor_logs,
-                              read_vibration_readings, replace_table, scan_sensor_logs,
+                              read_vibration_readings, reload_table, scan_sensor_logs,
                               scan_vibration_readings)
 
 KEYS = schemas.FEATURE_KEYS
@@ -65,7 +65,7 @@ class FeatureWarehouse:
         return self.target.read()
 
     def read_staging(self) -> DataFrame:
-        return self.spark.read.parquet(self.staging_path)
+        return self.spark.table(self.staging_table)
 
 
 @dataclass
@@ -91,8 +91,8 @@ def stage_features(wh: FeatureWarehouse, features: DataFrame) -> int:
     wh.curated.commit(version)
     curated = wh.curated.read()
     obs = Observation("staged")
-    replace_table(curated.observe(obs, F.count(F.lit(1)).alias("rows")), wh.staging_table,
-                  wh.staging_path)
+    reload_table(curated.observe(obs, F.count(F.lit(1)).alias("rows")), wh.staging_table,
+                 wh.staging_path)
     return int(obs.get["rows"])
 
 

@@ -1,27 +1,46 @@
-"""Versioned Parquet tables: publish a new version only once it is complete.
+"""Tables that change by publishing new files, never by deleting old ones.
 
 Parquet has no transactions, and overwriting a path while reading it destroys
-the data.  A versioned table therefore writes every new state to a fresh
-folder ``v=<n>`` and publishes it by writing a commit marker afterwards.
-Readers take the newest version that has a marker, so a run that stops midway
-leaves the previous version readable and no reader sees a mix.  A later run
-simply takes the next free number; unpublished folders are never read.
-
-The marker can carry a note (for example the last streaming batch applied),
-which lets a rerun detect work that was already published.  One writer at a
-time is assumed.
+the data.  The tables here therefore only ever add folders and publish them
+with a small commit marker written after all data files:
+
+* :class:`VersionedTable` - the whole table is replaced by a new version
+  ``v=<n>``; readers take the newest committed one.
+* :class:`PartitionVersions` - selected partitions are replaced: a write adds
+  ``<partition>=<value>/v=<n>`` folders for the partitions it holds, and
+  readers take, per partition, the newest committed version.
+* :func:`reload_table` - a named catalog table re-pointed at a newly
+  published version, so no row of an earlier load is visible any more.
+
+A run that stops midway leaves its folders without a marker; readers never
+see them, the previous state stays readable, and the next run simply takes
+the next version number.  One writer per table at a time is assumed.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rigsense.session import join_path, list_dir, path_exists, read_marker, write_marker
 
 COMMIT_MARKER = "_COMMITTED"
 _VERSION_DIR = re.compile(r"^v=(\d+)$")
+# Spark's job-level _SUCCESS file would be rewritten by every append into a
+# shared root; commit markers replace it.
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+
+def _versions_in(spark: SparkSession, path: str) -> list[int]:
+    out = []
+    for name in list_dir(spark, path):
+        m = _VERSION_DIR.match(name)
+        if m:
+            out.append(int(m.group(1)))
+    return sorted(out)
 
 
 class VersionedTable:
@@ -32,12 +51,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def _versions(self) -> list[int]:
-        out = []
-        for name in list_dir(self.spark, self.path):
-            m = _VERSION_DIR.match(name)
-            if m:
-                out.append(int(m.group(1)))
-        return sorted(out)
+        return _versions_in(self.spark, self.path)
 
     def version_path(self, version: int) -> str:
         return join_path(self.path, f"v={version:08d}")
@@ -59,6 +73,12 @@ class VersionedTable:
             raise FileNotFoundError(f"no published version under {self.path}")
         return self.spark.read.parquet(self.version_path(version))
 
+    def current_path(self) -> str:
+        version = self.current_version()
+        if version is None:
+            raise FileNotFoundError(f"no published version under {self.path}")
+        return self.version_path(version)
+
     def note(self) -> str | None:
         """The note stored with the current version, if any."""
         version = self.current_version()
@@ -90,14 +110,71 @@ class VersionedTable:
         return version
 
 
-def replace_table(df: DataFrame, table: str, path: str | None = None) -> None:
-    """Truncate and reload a named table: no row of an earlier load survives.
+class PartitionVersions:
+    """A table partitioned by one column whose partitions are replaced one by
+    one: writing rows of some partition values publishes new versions of just
+    those partitions and leaves every other partition as it was."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_col: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.partition_col = partition_col
+        self.commits = join_path(self.path, "_commits")
+
+    def _committed(self) -> set[int]:
+        return set(_versions_in(self.spark, self.commits))
+
+    def publish(self, df: DataFrame, cluster_by: Sequence[str] = ()) -> int:
+        """Write ``df``'s partitions as a new version and publish them."""
+        used = self._committed() | {
+            v for name in list_dir(self.spark, self.path) if name.startswith(f"{self.partition_col}=")
+            for v in _versions_in(self.spark, join_path(self.path, name))}
+        version = max(used, default=0) + 1
+        cols = [self.partition_col, *cluster_by]
+        (df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+         .withColumn("v", F.lit(version))
+         .write.mode("append").options(**_NO_SUCCESS_FILE)
+         .partitionBy(self.partition_col, "v").parquet(self.path))
+        write_marker(self.spark, join_path(self.commits, f"v={version}"))
+        return version
+
+    def current_paths(self) -> list[str]:
+        committed = self._committed()
+        paths = []
+        for name in list_dir(self.spark, self.path):
+            if not name.startswith(f"{self.partition_col}="):
+                continue
+            part = join_path(self.path, name)
+            live = [v for v in _versions_in(self.spark, part) if v in committed]
+            if live:
+                paths.append(join_path(part, f"v={max(live)}"))
+        return paths
+
+    def read(self) -> DataFrame:
+        paths = self.current_paths()
+        if not paths:
+            raise FileNotFoundError(f"no published partition under {self.path}")
+        return self.spark.read.option("basePath", self.path).parquet(*paths).drop("v")
+
+
+def reload_table(df: DataFrame, table: str, versions_path: str) -> int:
+    """Truncate and reload a named table: publish ``df`` as a new version under
+    ``versions_path`` and point the external table ``table`` at it, so no row
+    of an earlier load stays visible.  Returns the version number.
 
-    With ``path`` the table is an external Parquet table at that location,
-    otherwise a managed one in the session's warehouse.  The new rows are
-    written first and swapped in by the overwrite, as one write job.
+    Earlier versions stay on storage until the platform's retention removes
+    them; the table itself never shows them again.
     """
-    writer = df.write.mode("overwrite").format("parquet")
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(table)
+    spark = df.sparkSession
+    store = VersionedTable(spark, versions_path)
+    version = store.publish(df)
+    location = store.version_path(version)
+    if spark.catalog.tableExists(table):
+        existing = spark.catalog.getTable(table)
+        if (existing.tableType or "").upper() != "EXTERNAL":
+            raise ValueError(f"{table} is a managed table; staging tables here are external")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=location, source="parquet")
+    return version

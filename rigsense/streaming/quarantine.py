@@ -3,8 +3,9 @@ quarantine as they land.
 
 Each micro-batch is classified once, held in memory for the two writes (a
 micro-batch is bounded by the source's files-per-trigger setting), and
-written to ``clean/batch_id=<n>`` and ``quarantine/batch_id=<n>``.  A batch
-replayed after a restart replaces its own folders, so no row is written twice.
+written as the ``clean`` and ``quarantine`` parts of one committed batch (see
+:class:`rigsense.streaming.batches.CommittedBatches`), so a batch replayed
+after a restart is written once.
 """
 
 from __future__ import annotations
@@ -16,21 +17,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rigsense.operators.quality import log_quarantine_reason
-from rigsense.session import join_path
-from rigsense.streaming.rollup import BATCH_COL, read_log_stream
+from rigsense.streaming.batches import BATCH_COL, CommittedBatches
+from rigsense.streaming.rollup import read_log_stream
 
 QUARANTINE_COLUMNS = ["timestamp", "equipment_id", "file_date", "reason"]
 
 
 def quarantine_batch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
+        sink = CommittedBatches(batch.sparkSession, out_dir)
+        if sink.is_committed(batch_id):
+            return
         classified = batch.withColumn("reason", log_quarantine_reason()).persist()
         try:
-            (classified.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite")
-             .parquet(join_path(out_dir, "clean", f"{BATCH_COL}={batch_id}")))
-            (classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-             .write.mode("overwrite")
-             .parquet(join_path(out_dir, "quarantine", f"{BATCH_COL}={batch_id}")))
+            sink.write(batch_id, {
+                "clean": classified.where(F.col("reason").isNull()).drop("reason"),
+                "quarantine": classified.where(F.col("reason").isNotNull())
+                .select(*QUARANTINE_COLUMNS)})
         finally:
             classified.unpersist()
     return write
@@ -52,8 +55,8 @@ def run_quarantine(spark: SparkSession, source_folder: str, out_dir: str, checkp
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(join_path(out_dir, "quarantine")).select(*QUARANTINE_COLUMNS)
+    return CommittedBatches(spark, out_dir).read("quarantine").select(*QUARANTINE_COLUMNS)
 
 
 def read_clean(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(join_path(out_dir, "clean")).drop(BATCH_COL)
+    return CommittedBatches(spark, out_dir).read("clean").drop(BATCH_COL)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rigsense import schemas
 from rigsense.plans import features, landing
 from rigsense.plans.catalog import JOBS
-from rigsense.sources import (read_csv_readings, read_json_logs, read_sensor_logs,
-                              read_vibration_readings)
+from rigsense.sources import (PartitionVersions, read_csv_readings, read_json_logs,
+                              read_sensor_logs, read_vibration_readings)
 
 LOG_ROWS = [
     ("2026-06-01T00:00:05Z", "EXC-000001", ("v1", "OPC-UA"), (80.5, 3000.25, 1800.0), "2026-06-01"),
@@ -91,14 +91,26 @@ def test_date_filter_prunes_landing_folders(spark, tmp_path):
 
 def test_compaction_replaces_only_given_dates(spark, tmp_path):
     out = str(tmp_path / "compact")
+    layer = PartitionVersions(spark, out, "file_date")
     landing.compact_feeds(_raw_logs(spark), _raw_vib(spark), out)
-    first = spark.read.parquet(out).count()
+    assert layer.read().count() == 12
     one_day = _raw_logs(spark).where(F.col("file_date") == "2026-06-01")
-    landing.compact_feeds(one_day, _raw_vib(spark).limit(0), out)
-    after = spark.read.parquet(out)
+    landing.compact_feeds(one_day, _raw_vib(spark).where(F.lit(False)), out)
+    after = layer.read()
     assert after.where(F.col("file_date") == "2026-06-02").count() == 5
     assert after.where(F.col("file_date") == "2026-06-01").count() == 1
-    assert first == 12
+    assert dict(after.dtypes)["file_date"] == "date"
+
+
+def test_unpublished_partition_version_is_not_read(spark, tmp_path):
+    out = str(tmp_path / "compact")
+    layer = PartitionVersions(spark, out, "file_date")
+    landing.compact_feeds(_raw_logs(spark), _raw_vib(spark), out)
+    # A stopped run: files of version 9 for one date, but no commit marker.
+    (_raw_vib(spark).limit(1).select(F.lit("x").alias("feed"), F.to_date(F.lit("2026-06-01"))
+                                      .alias("file_date"), F.lit(9).alias("v"))
+     .write.partitionBy("file_date", "v").mode("append").parquet(out))
+    assert layer.read().count() == 12
 
 
 def _plan(df) -> str:

@@ -5,6 +5,7 @@ from rigsense.operators.anomaly import baseline_table, entity_baseline, score_ag
 from rigsense.operators.features import (aligned_hours, build_features, fill_hours,
                                          flatten_feature_table, to_feature_table)
 from rigsense.operators.fill import forward_fill
+from rigsense.operators.reshape import flatten_fields, nest_fields
 from rigsense.operators.rollup import (duration_seconds, feed_rollup, log_rollup, rollup_means,
                                        vibration_rollup, with_bucket)
 from rigsense.operators.upsert import (DuplicateKeyError, assert_unique_keys, duplicate_keys,
@@ -13,7 +14,7 @@ from rigsense.operators.upsert import (DuplicateKeyError, assert_unique_keys, du
 __all__ = [
     "DuplicateKeyError", "align_feeds", "aligned_hours", "assert_unique_keys", "baseline_table",
     "build_features", "duplicate_keys", "duration_seconds", "entity_baseline", "feed_rollup",
-    "fill_hours", "flatten_feature_table", "forward_fill", "log_rollup", "merge_upsert",
+    "fill_hours", "flatten_feature_table", "flatten_fields", "forward_fill", "log_rollup", "merge_upsert", "nest_fields",
     "rollup_means", "score_against_baseline", "to_feature_table", "upsert_change_counts",
     "vibration_rollup", "with_bucket",
 ]

@@ -95,19 +95,24 @@ def silent_machines(spark: SparkSession, root: str, days: int = 3) -> DataFrame:
 
 def site_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per site and UTC day: registered machines that logged and their
-    operating minutes (distinct machine and event minute pairs)."""
-    logs = log_readings(spark, root).where(F.col("event_time").isNotNull())
+    operating minutes (distinct machine and event minute pairs).
+
+    Readings collapse to distinct (machine, minute) pairs before the registry
+    join, so the join sees at most 1,440 rows per machine-day, however many
+    readings a machine sends."""
+    logs = log_readings(spark, root).where(F.col("equipment_id").isNotNull())
+    minutes = (logs.select("equipment_id",
+                           (epoch_seconds("event_time") / 60).cast("long").alias("_minute"))
+               .where(F.col("_minute").isNotNull()).distinct())
+    per_day = (minutes.groupBy("equipment_id",
+                               F.date_from_unix_date((F.col("_minute") / 1440).cast("int"))
+                               .alias("day"))
+               .agg(F.count(F.lit(1)).alias("_minutes")))
     eq = read_equipment(spark, root).select("equipment_id", "site_id")
-    minutes = (logs.join(eq, "equipment_id", "inner")
-               .select("site_id", "equipment_id",
-                       (epoch_seconds("event_time") / 60).cast("long").alias("_minute"),
-                       utc_date("event_time").alias("day"))
-               .distinct())
-    per_machine = minutes.groupBy("site_id", "day", "equipment_id").agg(
-        F.count(F.lit(1)).alias("_minutes"))
-    return per_machine.groupBy("site_id", "day").agg(
-        F.count(F.lit(1)).alias("machines"),
-        F.sum("_minutes").cast("long").alias("active_minutes"))
+    return (per_day.join(eq, "equipment_id", "inner")
+            .groupBy("site_id", "day").agg(
+                F.count(F.lit(1)).alias("machines"),
+                F.sum("_minutes").cast("long").alias("active_minutes")))
 
 
 def unknown_equipment_ids(spark: SparkSession, root: str) -> DataFrame:

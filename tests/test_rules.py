@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rigsense import schemas
 from rigsense.operators import build_features, forward_fill, merge_upsert
 from rigsense.sources import scan_sensor_logs, scan_vibration_readings
+from tests.compare import compare
 
 T0 = datetime(2026, 6, 1)
 
@@ -208,3 +209,26 @@ def test_exact_mean_of_equal_values(spark):
     means = df.groupBy("g").agg(exact_mean("v").alias("m"))
     assert {r.m for r in means.collect()} == {85.3}
     assert means.agg(F.stddev_samp("m")).first()[0] == 0.0
+
+
+def test_one_aggregation_alignment_equals_the_full_outer_join(spark, odd_root):
+    from rigsense.operators import align_feeds, aligned_hours, log_rollup, vibration_rollup
+    from rigsense.sources import log_readings, vibration_readings
+    logs, vibs = log_readings(spark, odd_root), vibration_readings(spark, odd_root)
+    joined = align_feeds(log_rollup(logs).drop("readings", "window_end"),
+                         vibration_rollup(vibs).drop("readings", "window_end"),
+                         ["equipment_id", "window_start"])
+    union = aligned_hours(logs, vibs).drop("window_end")
+    other = (union.columns, [tuple(r) for r in union.collect()])
+    assert compare(joined.select(*union.columns).collect(), union.columns, other) is None
+
+
+def test_flatten_and_nest_round_trip(spark):
+    from rigsense.operators import flatten_fields, nest_fields
+    df = spark.createDataFrame([(("v1", "p1"), (1.0, 2.0))],
+                               "metadata struct<firmware:string,protocol:string>, "
+                               "metrics struct<a:double,b:double>")
+    flat = flatten_fields(df, {"a": "metrics.a", "b": "metrics.b"}, drop=("metrics",))
+    assert flat.columns == ["metadata", "a", "b"]
+    back = nest_fields(flat, {"metrics": {"a": "a", "b": "b"}})
+    assert back.first().metrics.a == 1.0 and back.columns == ["metadata", "metrics"]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rigsense.functions import HOUR_SECONDS, epoch_seconds, utc_date
 from rigsense.operators import score_against_baseline
 from rigsense.operators.features import FEATURE_MEANS
+from rigsense.operators.sessions import consecutive_runs
 from rigsense.plans.features import feature_rows
 
 ANOMALY_THRESHOLD = 2.0
@@ -147,3 +148,16 @@ def fleet_hourly_overview(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("machines"),
         F.avg("avg_temp").alias("mean_temp"),
         F.count(F.when(F.col("is_temp_anomaly"), 1)).alias("anomalies"))
+
+
+def vibration_anomaly_episodes(spark: SparkSession, root: str,
+                               threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """Consecutive flagged vibration hours of a machine grouped into episodes,
+    as :func:`anomaly_episodes` does for temperature."""
+    flagged = vibration_anomalies(spark, root, threshold).where(F.col("is_vib_anomaly"))
+    return consecutive_runs(flagged, "equipment_id", "window_start", HOUR_SECONDS, [
+        F.min("window_start").alias("episode_start"),
+        F.timestamp_seconds(epoch_seconds(F.max("window_start")) + F.lit(HOUR_SECONDS))
+        .alias("episode_end"),
+        F.count(F.lit(1)).alias("hours"),
+        F.max("z_score_vib").alias("max_z")])

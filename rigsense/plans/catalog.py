@@ -35,6 +35,7 @@ JOBS: dict[str, Job] = {
     "temp_vibration_correlation": anomalies.temp_vibration_correlation,
     "machine_daily_summary": anomalies.machine_daily_summary,
     "fleet_hourly_overview": anomalies.fleet_hourly_overview,
+    "vibration_anomaly_episodes": anomalies.vibration_anomaly_episodes,
     # Fleet and registry reports.
     "features_with_equipment": fleet.features_with_equipment,
     "site_daily_anomalies": fleet.site_daily_anomalies,
@@ -44,6 +45,7 @@ JOBS: dict[str, Job] = {
     "unknown_equipment_ids": fleet.unknown_equipment_ids,
     "latest_machine_status": fleet.latest_machine_status,
     "firmware_versions": fleet.firmware_versions,
+    "site_local_daily_summary": fleet.site_local_daily_summary,
     # Data quality.
     "quarantine_sensor_logs": quality.quarantine_sensor_logs,
     "quarantine_vibration_readings": quality.quarantine_vibration_readings,

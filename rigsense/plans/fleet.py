@@ -168,3 +168,24 @@ def firmware_versions(spark: SparkSession, root: str) -> DataFrame:
                      F.col("metadata.protocol").alias("protocol"))
             .agg(F.count(F.lit(1)).alias("rows"), F.min("event_time").alias("first_seen"),
                  F.max("event_time").alias("last_seen")))
+
+
+def site_local_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and local calendar day: machines with feature hours, feature
+    hours and flagged temperature hours.
+
+    Shift reports follow the site's clock, so each hour is assigned to the
+    date of its start in the site's local time (UTC plus the site's fixed
+    offset).  Machines without a site are left out.
+    """
+    feats = feature_rows(spark, root).select("equipment_id", "window_start", "is_temp_anomaly")
+    eq = read_equipment(spark, root).select("equipment_id", "site_id")
+    sites = _sites(spark, root).select("site_id", "site_name", "utc_offset_minutes")
+    local_start = F.timestamp_seconds(epoch_seconds("window_start")
+                                      + F.col("utc_offset_minutes").cast("long") * 60)
+    rows = (feats.join(eq, "equipment_id", "inner").join(sites, "site_id", "inner")
+            .withColumn("local_day", utc_date(local_start)))
+    return rows.groupBy("site_id", "site_name", "local_day").agg(
+        F.count_distinct("equipment_id").alias("machines"),
+        F.count(F.lit(1)).alias("hours"),
+        F.count(F.when(F.col("is_temp_anomaly"), 1)).alias("anomaly_hours"))

@@ -14,11 +14,14 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings every job here relies on: instants are rendered in UTC, and
-# adaptive execution coalesces small shuffles and splits skewed join
-# partitions at run time.
+# Settings every job here relies on: instants are rendered in UTC, adaptive
+# execution coalesces small shuffles and splits skewed join partitions at run
+# time, and streaming state lives in RocksDB (off the JVM heap), since the
+# hourly rollups keep one state row per machine-hour.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

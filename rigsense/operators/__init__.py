@@ -14,7 +14,8 @@ from rigsense.operators.upsert import (DuplicateKeyError, assert_unique_keys, du
 __all__ = [
     "DuplicateKeyError", "align_feeds", "aligned_hours", "assert_unique_keys", "baseline_table",
     "build_features", "duplicate_keys", "duration_seconds", "entity_baseline", "feed_rollup",
-    "fill_hours", "flatten_feature_table", "flatten_fields", "forward_fill", "log_rollup", "merge_upsert", "nest_fields",
+    "fill_hours", "flatten_feature_table", "flatten_fields", "forward_fill", "log_rollup",
+    "merge_upsert", "nest_fields",
     "rollup_means", "score_against_baseline", "to_feature_table", "upsert_change_counts",
     "vibration_rollup", "with_bucket",
 ]

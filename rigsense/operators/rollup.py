@@ -53,9 +53,11 @@ def rollup_means(df: DataFrame, keys: Sequence[str], time_col: str, means: Mappi
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))
     # Rows without a time form a null bucket that is dropped after the
-    # aggregation: filtering first would make Spark parse each time twice.
+    # aggregation, by a count the optimizer cannot push below it: a filter on
+    # the time itself would make Spark parse every time twice.
     grouped = (df.groupBy(*keys, bucket_start(time_col, seconds).alias("window_start"))
-                 .agg(*aggs).where(F.col("window_start").isNotNull()))
+                 .agg(*aggs, F.count(time_col).alias("_timed"))
+                 .where(F.col("_timed") > 0))
     return grouped.select(*keys, "window_start",
                           F.timestamp_seconds(epoch_seconds("window_start") + F.lit(seconds))
                           .alias("window_end"),
@@ -104,7 +106,8 @@ def feed_rollup(logs: DataFrame, vibration: DataFrame, every: str | int = "1 hou
         exact_mean(nan_to_null("vibration_hz")).alias("avg_vib"),
         F.sum("_is_log").alias("log_readings"),
         F.sum(1 - F.col("_is_log")).alias("vibration_readings"),
-    ).where(F.col("window_start").isNotNull())
+        F.count(time_col).alias("_timed"),
+    ).where(F.col("_timed") > 0)
     return grouped.select(
         F.col(id_col), "window_start",
         F.timestamp_seconds(epoch_seconds("window_start") + F.lit(seconds)).alias("window_end"),

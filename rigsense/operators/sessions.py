@@ -30,10 +30,13 @@ def sessionize(readings: DataFrame, id_col: str, time_col: str, value_col: str,
     Output: ``id_col``, ``session_start``, ``session_end``, ``readings``
     (rows, repeats included) and ``mean_value`` of non-null ``value_col``.
     """
-    per_sec = (readings.where(F.col(id_col).isNotNull() & F.col(time_col).isNotNull())
+    # Rows without a time form a null second dropped by a count after the
+    # aggregation, so the time is computed once per row.
+    per_sec = (readings.where(F.col(id_col).isNotNull())
                .groupBy(F.col(id_col).alias("_id"), epoch_seconds(time_col).alias("_sec"))
                .agg(F.count(F.lit(1)).alias("_n"), F.sum(value_col).alias("_vsum"),
-                    F.count(value_col).alias("_vcnt"))
+                    F.count(value_col).alias("_vcnt"), F.count(time_col).alias("_timed"))
+               .where(F.col("_timed") > 0).drop("_timed")
                .withColumn("_day", F.floor(F.col("_sec") / F.lit(DAY_SECONDS))))
     in_day = Window.partitionBy("_id", "_day").orderBy("_sec")
     gap_start = (F.col("_sec") - F.lag("_sec").over(in_day)) > F.lit(max_gap_seconds)

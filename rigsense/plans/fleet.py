@@ -67,8 +67,9 @@ def equipment_type_baselines(spark: SparkSession, root: str) -> DataFrame:
 def _both_feed_times(spark: SparkSession, root: str) -> DataFrame:
     logs = log_readings(spark, root).select("equipment_id", "event_time")
     vib = vibration_readings(spark, root).select("equipment_id", "event_time")
-    return (logs.unionByName(vib)
-            .where(F.col("equipment_id").isNotNull() & F.col("event_time").isNotNull()))
+    # Rows without a parsed time stay; every aggregate over these rows
+    # ignores null times, so each time is parsed once.
+    return logs.unionByName(vib).where(F.col("equipment_id").isNotNull())
 
 
 def silent_machines(spark: SparkSession, root: str, days: int = 3) -> DataFrame:
@@ -103,11 +104,12 @@ def site_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     logs = log_readings(spark, root).where(F.col("equipment_id").isNotNull())
     minutes = (logs.select("equipment_id",
                            (epoch_seconds("event_time") / 60).cast("long").alias("_minute"))
-               .where(F.col("_minute").isNotNull()).distinct())
+               .distinct())
     per_day = (minutes.groupBy("equipment_id",
                                F.date_from_unix_date((F.col("_minute") / 1440).cast("int"))
                                .alias("day"))
-               .agg(F.count(F.lit(1)).alias("_minutes")))
+               .agg(F.count("_minute").alias("_minutes"))
+               .where(F.col("_minutes") > 0))
     eq = read_equipment(spark, root).select("equipment_id", "site_id")
     return (per_day.join(eq, "equipment_id", "inner")
             .groupBy("site_id", "day").agg(
@@ -147,14 +149,14 @@ def latest_machine_status(spark: SparkSession, root: str) -> DataFrame:
         "equipment_id", "event_time", *[F.lit(None).cast("double").alias(c)
                                          for c in ("engine_temp_c", "hydraulic_psi", "rpm")],
         "vibration_hz")
-    rows = (logs.unionByName(vib)
-            .where(F.col("equipment_id").isNotNull() & F.col("event_time").isNotNull()))
+    rows = logs.unionByName(vib).where(F.col("equipment_id").isNotNull())
     metrics = ["engine_temp_c", "hydraulic_psi", "rpm", "vibration_hz"]
+    timed = F.col("event_time").isNotNull()
     aggs = [F.max("event_time").alias("last_seen")]
-    aggs += [F.max(F.when(usable_reading(m), F.struct(F.col("event_time").alias("t"),
-                                                      F.col(m).alias("v")))).alias(f"_{m}")
+    aggs += [F.max(F.when(timed & usable_reading(m), F.struct(F.col("event_time").alias("t"),
+                                                              F.col(m).alias("v")))).alias(f"_{m}")
              for m in metrics]
-    return rows.groupBy("equipment_id").agg(*aggs).select(
+    return rows.groupBy("equipment_id").agg(*aggs).where(F.col("last_seen").isNotNull()).select(
         "equipment_id", "last_seen", *[F.col(f"_{m}.v").alias(m) for m in metrics])
 
 

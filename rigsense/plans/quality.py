@@ -25,8 +25,16 @@ METRIC_NAMES = {"engine_temp": "engine_temp_c", "hydraulic_psi": "hydraulic_psi"
                 "vibration_hz": "vibration_hz"}
 
 
-def _timed(df: DataFrame) -> DataFrame:
-    return df.where(F.col("equipment_id").isNotNull() & F.col("event_time").isNotNull())
+def _known(df: DataFrame) -> DataFrame:
+    """Rows with an id.  Rows without a parsed time are dropped after each
+    aggregation (by a count of times), never by a filter on the parsed time
+    before it: Spark would push that filter below the projection and parse
+    every time twice."""
+    return df.where(F.col("equipment_id").isNotNull())
+
+
+TIMED = F.count("event_time").alias("_timed")
+HAS_TIME = F.col("_timed") > 0
 
 
 def split_quarantine(classified: DataFrame, out_dir: str) -> dict[str, int]:
@@ -80,15 +88,16 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Readings landed in a later date folder than their UTC event date, per
     feed, machine and delay in days."""
     def per_feed(df: DataFrame, feed: str) -> DataFrame:
-        return _timed(df).select(
+        return _known(df).select(
             F.lit(feed).alias("feed"), "equipment_id", "event_time",
             F.date_diff("file_date", utc_date("event_time")).alias("delay_days"))
     rows = per_feed(log_readings(spark, root), "log").unionByName(
         per_feed(vibration_readings(spark, root), "vibration"))
-    return (rows.where(F.col("delay_days") >= 1)
-            .groupBy("feed", "equipment_id", "delay_days")
+    # The delay test reads an aggregate so it stays after the aggregation.
+    return (rows.groupBy("feed", "equipment_id", "delay_days")
             .agg(F.count(F.lit(1)).alias("readings"), F.min("event_time").alias("first_event"),
-                 F.max("event_time").alias("last_event")))
+                 F.max("event_time").alias("last_event"), F.min("delay_days").alias("_delay"))
+            .where(F.col("_delay") >= 1).drop("_delay"))
 
 
 def duplicate_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -110,19 +119,21 @@ def conflicting_readings(spark: SparkSession, root: str) -> DataFrame:
         "equipment_id", parse_event_time("timestamp").alias("event_time"),
         F.col("metrics.engine_temp_c").alias("t"), F.col("metrics.hydraulic_psi").alias("p"),
         F.col("metrics.rpm").alias("r"))
-    variants = _timed(rows).groupBy("equipment_id", "event_time", "t", "p", "r").agg(
-        F.count(F.lit(1)).alias("_n"))
+    variants = _known(rows).groupBy("equipment_id", "event_time", "t", "p", "r").agg(
+        F.count(F.lit(1)).alias("_n"), TIMED)
     return (variants.groupBy("equipment_id", "event_time")
-            .agg(F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).alias("variants"))
-            .where(F.col("variants") >= 2))
+            .agg(F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).alias("variants"),
+                 F.sum("_timed").alias("_timed"))
+            .where((F.col("variants") >= 2) & HAS_TIME).drop("_timed"))
 
 
 def reading_null_rates(spark: SparkSession, root: str) -> DataFrame:
     """Share of missing readings per machine, UTC day and metric."""
     def per_feed(df: DataFrame, metrics: list[str]) -> DataFrame:
-        grouped = _timed(df).groupBy("equipment_id", utc_date("event_time").alias("day")).agg(
-            F.count(F.lit(1)).alias("rows"),
-            *[F.count(F.when(F.col(m).isNull(), 1)).alias(f"_miss_{m}") for m in metrics])
+        grouped = _known(df).groupBy("equipment_id", utc_date("event_time").alias("day")).agg(
+            F.count(F.lit(1)).alias("rows"), TIMED,
+            *[F.count(F.when(F.col(m).isNull(), 1)).alias(f"_miss_{m}") for m in metrics]
+        ).where(HAS_TIME)
         stacked = F.inline(F.array(*[
             F.struct(F.lit(METRIC_NAMES[m]).alias("metric"), F.col(f"_miss_{m}").alias("missing"))
             for m in metrics]))
@@ -138,14 +149,15 @@ def reading_completeness(spark: SparkSession, root: str, log_per_hour: int = 60,
     """Distinct event seconds per machine-hour in each feed against the
     expected cadence (one log a minute, one vibration reading each 10 s)."""
     def seconds(df: DataFrame, is_log: int) -> DataFrame:
-        return _timed(df).select("equipment_id", epoch_seconds("event_time").alias("_sec"),
+        return _known(df).select("equipment_id", epoch_seconds("event_time").alias("_sec"),
                                  F.lit(is_log).alias("_is_log"))
     distinct_secs = (seconds(log_readings(spark, root), 1)
                      .unionByName(seconds(vibration_readings(spark, root), 0)).distinct())
     hour = F.timestamp_seconds(F.col("_sec") - F.pmod("_sec", F.lit(HOUR_SECONDS)))
     per_hour = distinct_secs.groupBy("equipment_id", hour.alias("window_start")).agg(
         F.sum("_is_log").cast("long").alias("log_seconds"),
-        F.sum(1 - F.col("_is_log")).cast("long").alias("vib_seconds"))
+        F.sum(1 - F.col("_is_log")).cast("long").alias("vib_seconds"),
+        F.count("_sec").alias("_timed")).where(HAS_TIME).drop("_timed")
     return per_hour.withColumns({
         "log_ratio": F.col("log_seconds") / F.lit(float(log_per_hour)),
         "vib_ratio": F.col("vib_seconds") / F.lit(float(vibration_per_hour))})
@@ -153,11 +165,11 @@ def reading_completeness(spark: SparkSession, root: str, log_per_hour: int = 60,
 
 def _long_readings(spark: SparkSession, root: str) -> DataFrame:
     """Usable readings of both feeds as (id, time, metric, value) rows."""
-    logs = _timed(log_readings(spark, root)).select(
+    logs = _known(log_readings(spark, root)).select(
         "equipment_id", "event_time", F.inline(F.array(*[
             F.struct(F.lit(METRIC_NAMES[m]).alias("metric"), F.col(m).alias("value"))
             for m in FEED_METRICS["log"]])))
-    vib = _timed(vibration_readings(spark, root)).select(
+    vib = _known(vibration_readings(spark, root)).select(
         "equipment_id", "event_time", F.lit("vibration_hz").alias("metric"),
         F.col("vibration_hz").alias("value"))
     return logs.unionByName(vib).where(F.col("value").isNotNull())
@@ -169,9 +181,10 @@ def flat_sensor_hours(spark: SparkSession, root: str, min_readings: int = 10) ->
     rows = _long_readings(spark, root)
     return (rows.groupBy("equipment_id", hour_start("event_time").alias("window_start"), "metric")
             .agg(F.count(F.lit(1)).alias("readings"), F.min("value").alias("value"),
-                 F.max("value").alias("_max"))
-            .where((F.col("readings") >= min_readings) & (F.col("value") == F.col("_max")))
-            .drop("_max"))
+                 F.max("value").alias("_max"), TIMED)
+            .where((F.col("readings") >= min_readings) & (F.col("value") == F.col("_max"))
+                   & HAS_TIME)
+            .drop("_max", "_timed"))
 
 
 def hourly_reading_extremes(spark: SparkSession, root: str) -> DataFrame:
@@ -179,7 +192,8 @@ def hourly_reading_extremes(spark: SparkSession, root: str) -> DataFrame:
     rows = _long_readings(spark, root)
     return (rows.groupBy("equipment_id", hour_start("event_time").alias("window_start"), "metric")
             .agg(F.count(F.lit(1)).alias("readings"), F.min("value").alias("min_value"),
-                 F.max("value").alias("max_value")))
+                 F.max("value").alias("max_value"), TIMED)
+            .where(HAS_TIME).drop("_timed"))
 
 
 def operating_sessions(spark: SparkSession, root: str, max_gap_minutes: int = 10) -> DataFrame:
@@ -191,7 +205,7 @@ def operating_sessions(spark: SparkSession, root: str, max_gap_minutes: int = 10
 
 def telemetry_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Runs of hours with no reading between two reported hours of a machine."""
-    logs = _timed(log_readings(spark, root))
-    vib = _timed(vibration_readings(spark, root))
+    logs = _known(log_readings(spark, root))
+    vib = _known(vibration_readings(spark, root))
     hours = feed_rollup(logs, vib, "1 hour").select("equipment_id", "window_start")
     return hour_gaps(hours, "equipment_id", "window_start")

@@ -21,38 +21,43 @@ QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
 
 
-def _timed(df: DataFrame) -> DataFrame:
-    return df.where(F.col("equipment_id").isNotNull() & F.col("event_time").isNotNull())
+def _known(df: DataFrame) -> DataFrame:
+    # Rows without a parsed time are dropped after the aggregation (see
+    # rigsense.plans.quality), so each time is parsed once.
+    return df.where(F.col("equipment_id").isNotNull())
 
 
 def approx_vibration_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 95th percentile of vibration per machine and UTC day."""
-    rows = _timed(vibration_readings(spark, root)).where(F.col("vibration_hz").isNotNull())
+    rows = _known(vibration_readings(spark, root)).where(F.col("vibration_hz").isNotNull())
     grouped = rows.groupBy("equipment_id", utc_date("event_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count(F.lit(1)).alias("n"), F.count("event_time").alias("_timed"),
         F.percentile_approx("vibration_hz", [0.5, 0.95], QUANTILE_ACCURACY).alias("_q"))
-    return grouped.select("equipment_id", "day", "n", F.col("_q")[0].alias("p50"),
-                          F.col("_q")[1].alias("p95"))
+    return grouped.where(F.col("_timed") > 0).select(
+        "equipment_id", "day", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
 
 
 def approx_temperature_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quartiles of each machine's temperature readings."""
-    rows = _timed(log_readings(spark, root)).where(F.col("engine_temp").isNotNull())
+    rows = _known(log_readings(spark, root)).where(F.col("engine_temp").isNotNull())
+    timed_temp = F.when(F.col("event_time").isNotNull(), F.col("engine_temp"))
     grouped = rows.groupBy("equipment_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("engine_temp", [0.25, 0.5, 0.75], QUANTILE_ACCURACY).alias("_q"))
-    return grouped.select("equipment_id", "n", F.col("_q")[0].alias("q25"),
-                          F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"))
+        F.count(timed_temp).alias("n"),
+        F.percentile_approx(timed_temp, [0.25, 0.5, 0.75], QUANTILE_ACCURACY).alias("_q"))
+    return grouped.where(F.col("n") > 0).select(
+        "equipment_id", "n", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
+        F.col("_q")[2].alias("q75"))
 
 
 def approx_active_machines_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct machines (ids as sent) reporting per feed and UTC
     day, with exact row counts."""
     def per_feed(df: DataFrame, feed: str) -> DataFrame:
-        return _timed(df).select(F.lit(feed).alias("feed"), "equipment_id",
+        return _known(df).select(F.lit(feed).alias("feed"), "equipment_id", "event_time",
                                  utc_date("event_time").alias("day"))
     rows = per_feed(log_readings(spark, root), "log").unionByName(
         per_feed(vibration_readings(spark, root), "vibration"))
-    return rows.groupBy("feed", "day").agg(
+    return (rows.groupBy("feed", "day").agg(
         F.approx_count_distinct("equipment_id", DISTINCT_RSD).alias("machines"),
-        F.count(F.lit(1)).alias("rows"))
+        F.count(F.lit(1)).alias("rows"), F.count("event_time").alias("_timed"))
+        .where(F.col("_timed") > 0).drop("_timed"))

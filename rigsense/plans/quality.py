@@ -33,8 +33,12 @@ def _known(df: DataFrame) -> DataFrame:
     return df.where(F.col("equipment_id").isNotNull())
 
 
-TIMED = F.count("event_time").alias("_timed")
-HAS_TIME = F.col("_timed") > 0
+def _timed_count():
+    return F.count("event_time").alias("_timed")
+
+
+def _has_time():
+    return F.col("_timed") > 0
 
 
 def split_quarantine(classified: DataFrame, out_dir: str) -> dict[str, int]:
@@ -120,20 +124,20 @@ def conflicting_readings(spark: SparkSession, root: str) -> DataFrame:
         F.col("metrics.engine_temp_c").alias("t"), F.col("metrics.hydraulic_psi").alias("p"),
         F.col("metrics.rpm").alias("r"))
     variants = _known(rows).groupBy("equipment_id", "event_time", "t", "p", "r").agg(
-        F.count(F.lit(1)).alias("_n"), TIMED)
+        F.count(F.lit(1)).alias("_n"), _timed_count())
     return (variants.groupBy("equipment_id", "event_time")
             .agg(F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).alias("variants"),
                  F.sum("_timed").alias("_timed"))
-            .where((F.col("variants") >= 2) & HAS_TIME).drop("_timed"))
+            .where((F.col("variants") >= 2) & _has_time()).drop("_timed"))
 
 
 def reading_null_rates(spark: SparkSession, root: str) -> DataFrame:
     """Share of missing readings per machine, UTC day and metric."""
     def per_feed(df: DataFrame, metrics: list[str]) -> DataFrame:
         grouped = _known(df).groupBy("equipment_id", utc_date("event_time").alias("day")).agg(
-            F.count(F.lit(1)).alias("rows"), TIMED,
+            F.count(F.lit(1)).alias("rows"), _timed_count(),
             *[F.count(F.when(F.col(m).isNull(), 1)).alias(f"_miss_{m}") for m in metrics]
-        ).where(HAS_TIME)
+        ).where(_has_time())
         stacked = F.inline(F.array(*[
             F.struct(F.lit(METRIC_NAMES[m]).alias("metric"), F.col(f"_miss_{m}").alias("missing"))
             for m in metrics]))
@@ -157,7 +161,7 @@ def reading_completeness(spark: SparkSession, root: str, log_per_hour: int = 60,
     per_hour = distinct_secs.groupBy("equipment_id", hour.alias("window_start")).agg(
         F.sum("_is_log").cast("long").alias("log_seconds"),
         F.sum(1 - F.col("_is_log")).cast("long").alias("vib_seconds"),
-        F.count("_sec").alias("_timed")).where(HAS_TIME).drop("_timed")
+        F.count("_sec").alias("_timed")).where(_has_time()).drop("_timed")
     return per_hour.withColumns({
         "log_ratio": F.col("log_seconds") / F.lit(float(log_per_hour)),
         "vib_ratio": F.col("vib_seconds") / F.lit(float(vibration_per_hour))})
@@ -181,9 +185,9 @@ def flat_sensor_hours(spark: SparkSession, root: str, min_readings: int = 10) ->
     rows = _long_readings(spark, root)
     return (rows.groupBy("equipment_id", hour_start("event_time").alias("window_start"), "metric")
             .agg(F.count(F.lit(1)).alias("readings"), F.min("value").alias("value"),
-                 F.max("value").alias("_max"), TIMED)
+                 F.max("value").alias("_max"), _timed_count())
             .where((F.col("readings") >= min_readings) & (F.col("value") == F.col("_max"))
-                   & HAS_TIME)
+                   & _has_time())
             .drop("_max", "_timed"))
 
 
@@ -192,8 +196,8 @@ def hourly_reading_extremes(spark: SparkSession, root: str) -> DataFrame:
     rows = _long_readings(spark, root)
     return (rows.groupBy("equipment_id", hour_start("event_time").alias("window_start"), "metric")
             .agg(F.count(F.lit(1)).alias("readings"), F.min("value").alias("min_value"),
-                 F.max("value").alias("max_value"), TIMED)
-            .where(HAS_TIME).drop("_timed"))
+                 F.max("value").alias("max_value"), _timed_count())
+            .where(_has_time()).drop("_timed"))
 
 
 def operating_sessions(spark: SparkSession, root: str, max_gap_minutes: int = 10) -> DataFrame:

@@ -3,6 +3,7 @@
     python -m rigsense list
     python -m rigsense run equipment_features /data/lake [--out /data/out] [--show 20]
     python -m rigsense explain equipment_features /data/lake
+    python -m rigsense refresh --logs /lake/logs --vibration /lake/vibration --warehouse /wh
 """
 
 from __future__ import annotations
@@ -25,7 +26,22 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--master", default=None)
         p.add_argument("--out", default=None, help="write the result as Parquet here")
         p.add_argument("--show", type=int, default=20)
+    r = sub.add_parser("refresh", help="daily refresh from the raw landing folders")
+    r.add_argument("--logs", required=True, help="root of the JSON Lines log folders")
+    r.add_argument("--vibration", required=True, help="root of the CSV vibration folders")
+    r.add_argument("--warehouse", required=True, help="warehouse folder (curated, staging, target)")
+    r.add_argument("--seed-target", default=None,
+                   help="Parquet feature table to start the target from, if it has no version")
+    r.add_argument("--master", default=None)
     args = parser.parse_args(argv)
+    if args.command == "refresh":
+        from rigsense.plans.warehouse import refresh_from_lake
+        spark = build_session("rigsense-refresh", master=args.master)
+        seed = spark.read.parquet(args.seed_target) if args.seed_target else None
+        result = refresh_from_lake(spark, args.logs, args.vibration, args.warehouse, seed)
+        print(f"staged_rows={result.staged_rows} target_rows={result.target_rows} "
+              f"target_version={result.target_version}")
+        return 0
     if args.command == "list":
         for name, fn in sorted(JOBS.items()):
             doc = (fn.__doc__ or "").strip().splitlines()

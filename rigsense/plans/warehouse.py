@@ -27,9 +27,9 @@ from rigsense import schemas
 from rigsense.operators import (assert_unique_keys, build_features, flatten_feature_table,
                                 merge_upsert, to_feature_table, upsert_change_counts)
 from rigsense.session import join_path, run_folder
-from rigsense.sources import (VersionedTable, read_feature_target, read_sensor_logs,
-                              read_vibration_readings, reload_table, scan_sensor_logs,
-                              scan_vibration_readings)
+from rigsense.sources import (VersionedTable, read_csv_readings, read_feature_target,
+                              read_json_logs, read_sensor_logs, read_vibration_readings,
+                              reload_table, scan_sensor_logs, scan_vibration_readings)
 
 KEYS = schemas.FEATURE_KEYS
 VALUES = schemas.FEATURE_VALUES
@@ -113,6 +113,34 @@ def run_refresh(wh: FeatureWarehouse, logs_raw: DataFrame, vibration_raw: DataFr
     return RefreshResult(staged, target_rows, version)
 
 
+def landed_feeds(spark: SparkSession, log_root: str, vibration_root: str,
+                 first_date: str | None = None,
+                 last_date: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The two raw feeds read from their landing folders (JSON Lines logs and
+    headed CSV vibration under ``date=`` folders), with declared schemas and
+    the folder date as ``file_date``, in the shape of the lake tables.  The
+    two roots may be the same folder: each reader picks its own files."""
+    file_date = F.date_format("date", "yyyy-MM-dd").alias("file_date")
+    logs = read_json_logs(spark, log_root, first_date=first_date, last_date=last_date).select(
+        "timestamp", "equipment_id", "metadata", "metrics", file_date)
+    vib = read_csv_readings(spark, vibration_root, first_date=first_date,
+                            last_date=last_date).select(
+        "timestamp", "equipment_id", "vibration_hz", file_date)
+    return logs, vib
+
+
+def refresh_from_lake(spark: SparkSession, log_root: str, vibration_root: str,
+                      warehouse_dir: str, seed_target: DataFrame | None = None) -> RefreshResult:
+    """The daily refresh reading the raw landing folders: recompute features
+    from every landed file, curate, stage, upsert and count.  ``seed_target``
+    becomes the target's first version when the warehouse has none."""
+    wh = FeatureWarehouse(spark, warehouse_dir)
+    if seed_target is not None:
+        wh.seed_target(seed_target)
+    logs, vib = landed_feeds(spark, log_root, vibration_root)
+    return run_refresh(wh, logs, vib)
+
+
 def _warehouse(spark: SparkSession, root: str, warehouse_dir: str | None) -> FeatureWarehouse:
     wh = FeatureWarehouse(spark, warehouse_dir or run_folder(spark, "warehouse"))
     wh.seed_target(read_feature_target(spark, root))

@@ -148,3 +148,16 @@ def test_streaming_quarantine_routes_every_row_once(spark, small_root):
     quarantine = streams.streaming_quarantine(spark, small_root)
     assert compare(quarantine.collect(), quarantine.columns,
                    duckdb_result(load("quarantine_sensor_logs"), small_root)) is None
+
+
+def test_refresh_from_landed_json_and_csv(spark, small_root, tmp_path):
+    from rigsense.plans import landing
+    logs_root, vib_root = str(tmp_path / "landing" / "logs"), str(tmp_path / "landing" / "vib")
+    landing.land_log_records(read_sensor_logs(spark, small_root), logs_root)
+    landing.land_vibration_rows(read_vibration_readings(spark, small_root), vib_root)
+    result = warehouse.refresh_from_lake(spark, logs_root, vib_root, str(tmp_path / "wh"),
+                                         seed_target=read_feature_target(spark, small_root))
+    got = FeatureWarehouse(spark, str(tmp_path / "wh")).read_target()
+    assert result.target_rows == got.count()
+    assert compare(got.collect(), got.columns,
+                   duckdb_result(load("refresh_features"), small_root)) is None

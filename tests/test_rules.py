@@ -232,3 +232,22 @@ def test_flatten_and_nest_round_trip(spark):
     assert flat.columns == ["metadata", "a", "b"]
     back = nest_fields(flat, {"metrics": {"a": "a", "b": "b"}})
     assert back.first().metrics.a == 1.0 and back.columns == ["metadata", "metrics"]
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, odd_root):
+    from rigsense.plans.catalog import JOBS
+
+    def snapshot():
+        days = JOBS["machine_daily_summary"](spark, odd_root)
+        hours = JOBS["hourly_log_means"](spark, odd_root).select(
+            "equipment_id", F.unix_seconds("window_start").alias("s"), "readings")
+        return (sorted((r.equipment_id, str(r.day), r.hours) for r in days.collect()),
+                sorted(hours.collect(), key=str))
+
+    in_utc = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        elsewhere = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert in_utc == elsewhere

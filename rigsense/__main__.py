@@ -26,6 +26,8 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--master", default=None)
         p.add_argument("--out", default=None, help="write the result as Parquet here")
         p.add_argument("--show", type=int, default=20)
+        p.add_argument("--checkpoint-dir", default=None,
+                       help="shared work folder, when the cluster names none")
     r = sub.add_parser("refresh", help="daily refresh from the raw landing folders")
     r.add_argument("--logs", required=True, help="root of the JSON Lines log folders")
     r.add_argument("--vibration", required=True, help="root of the CSV vibration folders")
@@ -33,10 +35,13 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--seed-target", default=None,
                    help="Parquet feature table to start the target from, if it has no version")
     r.add_argument("--master", default=None)
+    r.add_argument("--checkpoint-dir", default=None,
+                   help="shared work folder, when the cluster names none")
     args = parser.parse_args(argv)
     if args.command == "refresh":
         from rigsense.plans.warehouse import refresh_from_lake
-        spark = build_session("rigsense-refresh", master=args.master)
+        spark = build_session("rigsense-refresh", master=args.master,
+                              checkpoint_dir=args.checkpoint_dir)
         seed = spark.read.parquet(args.seed_target) if args.seed_target else None
         result = refresh_from_lake(spark, args.logs, args.vibration, args.warehouse, seed)
         print(f"staged_rows={result.staged_rows} target_rows={result.target_rows} "
@@ -47,7 +52,8 @@ def main(argv: list[str] | None = None) -> int:
             doc = (fn.__doc__ or "").strip().splitlines()
             print(f"{name:34s} {doc[0] if doc else ''}")
         return 0
-    spark = build_session(f"rigsense-{args.job}", master=args.master)
+    spark = build_session(f"rigsense-{args.job}", master=args.master,
+                          checkpoint_dir=args.checkpoint_dir)
     df = JOBS[args.job](spark, args.root)
     if args.command == "explain":
         df.explain("formatted")

@@ -10,7 +10,6 @@ can always pass an explicit folder instead.
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -32,8 +31,12 @@ RECOMMENDED_CONF = {
 
 def build_session(app_name: str = "rigsense", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or return a session configured for the telemetry jobs."""
+                  extra_conf: dict[str, str] | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """Create or return a session configured for the telemetry jobs.
+
+    ``checkpoint_dir`` is used only when the cluster names no shared
+    checkpoint folder of its own (``spark.checkpoint.dir``)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -44,11 +47,12 @@ def build_session(app_name: str = "rigsense", master: str | None = None,
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    ensure_checkpoint_dir(spark)
+    if checkpoint_dir and not checkpoint_folder(spark):
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
+def checkpoint_folder(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the session names, or None when unset."""
     path = spark.sparkContext.getCheckpointDir()
     if path:
@@ -56,23 +60,22 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, creating a local one only when none is set.
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder; the jobs write under it.
 
-    On a cluster the setting is always provided and is used as is; the local
-    fallback exists for single-machine use and tests.
+    It must be visible to every executor (a distributed file system on a
+    cluster), so the library never invents a machine-local one.
     """
-    path = checkpoint_dir(spark)
-    if path:
-        return path
-    local = tempfile.mkdtemp(prefix="rigsense-ckpt-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir() or local
+    path = checkpoint_folder(spark)
+    if not path:
+        raise RuntimeError("set spark.checkpoint.dir (or pass checkpoint_dir to build_session) "
+                           "to a folder shared by the driver and all executors")
+    return path
 
 
 def warehouse_root(spark: SparkSession) -> str:
     """Default folder for tables written by the jobs, unique to this application."""
-    base = ensure_checkpoint_dir(spark).rstrip("/")
+    base = shared_folder(spark).rstrip("/")
     return f"{base}/rigsense-warehouse/{spark.sparkContext.applicationId}"
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from rigsense.functions import epoch_seconds, usable_reading, utc_date
 from rigsense.plans.features import feature_rows
-from rigsense.sources import log_readings, read_equipment, read_sites, vibration_readings
+from rigsense.sources import (log_readings, read_equipment, read_sensor_logs, read_sites,
+                              read_vibration_readings, scan_sensor_logs, vibration_readings)
 
 # Times at or after this instant are clock faults, not the latest data.
 FAR_FUTURE = "2030-01-01 00:00:00"
@@ -120,7 +121,6 @@ def site_daily_activity(spark: SparkSession, root: str) -> DataFrame:
 def unknown_equipment_ids(spark: SparkSession, root: str) -> DataFrame:
     """Ids in either feed that the registry does not know, with their rows in
     each feed and the registry id they match after trimming and upper-casing."""
-    from rigsense.sources import read_sensor_logs, read_vibration_readings
     logs = read_sensor_logs(spark, root).select("equipment_id", F.lit(1).alias("_log"))
     vib = read_vibration_readings(spark, root).select("equipment_id", F.lit(0).alias("_log"))
     counts = (logs.unionByName(vib).where(F.col("equipment_id").isNotNull())
@@ -163,7 +163,6 @@ def latest_machine_status(spark: SparkSession, root: str) -> DataFrame:
 def firmware_versions(spark: SparkSession, root: str) -> DataFrame:
     """Firmware and protocol each id reported, with rows and the first and
     last parsed event times (null when none parses)."""
-    from rigsense.sources import read_sensor_logs, scan_sensor_logs
     logs = scan_sensor_logs(read_sensor_logs(spark, root), keep=["metadata"])
     return (logs.where(F.col("equipment_id").isNotNull())
             .groupBy("equipment_id", F.col("metadata.firmware").alias("firmware"),

@@ -12,6 +12,9 @@ one machine may send a third of all rows.  The pass here is bounded instead:
    and its session count to the next day, which decides whether the first
    reading of a day opens a session and numbers the sessions;
 4. sessions aggregate by ``(machine, session number)``.
+
+The per-second table is written once under the session's shared checkpoint
+folder (see :func:`rigsense.session.shared_folder`).
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigsense.functions import DAY_SECONDS, HOUR_SECONDS, epoch_seconds
+from rigsense.session import join_path, run_folder
 
 
 def sessionize(readings: DataFrame, id_col: str, time_col: str, value_col: str,
@@ -38,6 +42,15 @@ def sessionize(readings: DataFrame, id_col: str, time_col: str, value_col: str,
                     F.count(value_col).alias("_vcnt"), F.count(time_col).alias("_timed"))
                .where(F.col("_timed") > 0).drop("_timed")
                .withColumn("_day", F.floor(F.col("_sec") / F.lit(DAY_SECONDS))))
+    # Both the per-second rows and the per-day summary below read this table.
+    # It is written once as Parquet in a fresh folder under the shared
+    # checkpoint folder (a few narrow numeric columns, far smaller than the
+    # raw text), so the raw feed is scanned and parsed once, and lineage is
+    # cut for recovery.
+    spark = readings.sparkSession
+    stage = join_path(run_folder(spark, "sessions"), "per_second")
+    per_sec.write.mode("errorifexists").parquet(stage)
+    per_sec = spark.read.parquet(stage)
     in_day = Window.partitionBy("_id", "_day").orderBy("_sec")
     gap_start = (F.col("_sec") - F.lag("_sec").over(in_day)) > F.lit(max_gap_seconds)
     marked = per_sec.withColumn("_inner_start", F.coalesce(gap_start, F.lit(False)))

@@ -77,7 +77,7 @@ def silent_machines(spark: SparkSession, root: str, days: int = 3) -> DataFrame:
     """Registered, in-service machines with no reading in the last ``days``
     days of the data, with their latest reading time (null if never).
 
-    The reference time is the latest event time before a far-future cut-off,
+    The as-of time is the latest event time before a far-future cut-off,
     a scalar subquery that Spark runs once and uses as a constant.
     """
     times = _both_feed_times(spark, root)

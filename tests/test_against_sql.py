@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as DuckDB running that SQL
+"""Every job with SQL in rigsense/plans/sql gives the same rows as DuckDB running that SQL
 over the same tables: on the smallest table set and on the one with nulls,
 repeated rows and repeated keys."""
 

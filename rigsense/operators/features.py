@@ -8,11 +8,12 @@ history (sample deviation); and a flag when the score is above a threshold.
 
 Physical shape: both feeds are unioned and rolled up in one aggregation (one
 shuffle, map-side partial aggregation), then fill and baseline share one
-window partitioning by machine (one shuffle, one sort).  Window partitions
-hold hourly rows, at most 8,760 per machine-year, however many raw rows a
-machine sends.  Rows with a null id are never joined across feeds; they skip
-the per-machine windows (they do not form one machine) and keep their hourly
-means with no score.
+window partitioning by machine (one shuffle, one sort), in a single pass over
+the raw data.  Window partitions hold hourly rows, at most 8,760 per
+machine-year, however many raw rows a machine sends.  Rows with a null id are
+never joined across feeds; each null-id hour is a window partition of its
+own, so it keeps its hourly means, gets no score, and null ids never pile up
+in one task.
 """
 
 from __future__ import annotations
@@ -35,8 +36,19 @@ def aligned_hours(logs: DataFrame, vibration: DataFrame, every: str | int = "1 h
         "equipment_id", "window_start", "window_end", *FEATURE_MEANS)
 
 
+def _machine_key(df: DataFrame) -> DataFrame:
+    # Window partition key: a known id is one partition; every null-id hour
+    # (per feed) is a partition of its own, so null ids are neither filled
+    # nor scored across rows, and never pile up in one task.
+    return df.withColumn("_null_hour", F.when(F.col("equipment_id").isNull(),
+                                              F.col("window_start")))
+
+
+MACHINE = ["equipment_id", "_null_feed", "_null_hour"]
+
+
 def fill_hours(aligned: DataFrame) -> DataFrame:
-    """Forward fill of the four means per machine; null-id rows pass unchanged."""
+    """Forward fill of the four means per machine; known ids only."""
     keyed = aligned.where(F.col("equipment_id").isNotNull())
     return forward_fill(keyed, ["equipment_id"], "window_start", FEATURE_MEANS)
 
@@ -48,17 +60,17 @@ def build_features(logs: DataFrame, vibration: DataFrame, every: str | int = "1
 
     ``logs`` and ``vibration`` are the typed reading layers
     (:func:`rigsense.sources.scan_sensor_logs`, ``scan_vibration_readings``).
+    With ``include_null_ids``, null-id hours of each feed are separate rows
+    with their own means and no score.
     """
-    aligned = aligned_hours(logs, vibration, every)
-    scored = score_against_baseline(fill_hours(aligned), ["equipment_id"], "avg_temp",
-                                    "z_score_temp", "is_temp_anomaly", threshold, min_stddev)
-    scored = scored.select(*FLAT_FEATURE_COLUMNS)
+    rolled = feed_rollup(logs, vibration, every)
     if not include_null_ids:
-        return scored
-    nulls = aligned.where(F.col("equipment_id").isNull()).select(
-        *FLAT_FEATURE_COLUMNS[:-2], F.lit(None).cast("double").alias("z_score_temp"),
-        F.lit(None).cast("boolean").alias("is_temp_anomaly"))
-    return scored.unionByName(nulls)
+        rolled = rolled.where(F.col("equipment_id").isNotNull())
+    keyed = _machine_key(rolled)
+    filled = forward_fill(keyed, MACHINE, "window_start", FEATURE_MEANS)
+    scored = score_against_baseline(filled, MACHINE, "avg_temp", "z_score_temp",
+                                    "is_temp_anomaly", threshold, min_stddev)
+    return scored.select(*FLAT_FEATURE_COLUMNS)
 
 
 def to_feature_table(flat: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ def feed_rollup(logs: DataFrame, vibration: DataFrame, every: str | int = "1 hou
     (``align_feeds``) but needs one aggregation and no join: the feeds are
     unioned and aggregated together, and rows with a null id also group by
     their feed, because plain equality never matches two null ids.  Output:
-    id, ``window_start``, ``window_end``, the four means and per-feed counts.
+    id, ``window_start``, ``window_end``, the four means, per-feed counts and
+    ``_null_feed`` (which feed a null-id row came from; null for known ids).
     """
     seconds = duration_seconds(every)
     metric_cols = ["engine_temp", "hydraulic_psi", "rpm", "vibration_hz"]
@@ -113,4 +114,5 @@ def feed_rollup(logs: DataFrame, vibration: DataFrame, every: str | int = "1 hou
         F.timestamp_seconds(epoch_seconds("window_start") + F.lit(seconds)).alias("window_end"),
         "avg_temp", "avg_psi", "avg_rpm", "avg_vib",
         F.col("log_readings").cast("long").alias("log_readings"),
-        F.col("vibration_readings").cast("long").alias("vibration_readings"))
+        F.col("vibration_readings").cast("long").alias("vibration_readings"),
+        F.col("_null_feed"))

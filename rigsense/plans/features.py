@@ -8,7 +8,7 @@ folder is given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rigsense.operators import (aligned_hours, baseline_table, build_features, fill_hours,
@@ -94,15 +94,15 @@ def one_sided_hours(spark: SparkSession, root: str) -> DataFrame:
     vib = vibration_readings(spark, root).where(F.col("equipment_id").isNotNull())
     hours = feed_rollup(logs, vib, "1 hour")
     # A machine has a vibration sensor when any of its hours holds vibration
-    # rows; the flag is computed per machine in the same aggregation grain.
-    sensor = (hours.groupBy("equipment_id")
-              .agg(F.max(F.col("vibration_readings") > 0).alias("_has_vib")))
-    one = hours.where((F.col("log_readings") == 0) | (F.col("vibration_readings") == 0))
-    return (one.join(sensor.where("_has_vib"), "equipment_id", "left_semi")
-            .select("equipment_id", "window_start",
-                    F.when(F.col("log_readings") > 0, F.lit("log")).otherwise(F.lit("vibration"))
-                    .alias("present"),
-                    F.greatest("log_readings", "vibration_readings").alias("readings")))
+    # rows: a window over the machine's hourly rows, so the rollup is read once.
+    has_vib = F.max(F.col("vibration_readings") > 0).over(Window.partitionBy("equipment_id"))
+    one = (hours.withColumn("_has_vib", has_vib)
+           .where(F.col("_has_vib")
+                  & ((F.col("log_readings") == 0) | (F.col("vibration_readings") == 0))))
+    return one.select("equipment_id", "window_start",
+                      F.when(F.col("log_readings") > 0, F.lit("log")).otherwise(F.lit("vibration"))
+                      .alias("present"),
+                      F.greatest("log_readings", "vibration_readings").alias("readings"))
 
 
 def equipment_features(spark: SparkSession, root: str, curated_path: str | None = None,

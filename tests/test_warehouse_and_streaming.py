@@ -66,9 +66,9 @@ def test_stopped_target_write_leaves_previous_version(spark, small_root, tmp_pat
     before = wh.read_target().count()
     logs, vib = read_sensor_logs(spark, small_root), read_vibration_readings(spark, small_root)
     stage_features(wh, compute_features(logs, vib))
-    failing = wh.read_staging().withColumn(
+    failing = wh.read_staging().repartition(4).withColumn(
         "avg_temp", F.when(F.spark_partition_id() > 0, F.raise_error(F.lit("stop")))
-        .otherwise(F.col("avg_temp")).cast("double")).repartition(4)
+        .otherwise(F.col("avg_temp")).cast("double"))
     with pytest.raises(Exception):
         merge_into_target(wh, failing)
     assert wh.read_target().count() == before

@@ -14,6 +14,8 @@ A row is quarantined for the first rule it fails, in this order:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,26 +27,31 @@ EARLIEST_EVENT = "2026-01-01"
 
 
 def _span_failure(event_time: Column, file_date_text: Column, earliest: str) -> Column:
-    landing_end = utc_day_end(F.try_to_date(file_date_text, "yyyy-MM-dd"))
+    landing_end = utc_day_end(file_date_text.try_cast("date"))
     floor = F.to_timestamp(F.lit(f"{earliest}T00:00:00Z"), "yyyy-MM-dd'T'HH:mm:ssXXX")
     return (event_time < floor) | (event_time > landing_end)
 
 
-def log_quarantine_reason(earliest: str = EARLIEST_EVENT) -> Column:
-    """The first failing rule of a raw log row, or null for a clean row."""
-    t = parse_event_time("timestamp")
+def log_quarantine_reason(earliest: str = EARLIEST_EVENT,
+                          event_time: Column | None = None) -> Column:
+    """The first failing rule of a raw log row, or null for a clean row.
+
+    ``event_time`` is the parsed time when the caller has it already."""
+    t = parse_event_time("timestamp") if event_time is None else event_time
     m = F.col("metrics")
     readings = [m.getField(f) for f in ("engine_temp_c", "hydraulic_psi", "rpm")]
-    any_usable = usable_reading(readings[0]) | usable_reading(readings[1]) | usable_reading(readings[2])
+    any_usable = (usable_reading(readings[0]) | usable_reading(readings[1])
+                  | usable_reading(readings[2]))
     return (F.when(F.col("equipment_id").isNull() | (F.trim("equipment_id") == ""), F.lit("null_id"))
             .when(t.isNull(), F.lit("bad_time"))
             .when(_span_failure(t, F.col("file_date"), earliest), F.lit("out_of_span"))
             .when(m.isNull() | ~F.coalesce(any_usable, F.lit(False)), F.lit("no_metrics")))
 
 
-def vibration_quarantine_reason(earliest: str = EARLIEST_EVENT) -> Column:
+def vibration_quarantine_reason(earliest: str = EARLIEST_EVENT,
+                                event_time: Column | None = None) -> Column:
     """The first failing rule of a raw vibration row, or null for a clean row."""
-    t = parse_event_time("timestamp")
+    t = parse_event_time("timestamp") if event_time is None else event_time
     v = F.col("vibration_hz")
     return (F.when(F.col("equipment_id").isNull() | (F.trim("equipment_id") == ""), F.lit("null_id"))
             .when(t.isNull(), F.lit("bad_time"))
@@ -52,9 +59,16 @@ def vibration_quarantine_reason(earliest: str = EARLIEST_EVENT) -> Column:
             .when(v.isNotNull() & (v != "") & ~is_plain_decimal(v), F.lit("bad_value")))
 
 
-def classify(raw: DataFrame, reason: Column) -> DataFrame:
-    """Raw rows with a ``reason`` column, null for clean rows."""
-    return raw.withColumn("reason", reason)
+def classify(raw: DataFrame, rule: Callable[..., Column],
+             earliest: str = EARLIEST_EVENT) -> DataFrame:
+    """Raw rows with a ``reason`` column, null for clean rows.
+
+    The time is parsed once, in its own projection, and the rule reads it
+    from there; Spark keeps the two projections apart rather than copying
+    the parse into each branch of the rule."""
+    with_time = raw.withColumn("_event_time", parse_event_time("timestamp"))
+    return (with_time.withColumn("reason", rule(earliest, F.col("_event_time")))
+            .drop("_event_time"))
 
 
 def copies_per_group(df: DataFrame, group_cols: list[str], row_cols: list[str]) -> DataFrame:

@@ -73,7 +73,7 @@ def quarantine_sensor_logs(spark: SparkSession, root: str, out_dir: str | None =
     """Split raw log rows into a clean table and a quarantine with the first
     failing reason; returns the quarantine as written."""
     out = out_dir or run_folder(spark, "quarantine_sensor_logs")
-    split_quarantine(classify(read_sensor_logs(spark, root), log_quarantine_reason()), out)
+    split_quarantine(classify(read_sensor_logs(spark, root), log_quarantine_reason), out)
     return read_quarantined(spark, out).select("timestamp", "equipment_id", "file_date", "reason")
 
 
@@ -82,7 +82,7 @@ def quarantine_vibration_readings(spark: SparkSession, root: str,
     """Split raw vibration rows into a clean table and a quarantine with the
     first failing reason; returns the quarantine as written."""
     out = out_dir or run_folder(spark, "quarantine_vibration_readings")
-    split_quarantine(classify(read_vibration_readings(spark, root), vibration_quarantine_reason()),
+    split_quarantine(classify(read_vibration_readings(spark, root), vibration_quarantine_reason),
                      out)
     return read_quarantined(spark, out).select("timestamp", "equipment_id", "vibration_hz",
                                                "file_date", "reason")

@@ -64,7 +64,7 @@ def read_feature_target(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _as_date(c: Column) -> Column:
-    return F.try_to_date(c, "yyyy-MM-dd")
+    return c.try_cast("date")
 
 
 def scan_sensor_logs(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

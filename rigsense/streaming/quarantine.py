@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rigsense.operators.quality import log_quarantine_reason
+from rigsense.operators.quality import classify, log_quarantine_reason
 from rigsense.streaming.batches import BATCH_COL, CommittedBatches
 from rigsense.streaming.rollup import read_log_stream
 
@@ -28,7 +28,7 @@ def quarantine_batch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
         sink = CommittedBatches(batch.sparkSession, out_dir)
         if sink.is_committed(batch_id):
             return
-        classified = batch.withColumn("reason", log_quarantine_reason()).persist()
+        classified = classify(batch, log_quarantine_reason).persist()
         try:
             sink.write(batch_id, {
                 "clean": classified.where(F.col("reason").isNull()).drop("reason"),

@@ -64,11 +64,14 @@ def build_features(logs: DataFrame, vibration: DataFrame, every: str | int = "1
     with their own means and no score.
     """
     rolled = feed_rollup(logs, vibration, every)
-    if not include_null_ids:
-        rolled = rolled.where(F.col("equipment_id").isNotNull())
-    keyed = _machine_key(rolled)
-    filled = forward_fill(keyed, MACHINE, "window_start", FEATURE_MEANS)
-    scored = score_against_baseline(filled, MACHINE, "avg_temp", "z_score_temp",
+    if include_null_ids:
+        keyed, machine = _machine_key(rolled), MACHINE
+    else:
+        # Known ids only: partition by the id alone, so later per-machine
+        # windows and aggregations reuse this partitioning without a shuffle.
+        keyed, machine = rolled.where(F.col("equipment_id").isNotNull()), ["equipment_id"]
+    filled = forward_fill(keyed, machine, "window_start", FEATURE_MEANS)
+    scored = score_against_baseline(filled, machine, "avg_temp", "z_score_temp",
                                     "is_temp_anomaly", threshold, min_stddev)
     return scored.select(*FLAT_FEATURE_COLUMNS)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rigsense.functions import HOUR_SECONDS, epoch_seconds, utc_date
+from rigsense.functions import HOUR_SECONDS, abs_zscore, epoch_seconds, flag_above, utc_date
 from rigsense.operators import score_against_baseline
 from rigsense.operators.features import FEATURE_MEANS
 from rigsense.operators.sessions import consecutive_runs
@@ -44,16 +44,19 @@ def metric_anomalies(spark: SparkSession, root: str,
                      threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Z-scores and flags for all four hourly metrics in one long table.
 
-    The four baselines are computed side by side over one per-machine window
-    (one shuffle), then the rows are unpivoted."""
+    The eight baseline aggregates share one per-machine window (one shuffle,
+    one pass), then the rows are unpivoted."""
     rows = feature_rows(spark, root).select("equipment_id", "window_start", *FEATURE_MEANS)
     names = {"avg_temp": "temp", "avg_psi": "psi", "avg_rpm": "rpm", "avg_vib": "vib"}
-    for col in FEATURE_MEANS:
-        rows = score_against_baseline(rows, ["equipment_id"], col, f"_z_{col}", f"_f_{col}",
-                                      threshold, mean_col=f"_m_{col}", sd_col=f"_s_{col}")
+    w = Window.partitionBy("equipment_id")
+    rows = rows.withColumns({
+        **{f"_m_{c}": F.avg(c).over(w) for c in FEATURE_MEANS},
+        **{f"_s_{c}": F.stddev_samp(c).over(w) for c in FEATURE_MEANS}})
+    rows = rows.withColumns({f"_z_{c}": abs_zscore(c, f"_m_{c}", f"_s_{c}") for c in FEATURE_MEANS})
     stacked = F.inline(F.array(*[
         F.struct(F.lit(name).alias("metric"), F.col(col).alias("value"),
-                 F.col(f"_z_{col}").alias("z_score"), F.col(f"_f_{col}").alias("is_anomaly"))
+                 F.col(f"_z_{col}").alias("z_score"),
+                 flag_above(f"_z_{col}", threshold).alias("is_anomaly"))
         for col, name in names.items()]))
     return rows.select("equipment_id", "window_start", stacked)
 

@@ -10,7 +10,7 @@ broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rigsense.functions import epoch_seconds, usable_reading, utc_date
@@ -77,21 +77,25 @@ def silent_machines(spark: SparkSession, root: str, days: int = 3) -> DataFrame:
     """Registered, in-service machines with no reading in the last ``days``
     days of the data, with their latest reading time (null if never).
 
-    The as-of time is the latest event time before a far-future cut-off,
-    a scalar subquery that Spark runs once and uses as a constant.
+    The as-of time is the latest event time before a far-future cut-off.
+    Every time before the cut-off is at or before the as-of time, so a
+    machine had a recent reading exactly when its latest time before the
+    cut-off is within ``days`` of the as-of time.  One aggregation per machine
+    gives both; the as-of time is then the maximum over that per-machine
+    table (one row per id), so the raw feeds are read once.
     """
     times = _both_feed_times(spark, root)
-    ref = (times.where(F.col("event_time") < F.lit(FAR_FUTURE).cast("timestamp"))
-           .agg(F.max("event_time")).scalar())
-    since = F.timestamp_seconds(F.unix_seconds(ref) - F.lit(days * 86400))
-    recent = (F.col("event_time") >= since) & (F.col("event_time") <= ref)
+    cutoff = F.lit(FAR_FUTURE).cast("timestamp")
     last = times.groupBy("equipment_id").agg(
         F.max("event_time").alias("last_seen"),
-        F.count(F.when(recent, 1)).alias("_recent_rows"))
+        F.max(F.when(F.col("event_time") < cutoff, F.col("event_time"))).alias("_sane"))
+    as_of = F.max("_sane").over(Window.partitionBy())
+    since = F.timestamp_seconds(F.unix_seconds(as_of) - F.lit(days * 86400))
+    last = last.withColumn("_recent", F.col("_sane") >= since)
     in_service = (read_equipment(spark, root).where(F.col("decommissioned_on").isNull())
                   .select("equipment_id", "equipment_type", "site_id"))
     return (in_service.join(last, "equipment_id", "left")
-            .where(F.coalesce(F.col("_recent_rows"), F.lit(0)) == 0)
+            .where(~F.coalesce(F.col("_recent"), F.lit(False)))
             .select("equipment_id", "equipment_type", "site_id", "last_seen"))
 
 

@@ -1,22 +1,29 @@
 """Approximate statistics with mergeable sketches.
 
-Quantiles use Spark's ``percentile_approx`` (a Greenwald-Khanna summary per
-group, merged across tasks) and distinct counts use HyperLogLog++
-(``approx_count_distinct``).  Both are partial aggregates: each task
-summarises its rows before the shuffle, so a machine holding a third of all
-readings costs one small sketch per task, never one task with all its rows.
+Quantiles use KLL sketches (``kll_sketch_agg_double``), built in two levels:
+each machine's readings are spread over ``SALTS`` sub-groups by a hash of the
+row, each sub-group is summarised (map-side partial sketches, then one
+sketch per sub-group), and the at most ``SALTS`` sketches of a machine are
+merged.  A machine holding a third of all readings is thus summarised by many
+tasks in parallel, and no task merges more than a bounded number of sketches
+for it.  Quantiles a KLL sketch returns are values from the data.  Distinct
+counts use HyperLogLog++ (``approx_count_distinct``), also a partial aggregate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigsense.functions import utc_date
 from rigsense.sources import log_readings, vibration_readings
 
-# Rank error of percentile_approx is about 1/accuracy of the group size.
-QUANTILE_ACCURACY = 10_000
+# Size of each KLL sketch; its rank error is about 0.3% of the group size (99% confidence).
+QUANTILE_K = 1000
+# Sub-groups per key in the first level of the quantile sketches.
+SALTS = 32
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 
@@ -27,26 +34,41 @@ def _known(df: DataFrame) -> DataFrame:
     return df.where(F.col("equipment_id").isNotNull())
 
 
+def salted_quantiles(rows: DataFrame, keys: Sequence[str], value: Column,
+                     quantiles: Mapping[str, float], salt_cols: Sequence[str]) -> DataFrame:
+    """Per ``keys``: ``n``, the number of non-null ``value``s, and one column
+    per entry of ``quantiles`` (name -> rank in [0, 1]), from a two-level
+    KLL sketch.  ``salt_cols`` spread a key's rows over the sub-groups."""
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(SALTS))
+    partial = (rows.withColumn("_v", value)
+               .groupBy(*keys, salt.alias("_salt"))
+               .agg(F.kll_sketch_agg_double("_v", QUANTILE_K).alias("_sketch"),
+                    F.count("_v").alias("_n")))
+    merged = (partial.where(F.col("_n") > 0).groupBy(*keys)
+              .agg(F.kll_merge_agg_double("_sketch").alias("_sketch"),
+                   F.sum("_n").alias("n")))
+    return merged.select(*keys, "n", *[
+        F.kll_sketch_get_quantile_double("_sketch", F.lit(q)).alias(name)
+        for name, q in quantiles.items()])
+
+
 def approx_vibration_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 95th percentile of vibration per machine and UTC day."""
-    rows = _known(vibration_readings(spark, root)).where(F.col("vibration_hz").isNotNull())
-    grouped = rows.groupBy("equipment_id", utc_date("event_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("n"), F.count("event_time").alias("_timed"),
-        F.percentile_approx("vibration_hz", [0.5, 0.95], QUANTILE_ACCURACY).alias("_q"))
-    return grouped.where(F.col("_timed") > 0).select(
-        "equipment_id", "day", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
+    rows = (_known(vibration_readings(spark, root)).where(F.col("vibration_hz").isNotNull())
+            .withColumn("day", utc_date("event_time")))
+    # Rows without a time fall in a null day, removed after the sketches.
+    out = salted_quantiles(rows, ["equipment_id", "day"], F.col("vibration_hz"),
+                           {"p50": 0.5, "p95": 0.95}, ["event_time", "vibration_hz"])
+    return out.where(F.col("day").isNotNull()).select("equipment_id", "day", "n", "p50", "p95")
 
 
 def approx_temperature_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quartiles of each machine's temperature readings."""
-    rows = _known(log_readings(spark, root)).where(F.col("engine_temp").isNotNull())
+    rows = _known(log_readings(spark, root))
     timed_temp = F.when(F.col("event_time").isNotNull(), F.col("engine_temp"))
-    grouped = rows.groupBy("equipment_id").agg(
-        F.count(timed_temp).alias("n"),
-        F.percentile_approx(timed_temp, [0.25, 0.5, 0.75], QUANTILE_ACCURACY).alias("_q"))
-    return grouped.where(F.col("n") > 0).select(
-        "equipment_id", "n", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
-        F.col("_q")[2].alias("q75"))
+    return salted_quantiles(rows, ["equipment_id"], timed_temp,
+                            {"q25": 0.25, "q50": 0.5, "q75": 0.75},
+                            ["event_time", "engine_temp"])
 
 
 def approx_active_machines_per_day(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ sketch per sub-group), and the at most ``SALTS`` sketches of a machine are
 merged.  A machine holding a third of all readings is thus summarised by many
 tasks in parallel, and no task merges more than a bounded number of sketches
 for it.  Quantiles a KLL sketch returns are values from the data.  Distinct
-counts use HyperLogLog++ (``approx_count_distinct``), also a partial aggregate.
+counts use HyperLogLog sketches in the same two levels.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from rigsense.sources import log_readings, vibration_readings
 QUANTILE_K = 1000
 # Sub-groups per key in the first level of the quantile sketches.
 SALTS = 32
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Log2 of the HyperLogLog register count: about 0.8% relative standard error.
+HLL_LG_K = 14
 
 
 def _known(df: DataFrame) -> DataFrame:
@@ -73,13 +73,24 @@ def approx_temperature_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_active_machines_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct machines (ids as sent) reporting per feed and UTC
-    day, with exact row counts."""
+    day, with exact row counts.
+
+    Two levels of HyperLogLog sketches: ids are spread over ``SALTS``
+    sub-groups by a hash of the id (each id lands in one sub-group), each
+    sub-group is sketched, and a day's sketches are unioned, so a busy day is
+    summarised by many tasks and no task unions more than ``SALTS`` sketches."""
     def per_feed(df: DataFrame, feed: str) -> DataFrame:
         return _known(df).select(F.lit(feed).alias("feed"), "equipment_id", "event_time",
                                  utc_date("event_time").alias("day"))
     rows = per_feed(log_readings(spark, root), "log").unionByName(
         per_feed(vibration_readings(spark, root), "vibration"))
-    return (rows.groupBy("feed", "day").agg(
-        F.approx_count_distinct("equipment_id", DISTINCT_RSD).alias("machines"),
-        F.count(F.lit(1)).alias("rows"), F.count("event_time").alias("_timed"))
-        .where(F.col("_timed") > 0).drop("_timed"))
+    salt = F.pmod(F.xxhash64("equipment_id"), F.lit(SALTS))
+    partial = rows.groupBy("feed", "day", salt.alias("_salt")).agg(
+        F.hll_sketch_agg("equipment_id", HLL_LG_K).alias("_sketch"),
+        F.count(F.lit(1)).alias("_rows"), F.count("event_time").alias("_timed"))
+    merged = partial.groupBy("feed", "day").agg(
+        F.hll_union_agg("_sketch").alias("_sketch"), F.sum("_rows").alias("rows"),
+        F.sum("_timed").alias("_timed"))
+    return (merged.where(F.col("_timed") > 0)
+            .select("feed", "day", F.hll_sketch_estimate("_sketch").alias("machines"),
+                    F.col("rows").cast("long").alias("rows")))

@@ -55,15 +55,21 @@ def fill_hours(aligned: DataFrame) -> DataFrame:
 
 def build_features(logs: DataFrame, vibration: DataFrame, every: str | int = "1 hour",
                    threshold: float = 2.0, min_stddev: float = 0.0,
-                   include_null_ids: bool = True) -> DataFrame:
+                   include_null_ids: bool = True,
+                   machines: DataFrame | None = None) -> DataFrame:
     """The feature table in flat form (``window_start``/``window_end``).
 
     ``logs`` and ``vibration`` are the typed reading layers
     (:func:`rigsense.sources.scan_sensor_logs`, ``scan_vibration_readings``).
     With ``include_null_ids``, null-id hours of each feed are separate rows
-    with their own means and no score.
+    with their own means and no score.  ``machines`` (a frame with an
+    ``equipment_id`` column) limits the result to those machines, each over
+    its whole history; the limit applies to the hourly rows, so raw readings
+    are never shuffled by machine.
     """
     rolled = feed_rollup(logs, vibration, every)
+    if machines is not None:
+        rolled = rolled.join(machines.select("equipment_id"), "equipment_id", "left_semi")
     if include_null_ids:
         keyed, machine = _machine_key(rolled), MACHINE
     else:

@@ -75,10 +75,12 @@ class RefreshResult:
     target_version: int
 
 
-def compute_features(logs_raw: DataFrame, vibration_raw: DataFrame) -> DataFrame:
-    """The eight-column feature table from the raw feeds, null-id hours kept."""
+def compute_features(logs_raw: DataFrame, vibration_raw: DataFrame,
+                     machines: DataFrame | None = None) -> DataFrame:
+    """The eight-column feature table from the raw feeds, null-id hours kept
+    (unless ``machines`` limits it to some machines)."""
     flat = build_features(scan_sensor_logs(logs_raw), scan_vibration_readings(vibration_raw),
-                          "1 hour", include_null_ids=True)
+                          "1 hour", include_null_ids=machines is None, machines=machines)
     return to_feature_table(flat)
 
 
@@ -200,9 +202,9 @@ def incremental_refresh_machines(spark: SparkSession, root: str, since: str = "2
     touched = (logs.where(F.col("file_date") >= since).select("equipment_id")
                .unionByName(vib.where(F.col("file_date") >= since).select("equipment_id"))
                .where(F.col("equipment_id").isNotNull()).distinct())
-    source = compute_features(logs.join(touched, "equipment_id", "left_semi"),
-                              vib.join(touched, "equipment_id", "left_semi"))
-    source = source.where(F.col("equipment_id").isNotNull())
+    # The touched machines limit the hourly rows, not the raw readings, so no
+    # raw reading is shuffled by machine (one machine may hold a third).
+    source = compute_features(logs, vib, machines=touched)
     wh = _warehouse(spark, root, warehouse_dir)
     assert_unique_keys(source, KEYS)
     merge_into_target(wh, source)

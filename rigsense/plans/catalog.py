@@ -46,6 +46,7 @@ JOBS: dict[str, Job] = {
     "latest_machine_status": fleet.latest_machine_status,
     "firmware_versions": fleet.firmware_versions,
     "site_local_daily_summary": fleet.site_local_daily_summary,
+    "firmware_anomaly_rates": fleet.firmware_anomaly_rates,
     # Data quality.
     "quarantine_sensor_logs": quality.quarantine_sensor_logs,
     "quarantine_vibration_readings": quality.quarantine_vibration_readings,

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rigsense.functions import epoch_seconds, usable_reading, utc_date
+from rigsense.functions import epoch_seconds, hour_start, usable_reading, utc_date
 from rigsense.plans.features import feature_rows
 from rigsense.sources import (log_readings, read_equipment, read_sensor_logs, read_sites,
                               read_vibration_readings, scan_sensor_logs, vibration_readings)
@@ -194,3 +194,30 @@ def site_local_daily_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("equipment_id").alias("machines"),
         F.count(F.lit(1)).alias("hours"),
         F.count(F.when(F.col("is_temp_anomaly"), 1)).alias("anomaly_hours"))
+
+
+def firmware_anomaly_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per firmware version and protocol: machines and machine-hours that ran
+    it, flagged temperature hours among those hours, and the flag rate, to see
+    whether a firmware release changes sensor behaviour.
+
+    A machine-hour counts for every firmware its log rows reported in that
+    hour (rows with a parsed time and a known id; null metadata is its own
+    group).  Log rows collapse to distinct (machine, hour, firmware) before
+    the join with the hourly features."""
+    logs = scan_sensor_logs(read_sensor_logs(spark, root), keep=["metadata"])
+    versions = (logs.where(F.col("equipment_id").isNotNull())
+                .select("equipment_id", hour_start("event_time").alias("window_start"),
+                        F.col("metadata.firmware").alias("firmware"),
+                        F.col("metadata.protocol").alias("protocol"))
+                .distinct().where(F.col("window_start").isNotNull()))
+    feats = feature_rows(spark, root).select("equipment_id", "window_start", "z_score_temp",
+                                             "is_temp_anomaly")
+    joined = versions.join(feats, ["equipment_id", "window_start"], "inner")
+    return (joined.groupBy("firmware", "protocol").agg(
+        F.count_distinct("equipment_id").alias("machines"),
+        F.count(F.lit(1)).alias("hours"),
+        F.count("z_score_temp").alias("scored_hours"),
+        F.count(F.when(F.col("is_temp_anomaly"), 1)).alias("anomaly_hours"))
+        .withColumn("anomaly_rate", F.when(F.col("scored_hours") > 0,
+                                           F.col("anomaly_hours") / F.col("scored_hours"))))

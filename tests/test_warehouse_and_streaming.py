@@ -161,3 +161,15 @@ def test_refresh_from_landed_json_and_csv(spark, small_root, tmp_path):
     assert result.target_rows == got.count()
     assert compare(got.collect(), got.columns,
                    duckdb_result(load("refresh_features"), small_root)) is None
+
+
+def test_empty_layers_read_cleanly(spark, tmp_path):
+    from rigsense.sources import PartitionVersions
+    from rigsense.streaming.batches import CommittedBatches
+    with pytest.raises(FileNotFoundError):
+        PartitionVersions(spark, str(tmp_path / "none"), "file_date").read()
+    batches = CommittedBatches(spark, str(tmp_path / "batches"))
+    assert batches.read("rows", schema=schemas.FEATURE_SCHEMA).count() == 0
+    assert batches.write(0, {"rows": spark.range(3)})
+    assert not batches.write(0, {"rows": spark.range(5)})
+    assert batches.read("rows").count() == 3

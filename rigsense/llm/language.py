@@ -109,6 +109,7 @@ class CrossParser:
             # Where no phrase goes on, a new one starts with this symbol; the
             # complement of a state marks that.
             whole = np.where(table >= 0, (table + offset) * SYMBOLS, ~((first + offset) * SYMBOLS))
+            whole[0] = (first + offset) * SYMBOLS  # nothing to end yet
             whole[:, 0] = (np.arange(len(table)) + offset) * SYMBOLS
             tables.append(whole.astype(np.int32))
             self.start.append(offset * SYMBOLS)

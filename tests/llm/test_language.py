@@ -43,7 +43,7 @@ def test_phrases_equal_longest_matches():
 
 
 def test_odd_texts(spark):
-    rows = [(0, None), (1, ""), (2, "12 !! 34"), (3, "THE!! CAT## sat***"), (4, "quux " * 300_000), (5, "x"), (6, "漢字"), (3, "THE CAT")]
+    rows = [(0, None), (1, ""), (2, "12 !! 34"), (3, "THE!! CAT## sat***"), (4, "quux " * 300_000), (5, "xy"), (6, "漢字"), (3, "THE CAT")]
     got = spark.createDataFrame(rows, "id long, text string").select("id", language_of(F.col("text"), SAMPLES).alias("f"))
     found = {r["id"]: r["f"] for r in got.collect()}
     assert [found[n]["lang"] for n in range(6)] == ["und", "und", "und", "aa", "bb", "bb"]

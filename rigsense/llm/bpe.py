@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from rigsense.llm.tables import documents
 
 VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 CACHED_LENGTH = 64
-PIECE_TOKENS = 1 << 20
+WIDTH = 32  # nodes below each node of the segment tree
 
 
 def byte_characters() -> dict[int, str]:
@@ -53,7 +53,9 @@ class WordEncoder:
         self.special_ids = special
         self.words = regex.compile(pre["pattern"]["Regex"])
         self.end = model["end_of_word_suffix"]
-        self.characters = byte_characters()
+        characters = byte_characters()
+        self.first = [self.ids[characters[b]] for b in range(256)]
+        self.last = [self.ids[characters[b] + self.end] for b in range(256)]
         self.tokens = [""] * (max(self.ids.values()) + 1)
         for token, n in self.ids.items():
             self.tokens[n] = token
@@ -64,51 +66,46 @@ class WordEncoder:
         self.cache: dict[str, bytes] = {}
 
     def encode_word(self, word: str) -> list[int]:
-        chars = [self.characters[b] for b in word.encode("utf-8", "replace")]
-        chars[-1] += self.end
-        symbols = [self.ids[c] for c in chars]
-        n = len(symbols)
-        if n == 1:
+        data = word.encode("utf-8", "replace")
+        symbols = [self.first[b] for b in data]
+        symbols[-1] = self.last[data[-1]]
+        n, merges = len(symbols), self.merges
+        none = len(merges) * n  # above every rank * n + position
+        # Leaf i holds the rank of the pair that starts at i, with i as tie-break;
+        # each node above holds the least of up to WIDTH nodes below it.
+        leaves = [rule[0] * n + i if (rule := merges.get(pair)) else none
+                  for i, pair in enumerate(zip(symbols, symbols[1:], strict=False))]
+        if not leaves:
             return symbols
-        merges, size = self.merges, 1 << (n - 1).bit_length()
-        none = len(merges) * size  # above every rank * size + position
-        # Leaf i holds the rank of the pair that starts at i, with i as tie-break.
-        tree = [none] * (2 * size)
-        for i in range(n - 1):
-            rule = merges.get((symbols[i], symbols[i + 1]))
-            if rule:
-                tree[size + i] = rule[0] * size + i
-        for i in range(size - 1, 0, -1):
-            tree[i] = min(tree[2 * i], tree[2 * i + 1])
+        tree = [leaves]
+        while len(tree[-1]) > WIDTH:
+            below = tree[-1]
+            tree.append([min(below[i:i + WIDTH]) for i in range(0, len(below), WIDTH)])
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
 
-        def place(i: int, value: int) -> None:
-            i += size
-            tree[i] = value
-            while i > 1:
-                i >>= 1
-                least = min(tree[2 * i], tree[2 * i + 1])
-                if tree[i] == least:
-                    break
-                tree[i] = least
-
-        while tree[1] < none:
-            at = tree[1] % size
+        while (least := min(tree[-1])) < none:
+            at = least % n
             gone = after[at]
-            symbols[at] = merges[symbols[at], symbols[gone]][1]
-            after[at] = following = after[gone]
+            merged = symbols[at] = merges[symbols[at], symbols[gone]][1]
             symbols[gone] = -1
-            if gone < n - 1:
-                place(gone, none)
+            after[at] = following = after[gone]
+            changed = [at]
             if following < n:
                 before[following] = at
-                rule = merges.get((symbols[at], symbols[following]))
-                place(at, rule[0] * size + at if rule else none)
+                rule = merges.get((merged, symbols[following]))
+                leaves[at] = rule[0] * n + at if rule else none
+                leaves[gone] = none
+                changed.append(gone)
             else:
-                place(at, none)
+                leaves[at] = none
             if (left := before[at]) >= 0:
-                rule = merges.get((symbols[left], symbols[at]))
-                place(left, rule[0] * size + left if rule else none)
+                rule = merges.get((symbols[left], merged))
+                leaves[left] = rule[0] * n + left if rule else none
+                changed.append(left)
+            for below, nodes in zip(tree, tree[1:], strict=False):
+                changed = {i // WIDTH for i in changed}
+                for i in changed:
+                    nodes[i] = min(below[i * WIDTH:(i + 1) * WIDTH])
         return [s for s in symbols if s >= 0]
 
     def _normal(self, text: str) -> str:

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from rigsense.llm.tables import documents
 
 VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 250_000
+CACHED_WORDS = 150_000
 CACHED_LENGTH = 64
+NONE = 1 << 30  # the rank of a pair that no rule joins
 WIDTH = 32  # nodes below each node of the segment tree
 
 
@@ -59,24 +60,28 @@ class WordEncoder:
         self.tokens = [""] * (max(self.ids.values()) + 1)
         for token, n in self.ids.items():
             self.tokens[n] = token
-        self.merges = {}
+        self.merges, self.ranks, self.merged = {}, {}, []
         for rank, pair in enumerate(model["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
-            self.merges[self.ids[left], self.ids[right]] = (rank, self.ids[left + right])
+            pair, new = (self.ids[left], self.ids[right]), self.ids[left + right]
+            self.merges[pair], self.ranks[pair] = (rank, new), rank
+            self.merged.append(new)
+        # Words of late and those before them; the older half goes when the newer is full.
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode_word(self, word: str) -> list[int]:
         data = word.encode("utf-8", "replace")
         symbols = [self.first[b] for b in data]
         symbols[-1] = self.last[data[-1]]
         n, merges = len(symbols), self.merges
+        if n <= WIDTH:
+            return self._encode_in_one_node(symbols)
         none = len(merges) * n  # above every rank * n + position
         # Leaf i holds the rank of the pair that starts at i, with i as tie-break;
         # each node above holds the least of up to WIDTH nodes below it.
         leaves = [rule[0] * n + i if (rule := merges.get(pair)) else none
                   for i, pair in enumerate(zip(symbols, symbols[1:], strict=False))]
-        if not leaves:
-            return symbols
         tree = [leaves]
         while len(tree[-1]) > WIDTH:
             below = tree[-1]
@@ -108,6 +113,21 @@ class WordEncoder:
                     nodes[i] = min(below[i * WIDTH:(i + 1) * WIDTH])
         return [s for s in symbols if s >= 0]
 
+    def _encode_in_one_node(self, symbols: list[int]) -> list[int]:
+        """The same for a word whose pairs fit in one node, the root: there, pairs
+        that are gone can simply be taken out."""
+        ranks, merged = self.ranks, self.merged
+        leaves = [ranks.get(pair, NONE) for pair in zip(symbols, symbols[1:])]
+        while leaves and (least := min(leaves)) != NONE:
+            at = leaves.index(least)
+            symbols[at] = new = merged[least]
+            del symbols[at + 1], leaves[at]
+            if at < len(leaves):
+                leaves[at] = ranks.get((new, symbols[at + 1]), NONE)
+            if at:
+                leaves[at - 1] = ranks.get((symbols[at - 1], new), NONE)
+        return symbols
+
     def _normal(self, text: str) -> str:
         """Composed, lower-case text; each character is lowered by itself, so a
         final sigma has no form of its own."""
@@ -115,16 +135,16 @@ class WordEncoder:
         return text.replace("Σ", "σ").lower()
 
     def _encode_plain(self, text: str, out: list[bytes]) -> None:
-        cache = self.cache
+        cache, older = self.cache, self.older
         for word in self.words.findall(self._normal(text)):
             ids = cache.get(word)
             if ids is None:
-                ids = array.array("i", self.encode_word(word)).tobytes()
-                if len(cache) >= CACHED_WORDS:
-                    cache.clear()
+                ids = older.get(word) or array.array("i", self.encode_word(word)).tobytes()
                 if len(word) <= CACHED_LENGTH:
                     cache[word] = ids
             out.append(ids)
+        if len(cache) >= CACHED_WORDS:
+            self.cache, self.older = {}, cache
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text.  Special tokens written out in it become their ids."""

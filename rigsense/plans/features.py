@@ -15,7 +15,7 @@ from rigsense.operators import (aligned_hours, baseline_table, build_features, f
                                 log_rollup, to_feature_table, vibration_rollup)
 from rigsense.operators.features import FEATURE_MEANS
 from rigsense.operators.rollup import feed_rollup
-from rigsense.session import join_path, run_folder
+from rigsense.session import join_path, warehouse_root
 from rigsense.sources import VersionedTable, log_readings, vibration_readings
 
 
@@ -111,9 +111,10 @@ def equipment_features(spark: SparkSession, root: str, curated_path: str | None
     version of the curated dataset (replacing the earlier one for every
     reader) and returned as read back.
 
-    Null-id hours of the two feeds are kept as separate rows, unscored.
+    Null-id hours of the two feeds are kept as separate rows, unscored.  Without
+    ``curated_path``, the dataset lies in this application's warehouse folder.
     """
-    curated = VersionedTable(spark, curated_path or join_path(run_folder(spark, "curated"),
+    curated = VersionedTable(spark, curated_path or join_path(warehouse_root(spark), "curated",
                                                               "equipment_features"))
     flat = feature_rows(spark, root, every, threshold, include_null_ids=True)
     curated.publish(to_feature_table(flat))

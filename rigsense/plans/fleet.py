@@ -10,11 +10,12 @@ broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigsense.functions import epoch_seconds, hour_start, usable_reading, utc_date
 from rigsense.plans.features import feature_rows
+from rigsense.session import run_folder
 from rigsense.sources import (log_readings, read_equipment, read_sensor_logs, read_sites,
                               read_vibration_readings, scan_sensor_logs, vibration_readings)
 
@@ -23,7 +24,7 @@ FAR_FUTURE = "2030-01-01 00:00:00"
 
 
 def _sites(spark: SparkSession, root: str) -> DataFrame:
-    return F.broadcast(read_sites(spark, root))
+    return read_sites(spark, root)
 
 
 def features_with_equipment(spark: SparkSession, root: str) -> DataFrame:
@@ -81,16 +82,19 @@ def silent_machines(spark: SparkSession, root: str, days: int = 3) -> DataFrame:
     Every time before the cut-off is at or before the as-of time, so a
     machine had a recent reading exactly when its latest time before the
     cut-off is within ``days`` of the as-of time.  One aggregation per machine
-    gives both; the as-of time is then the maximum over that per-machine
-    table (one row per id), so the raw feeds are read once.
+    gives both; its result, one row per id, is written once, and the as-of
+    time is its maximum, so the raw feeds are read once.
     """
     times = _both_feed_times(spark, root)
     cutoff = F.lit(FAR_FUTURE).cast("timestamp")
     last = times.groupBy("equipment_id").agg(
         F.max("event_time").alias("last_seen"),
         F.max(F.when(F.col("event_time") < cutoff, F.col("event_time"))).alias("_sane"))
-    as_of = F.max("_sane").over(Window.partitionBy())
-    since = F.timestamp_seconds(F.unix_seconds(as_of) - F.lit(days * 86400))
+    folder = run_folder(spark, "last-seen")
+    last.write.parquet(folder)
+    last = spark.read.schema(last.schema).parquet(folder)
+    as_of = last.agg(F.unix_seconds(F.max("_sane"))).first()[0]
+    since = F.timestamp_seconds(F.lit(as_of) - F.lit(days * 86400))
     last = last.withColumn("_recent", F.col("_sane") >= since)
     in_service = (read_equipment(spark, root).where(F.col("decommissioned_on").isNull())
                   .select("equipment_id", "equipment_type", "site_id"))
@@ -108,10 +112,10 @@ def site_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     readings a machine sends."""
     logs = log_readings(spark, root).where(F.col("equipment_id").isNotNull())
     minutes = (logs.select("equipment_id",
-                           (epoch_seconds("event_time") / 60).cast("long").alias("_minute"))
+                           F.floor(epoch_seconds("event_time") / 60).alias("_minute"))
                .distinct())
     per_day = (minutes.groupBy("equipment_id",
-                               F.date_from_unix_date((F.col("_minute") / 1440).cast("int"))
+                               F.date_from_unix_date(F.floor(F.col("_minute") / 1440).cast("int"))
                                .alias("day"))
                .agg(F.count("_minute").alias("_minutes"))
                .where(F.col("_minutes") > 0))
@@ -143,9 +147,10 @@ def latest_machine_status(spark: SparkSession, root: str) -> DataFrame:
     """Status board: each id's latest event time in either feed and the value
     of each metric at its latest reading where that metric was present.
 
-    ``max`` over ``struct(time, value)`` keeps the latest value in one
-    partial-then-final aggregation, so a machine with many rows spreads its
-    work over all tasks before the shuffle."""
+    ``max_by`` keeps the latest value in one partial-then-final hash aggregation,
+    so a machine with many rows spreads its work over all tasks before the
+    shuffle and no row is sorted.  Of several readings at a machine's latest
+    second, any may be shown."""
     logs = log_readings(spark, root).select(
         "equipment_id", "event_time", F.col("engine_temp").alias("engine_temp_c"),
         "hydraulic_psi", "rpm", F.lit(None).cast("double").alias("vibration_hz"))
@@ -157,11 +162,9 @@ def latest_machine_status(spark: SparkSession, root: str) -> DataFrame:
     metrics = ["engine_temp_c", "hydraulic_psi", "rpm", "vibration_hz"]
     timed = F.col("event_time").isNotNull()
     aggs = [F.max("event_time").alias("last_seen")]
-    aggs += [F.max(F.when(timed & usable_reading(m), F.struct(F.col("event_time").alias("t"),
-                                                              F.col(m).alias("v")))).alias(f"_{m}")
-             for m in metrics]
+    aggs += [F.max_by(m, F.when(timed & usable_reading(m), F.col("event_time"))).alias(m) for m in metrics]
     return rows.groupBy("equipment_id").agg(*aggs).where(F.col("last_seen").isNotNull()).select(
-        "equipment_id", "last_seen", *[F.col(f"_{m}.v").alias(m) for m in metrics])
+        "equipment_id", "last_seen", *metrics)
 
 
 def firmware_versions(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rigsense import schemas
 from rigsense.functions import format_utc_iso, utc_date
 from rigsense.session import join_path, run_folder
 from rigsense.sources import (PartitionVersions, log_readings, read_csv_readings, read_json_logs,
@@ -97,6 +98,6 @@ def compact_raw_to_parquet(spark: SparkSession, root: str, out_path: str | None
     """Both raw feeds as a typed, date-partitioned columnar layer, read back."""
     out = out_path or join_path(run_folder(spark, "compacted"), "readings")
     compact_feeds(read_sensor_logs(spark, root), read_vibration_readings(spark, root), out)
-    return PartitionVersions(spark, out, "file_date").read().select(
+    return PartitionVersions(spark, out, "file_date").read(schemas.COMPACTED_SCHEMA).select(
         "feed", "event_time", "equipment_id", "engine_temp", "hydraulic_psi", "rpm",
         "vibration_hz", "file_date")

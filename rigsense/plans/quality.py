@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from rigsense import schemas
 from rigsense.functions import HOUR_SECONDS, epoch_seconds, hour_start, parse_event_time, utc_date
 from rigsense.operators.quality import (classify, copies_per_group, log_quarantine_reason,
                                         vibration_quarantine_reason)
@@ -61,12 +63,20 @@ def split_quarantine(classified: DataFrame, out_dir: str) -> dict[str, int]:
     return {"clean": int(counts["clean"]), "quarantined": int(counts["quarantined"])}
 
 
-def read_clean(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(join_path(out_dir, "quality=clean")).drop("reason")
+def _read_part(spark: SparkSession, out_dir: str, quality: str, raw: StructType) -> DataFrame:
+    # The schema is declared and the parent folder read, so a part without rows,
+    # which has no folder, reads as empty.
+    schema = StructType([*raw.fields, StructField("reason", StringType()), StructField("quality", StringType())])
+    return spark.read.schema(schema).parquet(out_dir).where(F.col("quality") == quality).drop("quality")
 
 
-def read_quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(join_path(out_dir, "quality=quarantined"))
+def read_clean(spark: SparkSession, out_dir: str, raw: StructType) -> DataFrame:
+    """The clean rows under ``out_dir``; ``raw`` is the schema of the feed."""
+    return _read_part(spark, out_dir, "clean", raw).drop("reason")
+
+
+def read_quarantined(spark: SparkSession, out_dir: str, raw: StructType) -> DataFrame:
+    return _read_part(spark, out_dir, "quarantined", raw)
 
 
 def quarantine_sensor_logs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -74,7 +84,8 @@ def quarantine_sensor_logs(spark: SparkSession, root: str, out_dir: str | None =
     failing reason; returns the quarantine as written."""
     out = out_dir or run_folder(spark, "quarantine_sensor_logs")
     split_quarantine(classify(read_sensor_logs(spark, root), log_quarantine_reason), out)
-    return read_quarantined(spark, out).select("timestamp", "equipment_id", "file_date", "reason")
+    return read_quarantined(spark, out, schemas.SENSOR_LOGS_SCHEMA).select(
+        "timestamp", "equipment_id", "file_date", "reason")
 
 
 def quarantine_vibration_readings(spark: SparkSession, root: str,
@@ -84,8 +95,8 @@ def quarantine_vibration_readings(spark: SparkSession, root: str,
     out = out_dir or run_folder(spark, "quarantine_vibration_readings")
     split_quarantine(classify(read_vibration_readings(spark, root), vibration_quarantine_reason),
                      out)
-    return read_quarantined(spark, out).select("timestamp", "equipment_id", "vibration_hz",
-                                               "file_date", "reason")
+    return read_quarantined(spark, out, schemas.VIBRATION_READINGS_SCHEMA).select(
+        "timestamp", "equipment_id", "vibration_hz", "file_date", "reason")
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ starts again from the last published target, adding unmatched rows once.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,20 +30,27 @@ from rigsense.operators import (assert_unique_keys, build_features, flatten_feat
 from rigsense.session import join_path, run_folder
 from rigsense.sources import (VersionedTable, read_csv_readings, read_feature_target,
                               read_json_logs, read_sensor_logs, read_vibration_readings,
-                              reload_table, scan_sensor_logs, scan_vibration_readings)
+                              point_table, reload_table, scan_sensor_logs, scan_vibration_readings)
 
 KEYS = schemas.FEATURE_KEYS
 VALUES = schemas.FEATURE_VALUES
-DEFAULT_STAGING_TABLE = "rigsense_feature_staging"
 
 
 @dataclass
 class FeatureWarehouse:
-    """Folder layout of one feature warehouse."""
+    """Folder layout of one feature warehouse, and the names of its tables in the
+    catalog.  By default the names hold a digest of the folder, so warehouses
+    that share a catalog never show each other's rows."""
 
     spark: SparkSession
     root: str
-    staging_table: str = DEFAULT_STAGING_TABLE
+    staging_table: str = ""
+    target_table: str = ""
+
+    def __post_init__(self) -> None:
+        own = hashlib.sha256(self.root.rstrip("/").encode()).hexdigest()[:12]
+        self.staging_table = self.staging_table or f"rigsense_feature_staging_{own}"
+        self.target_table = self.target_table or f"rigsense_features_{own}"
 
     @property
     def curated(self) -> VersionedTable:
@@ -65,7 +73,8 @@ class FeatureWarehouse:
         return self.target.read()
 
     def read_staging(self) -> DataFrame:
-        return self.spark.table(self.staging_table)
+        """The rows staged last in this warehouse, from its own files."""
+        return VersionedTable(self.spark, self.staging_path).read()
 
 
 @dataclass
@@ -105,6 +114,7 @@ def merge_into_target(wh: FeatureWarehouse, source: DataFrame) -> tuple[int, int
                           nullable_key="equipment_id")
     obs = Observation("target")
     version = wh.target.publish(merged.observe(obs, F.count(F.lit(1)).alias("rows")))
+    point_table(wh.spark, wh.target_table, wh.target.version_path(version))
     return version, int(obs.get["rows"])
 
 

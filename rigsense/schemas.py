@@ -39,6 +39,18 @@ VIBRATION_RECORD_SCHEMA = StructType([
 VIBRATION_READINGS_SCHEMA = StructType(
     VIBRATION_RECORD_SCHEMA.fields + [StructField("file_date", StringType())])
 
+# Typed columnar layer of both feeds.
+COMPACTED_SCHEMA = StructType([
+    StructField("feed", StringType()),
+    StructField("event_time", TimestampType()),
+    StructField("equipment_id", StringType()),
+    StructField("engine_temp", DoubleType()),
+    StructField("hydraulic_psi", DoubleType()),
+    StructField("rpm", DoubleType()),
+    StructField("vibration_hz", DoubleType()),
+    StructField("file_date", DateType()),
+])
+
 EQUIPMENT_SCHEMA = StructType([
     StructField("equipment_id", StringType()),
     StructField("asset_no", LongType()),

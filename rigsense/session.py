@@ -9,7 +9,7 @@ can always pass an explicit folder instead.
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -88,73 +88,50 @@ def join_path(*parts: str) -> str:
     return out
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so plain Python can inspect a local folder."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system and path object for ``path``.  A path without a scheme
+    belongs to the cluster's default file system, as it does for Spark's readers."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Check a path through Hadoop's file system API, so any scheme works."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    fs, hadoop_path = _file_system(spark, path)
+    return fs.exists(hadoop_path)
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names directly under a folder, empty when it does not exist."""
-    if is_local_path(path):
-        p = local_path(path)
-        return sorted(os.listdir(p)) if os.path.isdir(p) else []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    fs, hadoop_path = _file_system(spark, path)
+    if not fs.exists(hadoop_path):
         return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+    return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path))
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file; used to publish a completed version atomically."""
-    if is_local_path(path):
-        p = local_path(path)
-        os.makedirs(os.path.dirname(p), exist_ok=True)
-        tmp = f"{p}.tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(text)
-        os.replace(tmp, p)
-        return
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
+    """Create a small file, complete or not at all: it is written under another
+    name and then renamed.  Used to publish a completed version."""
+    fs, target = _file_system(spark, path)
+    folder, name = path.rsplit("/", 1)
+    _, draft = _file_system(spark, f"{folder}/.{name}-{uuid.uuid4().hex}")
+    out = fs.create(draft, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    if not fs.rename(draft, target):
+        raise FileExistsError(f"can not publish {path}")
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
-    if is_local_path(path):
-        p = local_path(path)
-        if not os.path.exists(p):
-            return None
-        with open(p, encoding="utf-8") as fh:
-            return fh.read()
-    if not path_exists(spark, path):
+    fs, hadoop_path = _file_system(spark, path)
+    if not fs.exists(hadoop_path):
         return None
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+    stream = fs.open(hadoop_path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the warehouse for one run of a job."""
-    import uuid
     return join_path(warehouse_root(spark), name, uuid.uuid4().hex)

@@ -6,12 +6,12 @@ from rigsense.sources.tables import (log_readings, read_equipment, read_feature_
                                      read_sensor_logs, read_sites, read_table,
                                      read_vibration_readings, scan_sensor_logs,
                                      scan_vibration_readings, table_path, vibration_readings)
-from rigsense.sources.versioned import PartitionVersions, VersionedTable, reload_table
+from rigsense.sources.versioned import PartitionVersions, VersionedTable, point_table, reload_table
 
 __all__ = [
     "PartitionVersions", "VersionedTable", "log_readings", "nest_log_records", "read_csv_readings",
     "read_equipment",
     "read_feature_target", "read_json_logs", "read_sensor_logs", "read_sites", "read_table",
-    "read_vibration_readings", "reload_table", "scan_sensor_logs", "scan_vibration_readings",
+    "read_vibration_readings", "point_table", "reload_table", "scan_sensor_logs", "scan_vibration_readings",
     "table_path", "vibration_readings", "write_csv_by_date", "write_json_by_date",
 ]

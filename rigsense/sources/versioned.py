@@ -24,6 +24,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rigsense.session import join_path, list_dir, path_exists, read_marker, write_marker
 
@@ -131,7 +132,7 @@ class PartitionVersions:
             for v in _versions_in(self.spark, join_path(self.path, name))}
         version = max(used, default=0) + 1
         cols = [self.partition_col, *cluster_by]
-        (df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+        (df.hint("rebalance", self.partition_col).sortWithinPartitions(*cols)
          .withColumn("v", F.lit(version))
          .write.mode("append").options(**_NO_SUCCESS_FILE)
          .partitionBy(self.partition_col, "v").parquet(self.path))
@@ -150,8 +151,12 @@ class PartitionVersions:
                 paths.append(join_path(part, f"v={max(live)}"))
         return paths
 
-    def read(self) -> DataFrame:
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The current rows.  With ``schema``, a table without any partition reads
+        as empty; otherwise that is an error."""
         paths = self.current_paths()
+        if not paths and schema is not None:
+            return self.spark.createDataFrame([], schema)
         if not paths:
             raise FileNotFoundError(f"no published partition under {self.path}")
         return self.spark.read.option("basePath", self.path).parquet(*paths).drop("v")
@@ -165,10 +170,14 @@ def reload_table(df: DataFrame, table: str, versions_path: str) -> int:
     Earlier versions stay on storage until the platform's retention removes
     them; the table itself never shows them again.
     """
-    spark = df.sparkSession
-    store = VersionedTable(spark, versions_path)
+    store = VersionedTable(df.sparkSession, versions_path)
     version = store.publish(df)
-    location = store.version_path(version)
+    point_table(df.sparkSession, table, store.version_path(version))
+    return version
+
+
+def point_table(spark: SparkSession, table: str, location: str) -> None:
+    """Let the external table ``table`` show the files at ``location``."""
     if spark.catalog.tableExists(table):
         existing = spark.catalog.getTable(table)
         if (existing.tableType or "").upper() != "EXTERNAL":
@@ -177,4 +186,3 @@ def reload_table(df: DataFrame, table: str, versions_path: str) -> int:
         spark.catalog.refreshTable(table)
     else:
         spark.catalog.createTable(table, path=location, source="parquet")
-    return version

@@ -206,9 +206,12 @@ def token_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     to compare tokenizers without keeping their output."""
     path = vocabulary or vocabulary_path()
     encoded = encode_documents(docs, path)
+    # Spark runs a function of a function's result as one chain, which would encode
+    # each text a second time for decoding; any step between them prevents that.
+    ids = F.coalesce("ids", F.array().cast("array<int>"))
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                          F.sha2(decode_tokens(F.col("ids"), path), 256).alias("decoded_sha256"))
+                          F.sha2(decode_tokens(ids, path), 256).alias("decoded_sha256"))
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:

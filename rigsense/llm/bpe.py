@@ -170,18 +170,33 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)  # once per Python worker
 
 
+def _id_lists(ids: list[np.ndarray]) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
+
+
 def encode_text(text: Column, vocabulary: str) -> Column:
     """Token ids of a text (none if it is null).  ``vocabulary`` is the path of the
     vocabulary file, which every executor can read."""
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(vocabulary)
-        ids = [encoder.encode(text.as_py() or "") for text in texts]
-        offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
+        return _id_lists([encoder.encode(text.as_py() or "") for text in texts])
     return encode(text)
 
 
+def round_trip(text: Column, vocabulary: str) -> Column:
+    """Struct (ids, text) of a text's token ids and what they decode to.  One
+    function does both, since Spark would encode again to decode."""
+    @F.arrow_udf("ids array<int>, text string")
+    def both(texts: pa.Array) -> pa.Array:
+        encoder = _encoder(vocabulary)
+        ids = [encoder.encode(text.as_py() or "") for text in texts]
+        decoded = pa.array((encoder.decode(x.tolist()) for x in ids), pa.string())
+        return pa.StructArray.from_arrays([_id_lists(ids), decoded], ["ids", "text"])
+    return both(text)
+
+
 def decode_tokens(ids: Column, vocabulary: str) -> Column:
     """The text of token ids, special tokens included."""
     @F.arrow_udf("string")
@@ -205,13 +220,10 @@ def token_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Token counts of every row, with digests of its ids and of the decoded text,
     to compare tokenizers without keeping their output."""
     path = vocabulary or vocabulary_path()
-    encoded = encode_documents(docs, path)
-    # Spark runs a function of a function's result as one chain, which would encode
-    # each text a second time for decoding; any step between them prevents that.
-    ids = F.coalesce("ids", F.array().cast("array<int>"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                          F.sha2(decode_tokens(ids, path), 256).alias("decoded_sha256"))
+    found = docs.select("doc_id", round_trip(docs["text"], path).alias("found"))
+    return found.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("found.text", 256).alias("decoded_sha256"))
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:

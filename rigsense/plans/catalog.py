@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rigsense.plans import anomalies, features, fleet, landing, quality, sketches, streams, warehouse
+from rigsense.plans import anomalies, features, fleet, landing, maintenance, quality, sketches, streams, warehouse
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -47,6 +47,11 @@ JOBS: dict[str, Job] = {
     "firmware_versions": fleet.firmware_versions,
     "site_local_daily_summary": fleet.site_local_daily_summary,
     "firmware_anomaly_rates": fleet.firmware_anomaly_rates,
+    # Maintenance.
+    "failure_warning_lead_times": maintenance.failure_warning_lead_times,
+    "anomaly_threshold_backtest": maintenance.anomaly_threshold_backtest,
+    "weekly_reliability_report": maintenance.weekly_reliability_report,
+    "machine_health_summary": maintenance.machine_health_summary,
     # Data quality.
     "quarantine_sensor_logs": quality.quarantine_sensor_logs,
     "quarantine_vibration_readings": quality.quarantine_vibration_readings,

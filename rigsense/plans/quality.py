@@ -178,37 +178,32 @@ def reading_completeness(spark: SparkSession, root: str, log_per_hour: int = 60,
         "vib_ratio": F.col("vib_seconds") / F.lit(float(vibration_per_hour))})
 
 
-def _long_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Usable readings of both feeds as (id, time, metric, value) rows."""
-    logs = _known(log_readings(spark, root)).select(
-        "equipment_id", "event_time", F.inline(F.array(*[
-            F.struct(F.lit(METRIC_NAMES[m]).alias("metric"), F.col(m).alias("value"))
-            for m in FEED_METRICS["log"]])))
-    vib = _known(vibration_readings(spark, root)).select(
-        "equipment_id", "event_time", F.lit("vibration_hz").alias("metric"),
-        F.col("vibration_hz").alias("value"))
-    return logs.unionByName(vib).where(F.col("value").isNotNull())
+def _hourly_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Usable readings, minimum and maximum of each metric per machine-hour.
+
+    All metrics of a feed are aggregated side by side and unpivoted afterwards,
+    so no raw row is multiplied before the shuffle."""
+    def per_feed(df: DataFrame, metrics: list[str]) -> DataFrame:
+        hours = _known(df).groupBy("equipment_id", hour_start("event_time").alias("window_start")).agg(
+            _timed_count(), *[F.struct(F.lit(METRIC_NAMES[m]).alias("metric"), F.count(m).alias("readings"),
+                                       F.min(m).alias("min_value"), F.max(m).alias("max_value")).alias(m)
+                              for m in metrics]).where(_has_time())
+        return hours.select("equipment_id", "window_start", F.inline(F.array(*metrics))).where(F.col("readings") > 0)
+    return per_feed(log_readings(spark, root), FEED_METRICS["log"]).unionByName(
+        per_feed(vibration_readings(spark, root), FEED_METRICS["vibration"]))
 
 
 def flat_sensor_hours(spark: SparkSession, root: str, min_readings: int = 10) -> DataFrame:
     """Machine-hours where a metric held one value for at least
     ``min_readings`` readings: a sign of a stuck sensor."""
-    rows = _long_readings(spark, root)
-    return (rows.groupBy("equipment_id", hour_start("event_time").alias("window_start"), "metric")
-            .agg(F.count(F.lit(1)).alias("readings"), F.min("value").alias("value"),
-                 F.max("value").alias("_max"), _timed_count())
-            .where((F.col("readings") >= min_readings) & (F.col("value") == F.col("_max"))
-                   & _has_time())
-            .drop("_max", "_timed"))
+    return (_hourly_spread(spark, root)
+            .where((F.col("readings") >= min_readings) & (F.col("min_value") == F.col("max_value")))
+            .withColumnRenamed("min_value", "value").drop("max_value"))
 
 
 def hourly_reading_extremes(spark: SparkSession, root: str) -> DataFrame:
     """Minimum and maximum of each metric per machine-hour."""
-    rows = _long_readings(spark, root)
-    return (rows.groupBy("equipment_id", hour_start("event_time").alias("window_start"), "metric")
-            .agg(F.count(F.lit(1)).alias("readings"), F.min("value").alias("min_value"),
-                 F.max("value").alias("max_value"), _timed_count())
-            .where(_has_time()).drop("_timed"))
+    return _hourly_spread(spark, root)
 
 
 def operating_sessions(spark: SparkSession, root: str, max_gap_minutes: int = 10) -> DataFrame:

@@ -69,6 +69,15 @@ SITES_SCHEMA = StructType([
     StructField("elevation_m", DoubleType()),
 ])
 
+# Workshop orders: a failure has a code, a planned service has none.
+MAINTENANCE_EVENTS_SCHEMA = StructType([
+    StructField("event_no", LongType()),
+    StructField("equipment_id", StringType()),
+    StructField("opened_at", TimestampType()),
+    StructField("closed_at", TimestampType()),
+    StructField("failure_code", StringType()),
+])
+
 TIME_WINDOW_TYPE = StructType([
     StructField("start", TimestampType()),
     StructField("end", TimestampType()),

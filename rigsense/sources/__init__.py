@@ -3,6 +3,7 @@
 from rigsense.sources.lake import (nest_log_records, read_csv_readings, read_json_logs,
                                    write_csv_by_date, write_json_by_date)
 from rigsense.sources.tables import (log_readings, read_equipment, read_feature_target,
+                                     read_maintenance_events,
                                      read_sensor_logs, read_sites, read_table,
                                      read_vibration_readings, scan_sensor_logs,
                                      scan_vibration_readings, table_path, vibration_readings)
@@ -11,7 +12,7 @@ from rigsense.sources.versioned import PartitionVersions, VersionedTable, point_
 __all__ = [
     "PartitionVersions", "VersionedTable", "log_readings", "nest_log_records", "read_csv_readings",
     "read_equipment",
-    "read_feature_target", "read_json_logs", "read_sensor_logs", "read_sites", "read_table",
+    "read_feature_target", "read_json_logs", "read_maintenance_events", "read_sensor_logs", "read_sites", "read_table",
     "read_vibration_readings", "point_table", "reload_table", "scan_sensor_logs", "scan_vibration_readings",
     "table_path", "vibration_readings", "write_csv_by_date", "write_json_by_date",
 ]

@@ -59,6 +59,10 @@ def read_sites(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sites", schemas.SITES_SCHEMA)
 
 
+def read_maintenance_events(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "maintenance_events", schemas.MAINTENANCE_EVENTS_SCHEMA)
+
+
 def read_feature_target(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "feature_target", schemas.FEATURE_SCHEMA)
 

@@ -8,7 +8,7 @@ from datetime import date, datetime, timezone
 import duckdb
 import pandas as pd
 
-TABLES = ["sensor_logs", "vibration_readings", "equipment", "sites", "feature_target"]
+TABLES = ["sensor_logs", "vibration_readings", "equipment", "sites", "feature_target", "maintenance_events"]
 
 
 def duckdb_result(sql: str, root: str) -> tuple[list[str], list[tuple]]:

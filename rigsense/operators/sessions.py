@@ -8,13 +8,11 @@ one machine may send a third of all rows.  The pass here is bounded instead:
    with map-side partial aggregation;
 2. gaps are found with ``lag`` inside ``(machine, UTC day)`` partitions, at
    most 86,400 rows each, however many raw rows there are;
-3. a per-day summary (one row per machine-day) carries each day's last second
-   and its session count to the next day, which decides whether the first
-   reading of a day opens a session and numbers the sessions;
-4. sessions aggregate by ``(machine, session number)``.
+3. each day's seconds collapse to pieces, the runs without a long gap;
+4. one window over a machine's few pieces joins those that continue across
+   midnight, and sessions aggregate from the pieces.
 
-The per-second table is written once under the session's shared checkpoint
-folder (see :func:`rigsense.session.shared_folder`).
+The readings are scanned once, and nothing is joined or written in between.
 """
 
 from __future__ import annotations
@@ -23,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigsense.functions import DAY_SECONDS, HOUR_SECONDS, epoch_seconds
-from rigsense.session import join_path, run_folder
 
 
 def sessionize(readings: DataFrame, id_col: str, time_col: str, value_col: str,
@@ -42,43 +39,23 @@ def sessionize(readings: DataFrame, id_col: str, time_col: str, value_col: str,
                     F.count(value_col).alias("_vcnt"), F.count(time_col).alias("_timed"))
                .where(F.col("_timed") > 0).drop("_timed")
                .withColumn("_day", F.floor(F.col("_sec") / F.lit(DAY_SECONDS))))
-    # Both the per-second rows and the per-day summary below read this table.
-    # It is written once as Parquet in a fresh folder under the shared
-    # checkpoint folder (a few narrow numeric columns, far smaller than the
-    # raw text), so the raw feed is scanned and parsed once, and lineage is
-    # cut for recovery.
-    spark = readings.sparkSession
-    stage = join_path(run_folder(spark, "sessions"), "per_second")
-    per_sec.write.mode("errorifexists").parquet(stage)
-    per_sec = spark.read.parquet(stage)
+    gap = F.lit(max_gap_seconds)
     in_day = Window.partitionBy("_id", "_day").orderBy("_sec")
-    gap_start = (F.col("_sec") - F.lag("_sec").over(in_day)) > F.lit(max_gap_seconds)
-    marked = per_sec.withColumn("_inner_start", F.coalesce(gap_start, F.lit(False)))
-    # Running count of inner starts within the day; the day's first row is not
-    # counted here because whether it opens a session depends on the day before.
-    marked = marked.withColumn(
-        "_inner_no", F.sum(F.col("_inner_start").cast("int")).over(
-            in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    days = marked.groupBy("_id", "_day").agg(
-        F.min("_sec").alias("_first"), F.max("_sec").alias("_last"),
-        F.sum(F.col("_inner_start").cast("int")).alias("_inner"))
-    by_id = Window.partitionBy("_id").orderBy("_day")
-    prev_last = F.lag("_last").over(by_id)
-    days = days.withColumn(
-        "_first_opens",
-        (prev_last.isNull() | ((F.col("_first") - prev_last) > F.lit(max_gap_seconds))).cast("int"))
-    days = days.withColumn("_day_sessions", F.col("_first_opens") + F.col("_inner"))
-    days = days.withColumn(
-        "_before", F.coalesce(F.sum("_day_sessions").over(
-            by_id.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    numbered = (marked.join(days.select("_id", "_day", "_before", "_first_opens"), ["_id", "_day"])
-                .withColumn("_session",
-                            F.col("_before") + F.col("_first_opens") + F.col("_inner_no")))
+    after_gap = (F.col("_sec") - F.lag("_sec").over(in_day)) > gap
+    pieces = (per_sec.withColumn("_new", F.coalesce(after_gap, F.lit(False)).cast("int"))
+              .withColumn("_piece", F.sum("_new").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy("_id", "_day", "_piece")
+              .agg(F.min("_sec").alias("_first"), F.max("_sec").alias("_last"),
+                   *[F.sum(c).alias(c) for c in ("_n", "_vsum", "_vcnt")]))
+    by_id = Window.partitionBy("_id").orderBy("_first")
+    opens = F.coalesce((F.col("_first") - F.lag("_last").over(by_id)) > gap, F.lit(True))
+    numbered = (pieces.withColumn("_opens", opens.cast("int"))
+                .withColumn("_session", F.sum("_opens").over(by_id.rowsBetween(Window.unboundedPreceding, 0))))
     return (numbered.groupBy("_id", "_session").agg(
-        F.timestamp_seconds(F.min("_sec")).alias("session_start"),
-        F.timestamp_seconds(F.max("_sec")).alias("session_end"),
+        F.timestamp_seconds(F.min("_first")).alias("session_start"),
+        F.timestamp_seconds(F.max("_last")).alias("session_end"),
         F.sum("_n").cast("long").alias("readings"),
-        (F.sum("_vsum") / F.sum("_vcnt")).alias("mean_value"))
+        F.try_divide(F.sum("_vsum"), F.sum("_vcnt")).alias("mean_value"))
         .select(F.col("_id").alias(id_col), "session_start", "session_end", "readings",
                 "mean_value"))
 

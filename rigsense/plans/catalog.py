@@ -84,6 +84,7 @@ JOBS: dict[str, Job] = {
     "target_key_duplicates": warehouse.target_key_duplicates,
     "target_reconciliation": warehouse.target_reconciliation,
     "new_anomaly_alerts": warehouse.new_anomaly_alerts,
+    "refresh_and_report": warehouse.refresh_and_report,
     # Streaming.
     "streaming_hourly_log_means": streams.streaming_hourly_log_means,
     "streaming_hourly_vibration_mean": streams.streaming_hourly_vibration_mean,

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rigsense.session import join_path, run_folder
+from rigsense.streaming.alerts import sensor_alerts
+from rigsense.streaming.ingest import ingested_readings, run_ingest
 from rigsense.streaming.quarantine import read_quarantine, run_quarantine
 from rigsense.streaming.rollup import (hourly_feature_table, hourly_log_means_table,
                                        hourly_vibration_table, run_feature_rollup,
@@ -63,3 +65,25 @@ def streaming_quarantine(spark: SparkSession, root: str, work_dir: str | None =
     run_quarantine(spark, _table(root, "sensor_logs"), out, join_path(work, "checkpoint"),
                    max_files_per_trigger=files_per_batch)
     return read_quarantine(spark, out)
+
+
+def streaming_sensor_alerts(spark: SparkSession, log_folder: str, vibration_folder: str, features: DataFrame,
+                            work_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Temperature and vibration alerts from the raw files landed so far, judged
+    against the stored feature table ``features``.  Run again with the same
+    ``work_dir``, it reads only new files."""
+    work = work_dir or run_folder(spark, "streaming_sensor_alerts")
+    table = join_path(work, "table")
+    run_feature_rollup(spark, log_folder, vibration_folder, table, join_path(work, "checkpoint"),
+                       max_files_per_trigger=files_per_batch, landed=True)
+    return sensor_alerts(hourly_feature_table(spark, table), features)
+
+
+def ingest_landed_files(spark: SparkSession, log_folder: str, vibration_folder: str, work_dir: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """The table of usable readings after taking in the raw files landed so far.
+    Run again with the same ``work_dir``, it reads only new files."""
+    work = work_dir or run_folder(spark, "ingest_landed_files")
+    out = join_path(work, "out")
+    run_ingest(spark, log_folder, vibration_folder, out, join_path(work, "checkpoint"), files_per_batch)
+    return ingested_readings(spark, out)

@@ -21,12 +21,14 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rigsense import schemas
+from rigsense.functions import nan_to_null, utc_date
 from rigsense.operators import (assert_unique_keys, build_features, flatten_feature_table,
                                 merge_upsert, to_feature_table, upsert_change_counts)
+from rigsense.operators.features import FEATURE_MEANS
 from rigsense.session import join_path, run_folder
 from rigsense.sources import (VersionedTable, read_csv_readings, read_feature_target,
                               read_json_logs, read_sensor_logs, read_vibration_readings,
@@ -60,6 +62,11 @@ class FeatureWarehouse:
     def target(self) -> VersionedTable:
         return VersionedTable(self.spark, join_path(self.root, "target", "equipment_features"))
 
+    @property
+    def alerts(self) -> VersionedTable:
+        """The hours newly flagged by each monitoring run."""
+        return VersionedTable(self.spark, join_path(self.root, "alerts", "temperature"))
+
     @property
     def staging_path(self) -> str:
         return join_path(self.root, "staging", self.staging_table)
@@ -255,13 +262,11 @@ def target_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         (~F.col("_old_flag").eqNullSafe(F.col("_new_flag"))).alias("flag_changed"))
 
 
-def new_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Machine-hours flagged by this computation that the warehouse did not
-    already flag; ``previously`` tells whether the warehouse had the hour."""
-    new = flatten_feature_table(
-        compute_features(read_sensor_logs(spark, root), read_vibration_readings(spark, root))
-    ).where(F.col("equipment_id").isNotNull() & F.col("is_temp_anomaly"))
-    old = (read_feature_target(spark, root).where(F.col("equipment_id").isNotNull())
+def newly_flagged(features: DataFrame, target: DataFrame) -> DataFrame:
+    """Hours flagged in ``features`` that ``target`` did not already flag;
+    ``previously`` tells whether ``target`` had the hour.  Both are feature tables."""
+    new = flatten_feature_table(features).where(F.col("equipment_id").isNotNull() & F.col("is_temp_anomaly"))
+    old = (target.where(F.col("equipment_id").isNotNull())
            .groupBy("equipment_id", F.col("time_window.start").alias("window_start"))
            .agg(F.max(F.coalesce(F.col("is_temp_anomaly"), F.lit(False))).alias("_was_flagged")))
     joined = new.join(old, ["equipment_id", "window_start"], "left")
@@ -269,3 +274,41 @@ def new_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
             .select("equipment_id", "window_start", "avg_temp", "z_score_temp",
                     F.when(F.col("_was_flagged").isNull(), F.lit("absent"))
                     .otherwise(F.lit("unflagged")).alias("previously")))
+
+
+def new_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Machine-hours flagged by this computation that the warehouse did not already flag."""
+    features = compute_features(read_sensor_logs(spark, root), read_vibration_readings(spark, root))
+    return newly_flagged(features, read_feature_target(spark, root))
+
+
+def weekly_trend(features: DataFrame) -> DataFrame:
+    """Per machine and UTC week (from Monday): hours, flagged hours, the mean of each
+    metric and the mean temperature of the machine's previous week with rows.
+
+    Rows that repeat an hour count once as an hour and each in the means.  An hour
+    is the first grouping, so no distinct count is needed."""
+    rows = features.where(F.col("equipment_id").isNotNull())
+    sums = {f"{part}_{c}": agg(nan_to_null(c)) for c in FEATURE_MEANS for part, agg in (("_sum", F.sum), ("_n", F.count))}
+    hours = rows.groupBy("equipment_id", F.col("time_window.start").alias("_start")).agg(
+        F.max(F.coalesce("is_temp_anomaly", F.lit(False))).alias("_flagged"), *[a.alias(n) for n, a in sums.items()])
+    day = utc_date("_start")
+    weeks = hours.groupBy("equipment_id", F.date_sub(day, F.weekday(day)).alias("week_start")).agg(
+        F.count("_start").alias("hours"), F.count_if("_flagged").alias("flagged_hours"),
+        *[F.try_divide(F.sum(f"_sum_{c}"), F.sum(f"_n_{c}")).alias(c.replace("avg_", "mean_")) for c in FEATURE_MEANS])
+    return weeks.withColumn("previous_temp", F.lag("mean_temp").over(
+        Window.partitionBy("equipment_id").orderBy("week_start")))
+
+
+def refresh_and_report(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Daily monitoring run: refresh the feature table, write the list of newly flagged
+    hours and report each machine's weekly trend from the stored table, read by its name.
+
+    The alerts compare the new features with the target as it was before this run's
+    merge.  A run stopped after the merge and started again lists only what is new
+    since then, so the list is published first."""
+    wh = _warehouse(spark, root, warehouse_dir)
+    stage_features(wh, compute_features(read_sensor_logs(spark, root), read_vibration_readings(spark, root)))
+    wh.alerts.publish(newly_flagged(wh.read_staging(), wh.read_target()))
+    merge_into_target(wh, wh.read_staging())
+    return weekly_trend(spark.table(wh.target_table))

@@ -125,7 +125,12 @@ class PartitionVersions:
     def _committed(self) -> set[int]:
         return set(_versions_in(self.spark, self.commits))
 
-    def publish(self, df: DataFrame, cluster_by: Sequence[str] = ()) -> int:
+    def note(self) -> str | None:
+        """The note stored with the latest publication, if any."""
+        committed = self._committed()
+        return read_marker(self.spark, join_path(self.commits, f"v={max(committed)}")) if committed else None
+
+    def publish(self, df: DataFrame, cluster_by: Sequence[str] = (), note: str = "") -> int:
         """Write ``df``'s partitions as a new version and publish them."""
         used = self._committed() | {
             v for name in list_dir(self.spark, self.path) if name.startswith(f"{self.partition_col}=")
@@ -136,7 +141,7 @@ class PartitionVersions:
          .withColumn("v", F.lit(version))
          .write.mode("append").options(**_NO_SUCCESS_FILE)
          .partitionBy(self.partition_col, "v").parquet(self.path))
-        write_marker(self.spark, join_path(self.commits, f"v={version}"))
+        write_marker(self.spark, join_path(self.commits, f"v={version}"), note)
         return version
 
     def current_paths(self) -> list[str]:

@@ -38,14 +38,16 @@ class CommittedBatches:
     def is_committed(self, batch_id: int) -> bool:
         return path_exists(self.spark, self._marker(batch_id))
 
-    def write(self, batch_id: int, parts: Mapping[str, DataFrame]) -> bool:
+    def write(self, batch_id: int, parts: Mapping[str, DataFrame], split_by: str | None = None) -> bool:
         """Write each named part of a batch and commit them together; returns
-        False when the batch was already committed by an earlier attempt."""
+        False when the batch was already committed by an earlier attempt.
+        ``split_by`` names a column whose values get a folder each, so readers of
+        one value skip the others."""
         if self.is_committed(batch_id):
             return False
         attempt = uuid.uuid4().hex
         for name, df in parts.items():
-            df.write.mode("errorifexists").parquet(
+            df.write.mode("errorifexists").partitionBy(*[split_by] if split_by else []).parquet(
                 join_path(self.path, name, f"{BATCH_COL}={batch_id}", f"attempt={attempt}"))
         write_marker(self.spark, self._marker(batch_id), attempt)
         return True
@@ -59,14 +61,25 @@ class CommittedBatches:
                                         or "").strip()
         return out
 
-    def read(self, part: str, schema: StructType | None = None) -> DataFrame:
-        """All committed rows of one part, with a ``batch_id`` column."""
+    def _read(self, part: str, attempts: Mapping[int, str], schema: StructType | None) -> DataFrame:
         base = join_path(self.path, part)
-        paths = [join_path(base, f"{BATCH_COL}={b}", f"attempt={a}")
-                 for b, a in sorted(self.committed().items())]
-        if not paths:
-            if schema is None:
-                raise FileNotFoundError(f"no committed batch under {self.path}")
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.option("basePath", base).parquet(*paths)
-        return df.drop("attempt")
+        reader = self.spark.read.option("basePath", base)
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*[join_path(base, f"{BATCH_COL}={b}", f"attempt={a}")
+                                for b, a in sorted(attempts.items())]).drop("attempt")
+
+    def read(self, part: str, schema: StructType | None = None) -> DataFrame:
+        """All committed rows of one part, with a ``batch_id`` column.  With
+        ``schema``, no batch or batches without rows read as empty."""
+        attempts = self.committed()
+        if attempts:
+            return self._read(part, attempts, schema)
+        if schema is None:
+            raise FileNotFoundError(f"no committed batch under {self.path}")
+        return self.spark.createDataFrame([], schema)
+
+    def read_batch(self, part: str, batch_id: int, schema: StructType) -> DataFrame:
+        """The rows of one part of one committed batch."""
+        attempt = read_marker(self.spark, self._marker(batch_id))
+        return self._read(part, {batch_id: attempt.strip()}, schema).drop(BATCH_COL)

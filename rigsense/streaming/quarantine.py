@@ -1,11 +1,10 @@
 """Streaming quarantine: route arriving log rows to a clean table or a
 quarantine as they land.
 
-Each micro-batch is classified once, held in memory for the two writes (a
-micro-batch is bounded by the source's files-per-trigger setting), and
-written as the ``clean`` and ``quarantine`` parts of one committed batch (see
-:class:`rigsense.streaming.batches.CommittedBatches`), so a batch replayed
-after a restart is written once.
+Each micro-batch is classified and written once, split by a ``quality`` column
+into a folder of clean and one of quarantined rows.  Both belong to one committed
+batch (see :class:`rigsense.streaming.batches.CommittedBatches`), so a batch
+replayed after a restart is written once.
 """
 
 from __future__ import annotations
@@ -15,27 +14,31 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
+from rigsense import schemas
 from rigsense.operators.quality import classify, log_quarantine_reason
-from rigsense.streaming.batches import BATCH_COL, CommittedBatches
+from rigsense.streaming.batches import CommittedBatches
 from rigsense.streaming.rollup import read_log_stream
 
 QUARANTINE_COLUMNS = ["timestamp", "equipment_id", "file_date", "reason"]
 
 
+ROWS = "rows"
+QUALITY = "quality"
+ROUTED_SCHEMA = StructType([*schemas.SENSOR_LOGS_SCHEMA.fields, StructField("reason", StringType()),
+                            StructField(QUALITY, StringType())])
+
+
+def by_quality(classified: DataFrame) -> DataFrame:
+    """Rows with a ``quality`` column: ``clean`` without a reason, else ``quarantined``."""
+    return classified.withColumn(QUALITY, F.when(F.col("reason").isNull(), "clean").otherwise("quarantined"))
+
+
 def quarantine_batch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        sink = CommittedBatches(batch.sparkSession, out_dir)
-        if sink.is_committed(batch_id):
-            return
-        classified = classify(batch, log_quarantine_reason).persist()
-        try:
-            sink.write(batch_id, {
-                "clean": classified.where(F.col("reason").isNull()).drop("reason"),
-                "quarantine": classified.where(F.col("reason").isNotNull())
-                .select(*QUARANTINE_COLUMNS)})
-        finally:
-            classified.unpersist()
+        CommittedBatches(batch.sparkSession, out_dir).write(
+            batch_id, {ROWS: by_quality(classify(batch, log_quarantine_reason))}, split_by=QUALITY)
     return write
 
 
@@ -54,9 +57,13 @@ def run_quarantine(spark: SparkSession, source_folder: str, out_dir: str, checkp
     start_quarantine(stream, out_dir, checkpoint).awaitTermination()
 
 
+def _routed(spark: SparkSession, out_dir: str, quality: str) -> DataFrame:
+    return CommittedBatches(spark, out_dir).read(ROWS, ROUTED_SCHEMA).where(F.col(QUALITY) == quality)
+
+
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return CommittedBatches(spark, out_dir).read("quarantine").select(*QUARANTINE_COLUMNS)
+    return _routed(spark, out_dir, "quarantined").select(*QUARANTINE_COLUMNS)
 
 
 def read_clean(spark: SparkSession, out_dir: str) -> DataFrame:
-    return CommittedBatches(spark, out_dir).read("clean").drop(BATCH_COL)
+    return _routed(spark, out_dir, "clean").select(*schemas.SENSOR_LOGS_SCHEMA.names)

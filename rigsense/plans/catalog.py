@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rigsense.plans import anomalies, features, fleet, landing, maintenance, quality, sketches, streams, warehouse
+from rigsense.plans import anomalies, features, fleet, landing, maintenance, quality, risk, sketches, streams, warehouse
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -52,6 +52,7 @@ JOBS: dict[str, Job] = {
     "anomaly_threshold_backtest": maintenance.anomaly_threshold_backtest,
     "weekly_reliability_report": maintenance.weekly_reliability_report,
     "machine_health_summary": maintenance.machine_health_summary,
+    "failure_risk_scores": risk.failure_risk_scores,
     # Data quality.
     "quarantine_sensor_logs": quality.quarantine_sensor_logs,
     "quarantine_vibration_readings": quality.quarantine_vibration_readings,

@@ -2,6 +2,7 @@
 
     python -m rigsense list
     python -m rigsense run equipment_features /data/lake [--out /data/out] [--show 20]
+    python -m rigsense run anomaly_episodes /data/lake --features /wh/curated/equipment_features/v=00000001
     python -m rigsense explain equipment_features /data/lake
     python -m rigsense refresh --logs /lake/logs --vibration /lake/vibration --warehouse /wh
 """
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from inspect import signature
 
 from rigsense.plans.catalog import JOBS
 from rigsense.session import build_session
@@ -23,6 +25,8 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         p.add_argument("job", choices=sorted(JOBS))
         p.add_argument("root", help="folder holding the lake tables")
+        p.add_argument("--features", default=None,
+                       help="stored feature table (Parquet) to report from, instead of the raw feeds")
         p.add_argument("--master", default=None)
         p.add_argument("--out", default=None, help="write the result as Parquet here")
         p.add_argument("--show", type=int, default=20)
@@ -52,9 +56,12 @@ def main(argv: list[str] | None = None) -> int:
             doc = (fn.__doc__ or "").strip().splitlines()
             print(f"{name:34s} {doc[0] if doc else ''}")
         return 0
+    if args.features and "features" not in signature(JOBS[args.job]).parameters:
+        parser.error(f"{args.job} does not report from stored features")
     spark = build_session(f"rigsense-{args.job}", master=args.master,
                           checkpoint_dir=args.checkpoint_dir)
-    df = JOBS[args.job](spark, args.root)
+    stored = {"features": spark.read.parquet(args.features)} if args.features else {}
+    df = JOBS[args.job](spark, args.root, **stored)
     if args.command == "explain":
         df.explain("formatted")
     elif args.out:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rigsense.operators import (aligned_hours, baseline_table, build_features, fill_hours,
                                 log_rollup, to_feature_table, vibration_rollup)
-from rigsense.operators.features import FEATURE_MEANS
+from rigsense.operators.features import FEATURE_MEANS, flatten_feature_table
 from rigsense.operators.rollup import feed_rollup
 from rigsense.session import join_path, warehouse_root
 from rigsense.sources import VersionedTable, log_readings, vibration_readings
@@ -27,6 +27,14 @@ def feature_rows(spark: SparkSession, root: str, every: str | int = "1 hour",
                           threshold, min_stddev, include_null_ids)
 
 
+def report_hours(spark: SparkSession, root: str, features: DataFrame | None = None) -> DataFrame:
+    """The flat feature rows of known machines that reports start from: those of the
+    stored feature table ``features``, or built from the raw feeds when it is None."""
+    if features is None:
+        return feature_rows(spark, root)
+    return flatten_feature_table(features).where(F.col("equipment_id").isNotNull())
+
+
 def hourly_log_means(spark: SparkSession, root: str) -> DataFrame:
     """Null-skipping hourly means of temperature, pressure and RPM per machine
     as sent (null ids one group), with the number of rows in the hour."""

@@ -4,8 +4,7 @@ Registry matching is exact: an id as sent (case and spaces included) is known
 only when it equals a registry ``equipment_id``.  The registry grows with the
 fleet, not with the readings; joins against it are left to the planner, which
 broadcasts it only when its measured size is under the broadcast threshold
-and otherwise shuffles.  The site list is a fixed, small table and is always
-broadcast.
+and otherwise shuffles.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigsense.functions import epoch_seconds, hour_start, usable_reading, utc_date
-from rigsense.plans.features import feature_rows
+from rigsense.plans.features import report_hours
 from rigsense.session import run_folder
 from rigsense.sources import (log_readings, read_equipment, read_sensor_logs, read_sites,
                               read_vibration_readings, scan_sensor_logs, vibration_readings)
@@ -23,41 +22,37 @@ from rigsense.sources import (log_readings, read_equipment, read_sensor_logs, re
 FAR_FUTURE = "2030-01-01 00:00:00"
 
 
-def _sites(spark: SparkSession, root: str) -> DataFrame:
-    return read_sites(spark, root)
-
-
-def features_with_equipment(spark: SparkSession, root: str) -> DataFrame:
+def features_with_equipment(spark: SparkSession, root: str, features: DataFrame | None = None) -> DataFrame:
     """Feature rows of known ids enriched with type, model, site and region;
     rows whose id is not in the registry keep null registry fields."""
-    feats = feature_rows(spark, root)
+    feats = report_hours(spark, root, features)
     eq = read_equipment(spark, root).select("equipment_id", "equipment_type", "model", "site_id")
-    sites = _sites(spark, root).select("site_id", "region_code")
+    sites = read_sites(spark, root).select("site_id", "region_code")
     return (feats.join(eq, "equipment_id", "left").join(sites, "site_id", "left")
             .select("equipment_id", "window_start", "equipment_type", "model", "site_id",
                     "region_code", "avg_temp", "avg_vib", "z_score_temp", "is_temp_anomaly"))
 
 
-def site_daily_anomalies(spark: SparkSession, root: str) -> DataFrame:
+def site_daily_anomalies(spark: SparkSession, root: str, features: DataFrame | None = None) -> DataFrame:
     """Flagged temperature hours per site, equipment type and UTC day for
     registered machines."""
-    feats = feature_rows(spark, root)
+    feats = report_hours(spark, root, features)
     eq = read_equipment(spark, root).select("equipment_id", "equipment_type", "site_id")
     per_machine_day = (feats.join(eq, "equipment_id", "inner")
                        .groupBy("site_id", "equipment_type", utc_date("window_start").alias("day"))
                        .agg(F.count_distinct("equipment_id").alias("machines"),
                             F.count(F.lit(1)).alias("hours"),
                             F.count(F.when(F.col("is_temp_anomaly"), 1)).alias("anomaly_hours")))
-    sites = _sites(spark, root).select("site_id", "site_name")
+    sites = read_sites(spark, root).select("site_id", "site_name")
     return (per_machine_day.join(sites, "site_id", "left")
             .select("site_id", "site_name", "equipment_type", "day", "machines", "hours",
                     "anomaly_hours"))
 
 
-def equipment_type_baselines(spark: SparkSession, root: str) -> DataFrame:
+def equipment_type_baselines(spark: SparkSession, root: str, features: DataFrame | None = None) -> DataFrame:
     """Typical filled hourly temperature, pressure, RPM and vibration per
     equipment type: machines, hours, and mean and sample deviation of each."""
-    feats = feature_rows(spark, root)
+    feats = report_hours(spark, root, features)
     eq = read_equipment(spark, root).select("equipment_id", "equipment_type")
     metrics = {"temp": "avg_temp", "psi": "avg_psi", "rpm": "avg_rpm", "vib": "avg_vib"}
     aggs = [F.count_distinct("equipment_id").alias("machines"), F.count(F.lit(1)).alias("hours")]
@@ -178,7 +173,7 @@ def firmware_versions(spark: SparkSession, root: str) -> DataFrame:
                  F.max("event_time").alias("last_seen")))
 
 
-def site_local_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+def site_local_daily_summary(spark: SparkSession, root: str, features: DataFrame | None = None) -> DataFrame:
     """Per site and local calendar day: machines with feature hours, feature
     hours and flagged temperature hours.
 
@@ -186,9 +181,9 @@ def site_local_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     date of its start in the site's local time (UTC plus the site's fixed
     offset).  Machines without a site are left out.
     """
-    feats = feature_rows(spark, root).select("equipment_id", "window_start", "is_temp_anomaly")
+    feats = report_hours(spark, root, features).select("equipment_id", "window_start", "is_temp_anomaly")
     eq = read_equipment(spark, root).select("equipment_id", "site_id")
-    sites = _sites(spark, root).select("site_id", "site_name", "utc_offset_minutes")
+    sites = read_sites(spark, root).select("site_id", "site_name", "utc_offset_minutes")
     local_start = F.timestamp_seconds(epoch_seconds("window_start")
                                       + F.col("utc_offset_minutes").cast("long") * 60)
     rows = (feats.join(eq, "equipment_id", "inner").join(sites, "site_id", "inner")
@@ -199,7 +194,7 @@ def site_local_daily_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(F.col("is_temp_anomaly"), 1)).alias("anomaly_hours"))
 
 
-def firmware_anomaly_rates(spark: SparkSession, root: str) -> DataFrame:
+def firmware_anomaly_rates(spark: SparkSession, root: str, features: DataFrame | None = None) -> DataFrame:
     """Per firmware version and protocol: machines and machine-hours that ran
     it, flagged temperature hours among those hours, and the flag rate, to see
     whether a firmware release changes sensor behaviour.
@@ -214,7 +209,7 @@ def firmware_anomaly_rates(spark: SparkSession, root: str) -> DataFrame:
                         F.col("metadata.firmware").alias("firmware"),
                         F.col("metadata.protocol").alias("protocol"))
                 .distinct().where(F.col("window_start").isNotNull()))
-    feats = feature_rows(spark, root).select("equipment_id", "window_start", "z_score_temp",
+    feats = report_hours(spark, root, features).select("equipment_id", "window_start", "z_score_temp",
                                              "is_temp_anomaly")
     joined = versions.join(feats, ["equipment_id", "window_start"], "inner")
     return (joined.groupBy("firmware", "protocol").agg(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rigsense.functions import DAY_SECONDS, HOUR_SECONDS, epoch_seconds, parse_event_time, utc_date
 from rigsense.operators.anomaly import score_against_baseline
 from rigsense.operators.quality import log_quarantine_reason, vibration_quarantine_reason
-from rigsense.plans.features import feature_rows
+from rigsense.plans.features import report_hours
 from rigsense.plans.quality import flat_sensor_hours
 from rigsense.plans.warehouse import refresh_features
 from rigsense.session import run_folder
@@ -137,14 +137,14 @@ def reliability_by_week(events: DataFrame, features: DataFrame, registry: DataFr
              "down_hours", "running_hours")
 
 
-def failure_warning_lead_times(spark: SparkSession, root: str) -> DataFrame:
+def failure_warning_lead_times(spark: SparkSession, root: str, features: DataFrame | None = None) -> DataFrame:
     """For each failure, whether a sensor flag came before it and how many hours ahead."""
-    return warning_lead_times(read_maintenance_events(spark, root), scored_hours(feature_rows(spark, root)))
+    return warning_lead_times(read_maintenance_events(spark, root), scored_hours(report_hours(spark, root, features)))
 
 
-def anomaly_threshold_backtest(spark: SparkSession, root: str) -> DataFrame:
+def anomaly_threshold_backtest(spark: SparkSession, root: str, features: DataFrame | None = None) -> DataFrame:
     """How well sensor flags foretell failures at several thresholds, to choose one for alerts."""
-    return threshold_backtest(read_maintenance_events(spark, root), scored_hours(feature_rows(spark, root)))
+    return threshold_backtest(read_maintenance_events(spark, root), scored_hours(report_hours(spark, root, features)))
 
 
 def weekly_reliability_report(spark: SparkSession, root: str) -> DataFrame:
@@ -169,7 +169,8 @@ def _landed_rows(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(daily.schema).parquet(folder)
 
 
-def machine_health_summary(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+def machine_health_summary(spark: SparkSession, root: str, days: int = 7,
+                           features: DataFrame | None = None) -> DataFrame:
     """Maintenance triage over the last ``days`` dates of data: per machine its hours,
     flagged hours, share of hours with a stuck sensor, late rows and quarantined rows.
 
@@ -180,7 +181,7 @@ def machine_health_summary(spark: SparkSession, root: str, days: int = 7) -> Dat
 
     def recent(day: Column) -> Column:
         return day.between(F.date_sub(last, days - 1), last)
-    hours = scored_hours(feature_rows(spark, root)).where(recent(utc_date("window_start"))).groupBy("equipment_id").agg(
+    hours = scored_hours(report_hours(spark, root, features)).where(recent(utc_date("window_start"))).groupBy("equipment_id").agg(
         F.count(F.lit(1)).alias("hours"), F.count_if("is_temp_anomaly").alias("temp_flags"),
         F.count_if("is_vib_anomaly").alias("vib_flags"))
     stuck = (flat_sensor_hours(spark, root).select("equipment_id", "window_start").distinct()

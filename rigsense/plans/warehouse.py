@@ -62,6 +62,11 @@ class FeatureWarehouse:
     def target(self) -> VersionedTable:
         return VersionedTable(self.spark, join_path(self.root, "target", "equipment_features"))
 
+    @property
+    def increments(self) -> VersionedTable:
+        """The features of the machines that each incremental refresh recomputed."""
+        return VersionedTable(self.spark, join_path(self.root, "increments", "equipment_features"))
+
     @property
     def alerts(self) -> VersionedTable:
         """The hours newly flagged by each monitoring run."""
@@ -223,8 +228,11 @@ def incremental_refresh_machines(spark: SparkSession, root: str, since: str = "2
     # raw reading is shuffled by machine (one machine may hold a third).
     source = compute_features(logs, vib, machines=touched)
     wh = _warehouse(spark, root, warehouse_dir)
-    assert_unique_keys(source, KEYS)
-    merge_into_target(wh, source)
+    # Written once; the key check and the merge read these hourly rows.
+    version = wh.increments.write_pending(source)
+    assert_unique_keys(wh.increments.read_pending(version), KEYS)
+    wh.increments.commit(version)
+    merge_into_target(wh, wh.increments.read())
     return wh.read_target()
 
 

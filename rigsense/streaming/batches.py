@@ -4,9 +4,9 @@ Spark replays the last micro-batch of a restarted query if it was not yet in
 the checkpoint's commit log, with the same batch id and the same rows.  A
 sink made idempotent by overwriting would delete what the earlier attempt
 wrote; this one never does.  Each attempt writes to its own folder
-``batch_id=<n>/attempt=<uuid>`` and a marker ``_commits/batch_id=<n>``,
-written last, names the attempt to read.  A replayed batch whose marker
-exists is skipped; an attempt that died before its marker is never read.
+``batch_id=<n>/attempt=<uuid>`` and a marker in ``_commits``, written last,
+names both, so one listing of that folder tells what to read.  A replayed batch
+that has a marker is skipped; an attempt that died before its marker is never read.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rigsense.session import join_path, list_dir, path_exists, read_marker, write_marker
+from rigsense.session import join_path, list_dir, write_marker
 
 BATCH_COL = "batch_id"
-_BATCH_DIR = re.compile(r"^batch_id=(\d+)$")
+_MARKER = re.compile(r"^batch_id=(\d+),attempt=(\w+)$")
 
 
 class CommittedBatches:
@@ -32,34 +32,24 @@ class CommittedBatches:
         self.path = path.rstrip("/")
         self.commits = join_path(self.path, "_commits")
 
-    def _marker(self, batch_id: int) -> str:
-        return join_path(self.commits, f"{BATCH_COL}={batch_id}")
-
-    def is_committed(self, batch_id: int) -> bool:
-        return path_exists(self.spark, self._marker(batch_id))
-
     def write(self, batch_id: int, parts: Mapping[str, DataFrame], split_by: str | None = None) -> bool:
         """Write each named part of a batch and commit them together; returns
         False when the batch was already committed by an earlier attempt.
         ``split_by`` names a column whose values get a folder each, so readers of
         one value skip the others."""
-        if self.is_committed(batch_id):
+        if batch_id in self.committed():
             return False
         attempt = uuid.uuid4().hex
         for name, df in parts.items():
             df.write.mode("errorifexists").partitionBy(*[split_by] if split_by else []).parquet(
                 join_path(self.path, name, f"{BATCH_COL}={batch_id}", f"attempt={attempt}"))
-        write_marker(self.spark, self._marker(batch_id), attempt)
+        write_marker(self.spark, join_path(self.commits, f"{BATCH_COL}={batch_id},attempt={attempt}"))
         return True
 
     def committed(self) -> dict[int, str]:
-        out = {}
-        for name in list_dir(self.spark, self.commits):
-            m = _BATCH_DIR.match(name)
-            if m:
-                out[int(m.group(1))] = (read_marker(self.spark, join_path(self.commits, name))
-                                        or "").strip()
-        return out
+        """The attempt to read for each committed batch."""
+        found = [_MARKER.match(name) for name in list_dir(self.spark, self.commits)]
+        return {int(m[1]): m[2] for m in found if m}
 
     def _read(self, part: str, attempts: Mapping[int, str], schema: StructType | None) -> DataFrame:
         base = join_path(self.path, part)
@@ -69,10 +59,11 @@ class CommittedBatches:
         return reader.parquet(*[join_path(base, f"{BATCH_COL}={b}", f"attempt={a}")
                                 for b, a in sorted(attempts.items())]).drop("attempt")
 
-    def read(self, part: str, schema: StructType | None = None) -> DataFrame:
-        """All committed rows of one part, with a ``batch_id`` column.  With
-        ``schema``, no batch or batches without rows read as empty."""
-        attempts = self.committed()
+    def read(self, part: str, schema: StructType | None = None, after: int = -1) -> DataFrame:
+        """The rows of one part from all committed batches later than ``after``, with
+        a ``batch_id`` column.  With ``schema``, no batch or batches without rows read
+        as empty."""
+        attempts = {b: a for b, a in self.committed().items() if b > after}
         if attempts:
             return self._read(part, attempts, schema)
         if schema is None:
@@ -81,5 +72,4 @@ class CommittedBatches:
 
     def read_batch(self, part: str, batch_id: int, schema: StructType) -> DataFrame:
         """The rows of one part of one committed batch."""
-        attempt = read_marker(self.spark, self._marker(batch_id))
-        return self._read(part, {batch_id: attempt.strip()}, schema).drop(BATCH_COL)
+        return self._read(part, {batch_id: self.committed()[batch_id]}, schema).drop(BATCH_COL)

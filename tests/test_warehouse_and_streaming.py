@@ -13,7 +13,8 @@ from rigsense.plans.warehouse import (FeatureWarehouse, compute_features, merge_
                                       run_refresh, stage_features)
 from rigsense.sources import (VersionedTable, read_feature_target, read_sensor_logs,
                               read_vibration_readings)
-from rigsense.streaming.rollup import hourly_log_means_table, run_log_rollup, start_log_rollup
+from rigsense.streaming.rollup import (compact_keyed_table, hourly_log_means_table, run_log_rollup,
+                                       start_log_rollup)
 from rigsense.plans.sql import load
 from tests.compare import compare, duckdb_result
 
@@ -128,6 +129,22 @@ def test_streaming_rollup_restarts_without_double_counting(spark, small_root, tm
                    duckdb_result(load("hourly_log_means"), small_root)) is None
 
 
+def test_streaming_rollup_compacted_between_waves(spark, small_root, tmp_path):
+    source, table, ckpt = (str(tmp_path / p) for p in ("source", "table", "ckpt"))
+    keys = ["equipment_id", "window_start"]
+    for _ in _land_in_waves(spark, small_root, source):
+        compact_keyed_table(spark, table, keys)  # of what earlier waves left; nothing at first
+        run_log_rollup(spark, source, table, ckpt, "*.parquet", recursive=True)
+    sql = duckdb_result(load("hourly_log_means"), small_root)
+    got = hourly_log_means_table(spark, table)
+    assert compare(got.collect(), got.columns, sql) is None
+    compact_keyed_table(spark, table, keys)
+    got = hourly_log_means_table(spark, table)
+    assert compare(got.collect(), got.columns, sql) is None
+    # Nothing came after the snapshot, so only its files are read.
+    assert all("/snapshots/" in f for f in got.inputFiles())
+
+
 def test_streaming_rollup_stopped_mid_run(spark, small_root, tmp_path):
     source, table, ckpt = (str(tmp_path / p) for p in ("source", "table", "ckpt"))
     for _ in _land_in_waves(spark, small_root, source):

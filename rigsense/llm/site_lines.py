@@ -2,7 +2,8 @@
 
 Menus, notices and footers are the same on most pages of a site and rare
 elsewhere.  For each host, the number of pages that contain a line is divided
-by the host's number of pages; lines above a ratio are boilerplate there.
+by the host's number of pages; lines on several pages and above a ratio are
+boilerplate there.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from rigsense.llm.tables import pages, stored
 
 MAX_RATIO = 0.1
 MIN_PAGES = 5
+REPEATED = 2  # pages that have a line before it can count as repeated
 
 # Elements that never show text, and elements that end a line.
 HIDDEN = r"(?is)<!--.*?-->|<(script|style|head|noscript|template)\b.*?</\1\s*>"
@@ -44,9 +46,9 @@ def drop_site_lines(lines: DataFrame, max_ratio: float = MAX_RATIO, min_pages: i
 
     ``lines`` has columns (page, host, lines array<string>).  Returns page, host,
     n_lines, n_dropped and text, the other lines joined by line feeds.  A line
-    goes if more than ``max_ratio`` of the host's pages have it; hosts with fewer
-    than ``min_pages`` pages, and pages without a host, keep all lines.  Rows
-    with a repeated page id count as one page each."""
+    goes if at least two of the host's pages and more than ``max_ratio`` of them
+    have it; hosts with fewer than ``min_pages`` pages, and pages without a host,
+    keep all lines.  Rows with a repeated page id count as one page each."""
     table = stored(lines.select(F.monotonically_increasing_id().alias("row"), "page", "host",
                                 F.coalesce("lines", F.array()).alias("lines")), "page-lines")
     hosts = table.where("host is not null").groupBy("host").agg(F.count("*").alias("pages")) \
@@ -56,7 +58,7 @@ def drop_site_lines(lines: DataFrame, max_ratio: float = MAX_RATIO, min_pages: i
     keyed = table.where("host is not null").select(
         "row", "host", F.explode(F.array_distinct(F.transform("lines", lambda x: F.xxhash64("host", x)))).alias("line"))
     repeated = (keyed.groupBy("host", "line").agg(F.count("*").alias("n")).join(hosts, "host")
-                .where(F.col("n") > max_ratio * F.col("pages")))
+                .where((F.col("n") >= REPEATED) & (F.col("n") > max_ratio * F.col("pages"))))
     # Each page adds at most its own lines, so a host has at most 1 / max_ratio
     # times its mean number of lines here: a short list.
     lists = repeated.groupBy("host").agg(F.collect_list("line").alias("repeated"))

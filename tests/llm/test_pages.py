@@ -82,3 +82,9 @@ def test_lines_go_by_their_share_of_the_site(spark):
     assert len(got) == 106 and got[201]["text"] == "" == got[None]["text"]
     strict = drop_site_lines(spark.createDataFrame(rows, "page long, host string, lines array<string>"), 0.4)
     assert strict.where("page = 7").first()["text"] == "own 7"
+
+
+def test_small_sites_keep_the_lines_of_single_pages(spark):
+    rows = [(10 * size + n, f"site{size}", ["menu", f"own {n}"]) for size in range(5, 10) for n in range(size)]
+    got = drop_site_lines(spark.createDataFrame(rows, "page long, host string, lines array<string>")).collect()
+    assert {r["page"]: r["text"] for r in got} == {page: lines[1] for page, _, lines in rows}

@@ -10,18 +10,22 @@ Weights are whole parts of a period.  After each period every source has had
 exactly its share, so the schedule repeats: only one period is worked out, and
 each row finds its slot from its own number by arithmetic.  The work on the
 driver does not grow with the corpus.
+
+Sources too small for a whole part share the slots of a pool.  Their weights,
+release times and deadlines are columns of Spark tables, however many there are.
 """
 
 from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rigsense.llm.tables import documents, field, packed
+from rigsense.llm.tables import documents, field, packed, stored
 
 PARTS = 1000
+MIN_PARTS = 4  # with fewer, rounding to whole parts would distort a source's weight
 BLOCK_ROWS = 32
 CHUNK_ROWS = 5000
 TEMPERATURE = 0.5
@@ -61,18 +65,23 @@ def period_slots(parts: dict[str, int]) -> dict[str, list[int]]:
     return slots
 
 
-def _weights(sizes: DataFrame, weights: dict[str, float] | None, parts: int) -> dict[str, float]:
-    """Target weights of the named sources and of all others together."""
-    if weights is not None:
-        named = sizes.where(F.col("source").isin(list(weights)))
-        others = sizes.join(named.select("source"), "source", "left_anti").limit(1).count()
-        return weights | ({OTHER: max(0.0, 1 - sum(weights.values()))} if others else {})
-    total = sizes.agg(F.sum("n")).first()[0] or 0
-    # Sources too small for half a part share one place, so at most 2 * parts have their own.
-    named = {row["source"]: row["n"] for row in sizes.where(F.col("n") * 2 * parts >= total).collect()}
-    rest = total - sum(named.values())
-    named |= {OTHER: rest + named.get(OTHER, 0)} if rest else {}
-    return {name: n ** TEMPERATURE for name, n in named.items()}
+def _numbered(rows: DataFrame, key: str, chunk: Column, order: list[Column | str], name: str) -> DataFrame:
+    """``rows`` with their number, from 0, among the rows of equal ``key`` as column
+    ``name``, by ``chunk`` and then ``order``.  Chunks are of bounded size, so no
+    task holds all rows of a key."""
+    rows = rows.withColumn("chunk", chunk)
+    before = Window.partitionBy(key).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (rows.groupBy(key, "chunk").agg(F.count("*").alias("rows"))
+               .select(key, "chunk", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset")))
+    inside = F.row_number().over(Window.partitionBy(key, "chunk").orderBy(*order))
+    return (rows.withColumn("inside", inside).join(offsets, [key, "chunk"])
+            .withColumn(name, F.col("offset") + F.col("inside") - 1).drop("chunk", "inside", "offset"))
+
+
+def _phase(source: str) -> Column:
+    """Where between release and deadline a source's rows are due, from 0 to 1.
+    It differs by source, so that sources of equal weight do not come in bursts."""
+    return F.pmod(F.xxhash64(source), F.lit(1 << 20)) / F.lit(float(1 << 20))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, source_col: str = "source",
@@ -89,37 +98,63 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, source
     left.  Without it, shares follow the square root of the sources' sizes, which
     gives small sources more room than they would have by size.  Rows without a
     source are a source of their own.  A source's rows come in the order of their
-    hashed ids."""
+    hashed ids.
+
+    Sources with too small a share for whole parts, and those that ``weights``
+    does not name, take turns in the slots of mix_source ``(other)``, row by row
+    and each by the square root of its own size.  They count as running out when
+    the first of them does."""
     key = F.coalesce(field(source_col).cast("string"), F.lit("(none)"))
     rows = packed(docs).select("row", key.alias("source"), F.xxhash64(field(id_col)).alias("h"))
-    targets = _weights(rows.groupBy("source").agg(F.count("*").alias("n")), weights, max(1, parts // 2))
+    sources = stored(rows.groupBy("source").agg(F.count("*").alias("n"))
+                     .withColumn("weight", F.pow("n", F.lit(TEMPERATURE))), "source-weights")
+    if weights is None:
+        total = sources.agg(F.sum("weight")).first()[0] or 0
+        large = F.col("weight") * parts >= MIN_PARTS * total
+    else:
+        large = F.col("source").isin(list(weights))
+    named = {r["source"]: r for r in sources.where(large & (F.col("source") != OTHER)).collect()}
+    own = F.col("source").isin(list(named))
+    small = sources.where(~own)
+    pool = small.agg(F.sum("weight").alias("weight"), F.min(F.col("n") / F.col("weight")).alias("end")).first()
+
+    targets = dict(weights) if weights is not None else {name: r["weight"] for name, r in named.items()}
+    sizes = {name: r["n"] for name, r in named.items()}
+    if pool["weight"]:
+        targets[OTHER] = pool["weight"] if weights is None else weights.get(OTHER, max(0.0, 1 - sum(weights.values())))
+        # The rows that are due before the first of the small sources has no more.
+        due_before = F.ceil(pool["end"] * F.col("weight") - _phase("source"))
+        sizes[OTHER] = small.agg(F.sum(F.least("n", F.greatest(due_before, F.lit(0))))).first()[0]
     shares = whole_parts(targets, max(parts, len(targets))) if targets else {OTHER: 1}
     slots, period = period_slots(shares), sum(shares.values())
-    spark = docs.sparkSession
-
-    mix_source = F.when(F.col("source").isin(list(shares)), F.col("source")).otherwise(F.lit(OTHER))
-    rows = rows.withColumn("mix_source", mix_source).drop("source")
-    sizes = {r["mix_source"]: r["n"] for r in rows.groupBy("mix_source").agg(F.count("*").alias("n")).collect()}
     # The first slot that its source can no longer fill with a whole block.
     full = [(sizes.get(name, 0) // block_rows, share, slots[name]) for name, share in shares.items()]
-    horizon = min(k // share * period + own[k % share] for k, share, own in full)
-
-    # Rows are numbered in chunks of bounded size, so that no task holds a source.
-    chunks = spark.createDataFrame([(name, max(1, -(-sizes.get(name, 0) // CHUNK_ROWS)), share)
-                                    for name, share in shares.items()], "mix_source string, chunks long, share long")
-    rows = rows.join(F.broadcast(chunks), "mix_source").withColumn("chunk", F.pmod("h", "chunks"))
-    before = Window.partitionBy("mix_source").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (rows.groupBy("mix_source", "chunk").agg(F.count("*").alias("n"))
-               .select("mix_source", "chunk", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")))
-    inside = F.row_number().over(Window.partitionBy("mix_source", "chunk").orderBy("h", field(id_col)))
-    rows = rows.withColumn("inside", inside).join(offsets, ["mix_source", "chunk"])
-    rows = rows.withColumn("place", F.col("offset") + F.col("inside") - 1)
+    horizon = min(k // share * period + own_slots[k % share] for k, share, own_slots in full)
+
+    def in_source(table: DataFrame, name: str) -> DataFrame:
+        chunks = F.ceil(F.col("n") / CHUNK_ROWS)
+        return _numbered(table, "source", F.pmod("h", chunks), ["h", field(id_col)], name)
+
+    placed = in_source(rows.where(own).join(F.broadcast(sources.where(own)), "source"), "place") \
+        .select("row", F.col("source").alias("mix_source"), "place")
+    if pool["weight"]:
+        # With weight w of the pool, row k is released at k / w and must run before
+        # (k + 1) / w.  One row is due per unit of time until sources run out.
+        due = (F.col("number") + _phase("source")) * pool["weight"] / F.col("weight")
+        others = in_source(rows.where(~own).join(small, "source"), "number").withColumn("due", due)
+        others = _numbered(others.withColumn("mix_source", F.lit(OTHER)), "mix_source",
+                           F.floor(F.col("due") / CHUNK_ROWS), ["due", "source", "number"], "place")
+        placed = placed.unionByName(others.select("row", "mix_source", "place"))
+
+    spark = docs.sparkSession
     block = F.floor(F.col("place") / block_rows)
-    table = spark.createDataFrame([(name, k, slot) for name, own in slots.items() for k, slot in enumerate(own)],
+    lengths = spark.createDataFrame(list(shares.items()), "mix_source string, share long")
+    table = spark.createDataFrame([(name, k, slot) for name, own_slots in slots.items() for k, slot in enumerate(own_slots)],
                                   "mix_source string, turn long, first long")
-    rows = rows.withColumn("turn", block % F.col("share")).join(F.broadcast(table), ["mix_source", "turn"])
+    placed = placed.join(F.broadcast(lengths), "mix_source").withColumn("turn", block % F.col("share"))
+    placed = placed.join(F.broadcast(table), ["mix_source", "turn"])
     slot = F.floor(block / F.col("share")) * period + F.col("first")
-    return rows.select("row", "mix_source", slot.alias("slot"), "place", (slot < horizon).alias("balanced"))
+    return placed.select("row", "mix_source", slot.alias("slot"), "place", (slot < horizon).alias("balanced"))
 
 
 def in_mixed_order(docs: DataFrame, **options) -> DataFrame:

@@ -48,6 +48,28 @@ def test_small_sources_share_a_place(spark):
     assert {r["mix_source"]: r["count"] for r in got} == {"big": 5000, "(other)": 300}
 
 
+def test_small_sources_keep_their_own_weights(spark):
+    sizes = {f"s{n}": 16 for n in range(300)} | {f"t{n}": 64 for n in range(100)}
+    docs = spark.createDataFrame(rows_of(sizes), "doc_id long, source string, h string")
+    got = mix_sources(docs, parts=50).orderBy("slot", "place").select("row.*", "mix_source", "place", "balanced").collect()
+    assert sorted(r["doc_id"] for r in got) == list(range(len(got))) and {r["mix_source"] for r in got} == {"(other)"}
+    assert [r["place"] for r in got] == list(range(len(got)))
+    # Until the first source runs out, weights are 4 and 8 rows in every 2000.
+    done = Counter()
+    for n, r in enumerate(got[:7500], 1):
+        done[r["source"]] += 1
+        if n % 500 == 0:
+            assert all(abs(done[s] - n * size ** 0.5 / 2000) < 1.5 for s, size in sizes.items())
+    assert 7000 < sum(r["balanced"] for r in got) <= 8100
+
+
+def test_pool_weighs_as_much_as_its_sources(spark):
+    docs = spark.createDataFrame(rows_of({"big": 10_000} | {f"s{n}": 4 for n in range(150)}), "doc_id long, source string, h string")
+    got = mix_sources(docs, parts=100, block_rows=1).where("balanced").groupBy("mix_source").count().collect()
+    count = {r["mix_source"]: r["count"] for r in got}
+    assert abs(count["(other)"] / count["big"] - 3) < 0.1
+
+
 def test_order_of_documents_is_the_mix(spark, small_root):
     docs = documents(spark, small_root)
     got = in_mixed_order(docs)

@@ -7,7 +7,7 @@ reads it, so a lost executor never sets the work back by more than a stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rigsense.llm.bpe import token_digests
@@ -39,8 +39,19 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token counts and digests of what is left."""
-    return token_digests(docs)
+    """Token counts and digests of what is left, with each document's ``place`` in
+    the mix, from 0.
+
+    Spark reads files by size, not by name, so the order of the mix is taken from
+    the files that hold it: ``docs`` must come straight from them."""
+    rows = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"),
+                       F.col("_metadata.row_index").alias("row"))
+    # Part numbers have leading zeros up to five digits; longer names come later.
+    before = Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("file").agg(F.count("*").alias("n")).select(
+        "file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    placed = rows.join(F.broadcast(files), "file").select("doc_id", "text", (F.col("start") + F.col("row")).alias("place"))
+    return token_digests(placed, keep=["place"])
 
 
 STAGES = [

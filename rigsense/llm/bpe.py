@@ -15,6 +15,7 @@ import array
 import json
 import os
 import unicodedata
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -216,14 +217,15 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
     return docs.select(docs[f"`{id_col}`"].alias(id_col), encode_text(docs[f"`{text_col}`"], vocabulary).alias("ids"))
 
 
-def token_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+def token_digests(docs: DataFrame, vocabulary: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Token counts of every row, with digests of its ids and of the decoded text,
-    to compare tokenizers without keeping their output."""
+    to compare tokenizers without keeping their output.  The columns ``keep`` of
+    ``docs`` follow unchanged."""
     path = vocabulary or vocabulary_path()
-    found = docs.select("doc_id", round_trip(docs["text"], path).alias("found"))
+    found = docs.select("doc_id", round_trip(docs["text"], path).alias("found"), *keep)
     return found.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                        F.sha2("found.text", 256).alias("decoded_sha256"))
+                        F.sha2("found.text", 256).alias("decoded_sha256"), *keep)
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:

@@ -6,8 +6,9 @@ names) have none, but they stand in the same contexts.  These are learned by
 bootstrapping:
 
 * the identifiers of fixed form are the seeds;
-* the two words before an identifier are its lexical pattern.  Patterns and the
-  distinct values they precede form a graph;
+* the two words before an identifier are its lexical pattern, in which any word
+  with a digit or an at sign counts as the same.  Patterns and the distinct
+  values they precede form a graph;
 * scores pass along the graph: a pattern is as reliable as the share of its
   values that are trusted, and a value is as trusted as its best pattern.
   After a few rounds, patterns that are reliable and have enough seeds mark
@@ -31,7 +32,7 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 # A word with a digit or an at sign: what an identifier without fixed form looks like.
 WORD_WITH_CODE = rf"(?<![^{SPACE}])[^{SPACE}0-9@]*+[0-9@][^{SPACE}]*+"
-LAST_WORDS = rf"([^{SPACE}]+[{SPACE}]+[^{SPACE}]+)[{SPACE}]*$"
+TWO_WORDS = rf"^([^{SPACE}]++[{SPACE}]++[^{SPACE}]++)[{SPACE}]*+$"
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
@@ -51,17 +52,18 @@ def _is_card(span: Column) -> Column:
 def identifier_spans(text: Column) -> dict[str, Column]:
     """Spans of the kinds with a fixed form."""
     return {
-        "email": F.when(F.contains(text, F.lit("@")), find_spans(text, EMAIL))
+        "email": F.when(F.contains(text, F.lit("@")), find_spans(text, EMAIL, context=True))
                   .otherwise(F.array().cast(SPAN)),
-        "ip": F.filter(find_spans(text, IP), lambda s: s["value"].rlike(IP_PARTS)),
-        "card": F.filter(find_spans(text, CARD), _is_card),
-        "phone": F.filter(find_spans(text, PHONE), lambda s: F.length(_digits(s["value"])).between(10, 15)),
+        "ip": F.filter(find_spans(text, IP, context=True), lambda s: s["value"].rlike(IP_PARTS)),
+        "card": F.filter(find_spans(text, CARD, context=True), _is_card),
+        "phone": F.filter(find_spans(text, PHONE, context=True), lambda s: F.length(_digits(s["value"])).between(10, 15)),
     }
 
 
 def _pattern(before: Column) -> Column:
-    """The last two words before a value, in lower case; empty if there are none."""
-    return F.lower(F.regexp_extract(before, LAST_WORDS, 1))
+    """The two words before a value, in lower case; empty if there are fewer.
+    Words with codes become ``#``, as in lists and records they are all different."""
+    return F.regexp_replace(F.lower(F.regexp_extract(before, TWO_WORDS, 1)), WORD_WITH_CODE, "#")
 
 
 def trusted_patterns(edges: DataFrame, rounds: int = ROUNDS, min_seeds: int = MIN_SEEDS,
@@ -96,7 +98,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = docs.select(docs[f"`{id_col}`"].alias("id"), text.alias("text"))
     found = identifier_spans(F.col("text"))
     scanned = rows.select("id", "text", *[spans.alias(kind) for kind, spans in found.items()],
-                          find_spans(F.col("text"), WORD_WITH_CODE).alias("coded"))
+                          find_spans(F.col("text"), WORD_WITH_CODE, context=True).alias("coded"))
     seeds = F.concat(*[F.col(kind) for kind in KINDS])
 
     def unexplained(all_seeds):

@@ -11,7 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CONTEXT = 48  # characters kept of the text before a match
+from rigsense.llm.tables import SPACE
+
+# The last two words of a text, read backwards, with the space around them.
+LAST_WORDS = rf"^[{SPACE}]*+[^{SPACE}]*+[{SPACE}]*+[^{SPACE}]*+"
 SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
@@ -20,17 +23,24 @@ def let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def find_spans(text: Column, pattern: str) -> Column:
+def find_spans(text: Column, pattern: str, context: bool = False) -> Column:
     """The leftmost non-overlapping matches of ``pattern``, in order, each with
-    its place, its text and the end of the text before it.
+    its place, its text and, with ``context``, the last two words before it.
 
     Splitting at the matches gives the pieces between them, so the places are
     running sums of lengths.  Text without a match is scanned only once."""
+    def words_before(spans, piece):
+        # The words may reach back over earlier matches: the last one's own words,
+        # the match and the piece after it always hold the last two.
+        last = F.get(spans, F.size(spans) - 1)
+        known = F.concat(F.coalesce(F.concat(last["before"], last["value"]), F.lit("")), piece)
+        return F.reverse(F.regexp_extract(F.reverse(known), LAST_WORDS, 0))
+
     def step(state, pair):
         start = state["at"] + F.length(pair["piece"])
         end = start + F.length(pair["value"])
         span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"),
-                        F.substring(pair["piece"], -CONTEXT, CONTEXT).alias("before"))
+                        (words_before(state["spans"], pair["piece"]) if context else F.lit("")).alias("before"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     def place(found):

@@ -9,10 +9,9 @@ bootstrapping:
 * the two words before an identifier are its lexical pattern, in which any word
   with a digit or an at sign counts as the same.  Patterns and the distinct
   values they precede form a graph;
-* scores pass along the graph: a pattern is as reliable as the share of its
-  values that are trusted, and a value is as trusted as its best pattern.
-  After a few rounds, patterns that are reliable and have enough seeds mark
-  every other value they precede, reported as kind ``context``.
+* a pattern is trusted if enough of its values, in number and in share, are seeds
+  or stand after another trusted pattern.  This is repeated until no pattern is
+  added.  All values after trusted patterns are reported as kind ``context``.
 """
 
 from __future__ import annotations
@@ -35,7 +34,6 @@ WORD_WITH_CODE = rf"(?<![^{SPACE}])[^{SPACE}0-9@]*+[0-9@][^{SPACE}]*+"
 TWO_WORDS = rf"^([^{SPACE}]++[{SPACE}]++[^{SPACE}]++)[{SPACE}]*+$"
 
 KINDS = ("email", "ip", "card", "phone")
-ROUNDS = 3
 MIN_SEEDS = 5
 MIN_CONFIDENCE = 0.8
 
@@ -66,25 +64,37 @@ def _pattern(before: Column) -> Column:
     return F.regexp_replace(F.lower(F.regexp_extract(before, TWO_WORDS, 1)), WORD_WITH_CODE, "#")
 
 
-def trusted_patterns(edges: DataFrame, rounds: int = ROUNDS, min_seeds: int = MIN_SEEDS,
+def trusted_patterns(edges: DataFrame, min_seeds: int = MIN_SEEDS,
                      min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Patterns that reliably precede identifiers, from distinct ``edges``
     (pattern, value, seed).
 
-    A pattern's confidence is the mean score of its values; a value scores 1 if
-    it is a seed, else the highest confidence of its patterns so far."""
-    # Only patterns with enough seeds can be trusted, and only their values matter.
-    strong = edges.where("seed").groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= min_seeds)
-    edges = stored(edges.join(strong, "pattern", "left_semi"), "pattern-values")
-    scores = edges.select("pattern", "value", F.col("seed").cast("double").alias("score"), "seed")
-    for _ in range(rounds):
-        patterns = scores.groupBy("pattern").agg(F.avg("score").alias("confidence"))
-        values = (edges.where("not seed").join(patterns, "pattern")
-                  .groupBy("value").agg(F.max("confidence").alias("best")))
-        scores = edges.join(values, "value", "left").select(
-            "pattern", "value", "seed", F.when(F.col("seed"), 1.0).otherwise(F.col("best")).alias("score"))
-    return (scores.groupBy("pattern").agg(F.avg("score").alias("confidence"))
-            .where(F.col("confidence") >= min_confidence).select("pattern"))
+    A value is known if it is a seed or if a trusted pattern other than the one
+    being judged precedes it, so no pattern supports itself.  Patterns with at
+    least ``min_seeds`` known values, and a share of ``min_confidence``, are
+    trusted.  Known values only ever increase, so this ends."""
+    # A pattern with fewer values than that can never be trusted nor support another.
+    sizes = stored(edges.groupBy("pattern").agg(F.count("*").alias("n"), F.count_if("seed").alias("seeds"))
+                   .where(F.col("n") >= min_seeds), "pattern-sizes")
+    unseeded = stored(edges.where("not seed").join(sizes, "pattern", "left_semi").select("pattern", "value"),
+                      "pattern-values")
+
+    def reliable(known: Column) -> Column:
+        return (known >= min_seeds) & (known >= min_confidence * F.col("n"))
+
+    trusted = stored(sizes.where(reliable(F.col("seeds"))).select("pattern"), "trusted-patterns")
+    count, before = trusted.count(), 0
+    while count > before:
+        marked = trusted.withColumn("own", F.lit(1))
+        support = unseeded.join(trusted, "pattern").groupBy("value").agg(F.count("*").alias("support"))
+        found = (unseeded.join(support, "value").join(marked, "pattern", "left")
+                 .where(F.col("support") > F.coalesce("own", F.lit(0)))
+                 .groupBy("pattern").agg(F.count("*").alias("found")))
+        known = F.col("seeds") + F.coalesce("found", F.lit(0))
+        trusted = stored(sizes.join(found, "pattern", "left").where(reliable(known)).select("pattern"),
+                         "trusted-patterns")
+        count, before = trusted.count(), count
+    return trusted
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

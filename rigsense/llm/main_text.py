@@ -32,7 +32,7 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta source trac
 CLOSES_P = BLOCK_TAGS - {"body", "html", "button", "caption", "legend", "option", "tbody", "td", "tfoot", "th", "thead", "tr"}
 CLOSES_ITSELF = {"li": "ul ol menu dir", "option": "select datalist", "tr": "table", "td": "tr table", "th": "tr table",
                  "dd": "dl", "dt": "dl"}
-BOILERPLATE_TAGS = frozenset("aside button dialog fieldset footer form menu nav search select textarea".split())
+BOILERPLATE_TAGS = frozenset("aside button dialog fieldset footer menu nav search select textarea".split())
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|login|masthead|"
     r"menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|recommend\w*|related|replies|respond|search|share|"
@@ -59,8 +59,12 @@ class PageBlocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        # (tag, number of the block around it, hidden, boilerplate around it, content around it, named content)
-        self.open: list[tuple[str, int, bool, bool, bool, bool]] = [("", 0, False, False, False, False)]
+        # (tag, number of the block around it, hidden, boilerplate around it, content around it, named content,
+        # number of the innermost wrapper)
+        self.open: list[tuple[str, int, bool, bool, bool, bool, int]] = [("", 0, False, False, False, False, -1)]
+        # Forms and elements named like boilerplate outside any article, each with the one around it.
+        self.wrappers: list[int] = []
+        self.places: list[tuple[bool, bool, bool, int]] = []
         self.numbers = [0]
         self.count = 0
         self.words: list[str] = []
@@ -69,14 +73,9 @@ class PageBlocks(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.words).split())
         if text:
-            _, around, _, boilerplate, content, named = self.open[-1]
+            _, around, _, *place = self.open[-1]
             block = Block(text, around)
-            if boilerplate:
-                block.boilerplate += INSIDE_BOILERPLATE
-            elif content:
-                block.content += INSIDE_CONTENT
-            elif named:
-                block.content += NAMED_CONTENT
+            self.places.append(tuple(place))
             if 2 * self.linked > len(text):
                 block.boilerplate += LINKED
             if len(text) >= 80:
@@ -86,6 +85,32 @@ class PageBlocks(HTMLParser):
             self.blocks.append(block)
         self.words, self.linked = [], 0
 
+    def judge_places(self) -> None:
+        """Add the costs of the blocks' places, once the whole page is read.
+
+        A wrapper is boilerplate unless it holds most of the page's text: of that in
+        articles, if there are any, else of all."""
+        articles = any(content and not boilerplate for boilerplate, content, _, _ in self.places)
+        total, inside = 0, [0] * len(self.wrappers)
+        for block, (boilerplate, content, _, wrapper) in zip(self.blocks, self.places, strict=True):
+            if not boilerplate and (content or not articles):
+                total += len(block.text)
+                if wrapper >= 0:
+                    inside[wrapper] += len(block.text)
+        for n in range(len(inside) - 1, -1, -1):
+            if self.wrappers[n] >= 0:
+                inside[self.wrappers[n]] += inside[n]
+        marked: list[bool] = []
+        for n, around in enumerate(self.wrappers):
+            marked.append(2 * inside[n] <= total or around >= 0 and marked[around])
+        for block, (boilerplate, content, named, wrapper) in zip(self.blocks, self.places, strict=True):
+            if boilerplate or wrapper >= 0 and marked[wrapper]:
+                block.boilerplate += INSIDE_BOILERPLATE
+            elif content:
+                block.content += INSIDE_CONTENT
+            elif named:
+                block.content += NAMED_CONTENT
+
     def close_element(self, n: int) -> None:
         """End the open element at ``n`` and all inside it."""
         if any(x[0] in BLOCK_TAGS for x in self.open[n:]):
@@ -116,21 +141,27 @@ class PageBlocks(HTMLParser):
             return
         found = dict(attrs)
         names = " ".join(found.get(x) or "" for x in ("class", "id", "role"))
-        _, _, hidden, boilerplate, content, named = self.open[-1]
+        _, _, hidden, boilerplate, content, named, wrapper = self.open[-1]
         self.count += 1
         if tag in ("article", "main") and not boilerplate:
             content = True
         elif tag in BOILERPLATE_TAGS or tag == "header" and not content:
             boilerplate = True
+        wraps = tag == "form"
         if names.strip() and tag not in ("html", "body", "article", "main"):
-            boilerplate |= bool(BOILERPLATE_NAMES.search(names))
+            wraps |= bool(BOILERPLATE_NAMES.search(names))
             named |= bool(CONTENT_NAMES.search(names))
+        if wraps and content:
+            boilerplate = True
+        elif wraps:
+            self.wrappers.append(wrapper)
+            wrapper = len(self.wrappers) - 1
         hidden |= tag in HIDDEN_TAGS or "hidden" in found
         if tag == "body":
             hidden = False
         around = self.numbers[-1] if tag in BLOCK_TAGS else self.open[-1][1]
         self.numbers.append(self.count if tag in BLOCK_TAGS else self.numbers[-1])
-        self.open.append((tag, around, hidden, boilerplate, content, named))
+        self.open.append((tag, around, hidden, boilerplate, content, named, wrapper))
         self.in_link += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -208,6 +239,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.flush()
+    parser.judge_places()
     labels = cheapest_labels(parser.blocks)
     return "\n\n".join(b.text for b, content in zip(parser.blocks, labels, strict=True) if content)
 

@@ -22,6 +22,14 @@ def test_main_text_without_an_article_element():
     assert main_text(html) == f"{long}\n\nYes\n\n{long}"
 
 
+def test_main_text_inside_a_wrapper_of_the_whole_page():
+    long = "This sentence belongs to the text and is long enough to look like one, as it says more than a menu does."
+    related = f'<div class="related"><article><p>{long[:90]}</p></article></div>'
+    for start, end in (("<form>", "</form>"), ('<div class="with-sidebar">', "</div>")):
+        assert main_text(f"{start}<nav>Home</nav><article><p>{long}</p></article>{end}{related}") == long
+        assert main_text(f"{start}<nav>Home</nav><p>{long}</p><p>{long}</p><div class='ad'>Buy</div>{end}") == f"{long}\n\n{long}"
+
+
 def test_labels_have_the_lowest_cost():
     def cost(blocks, labels):
         total = sum(b.boilerplate if x else b.content for b, x in zip(blocks, labels, strict=True))

@@ -28,7 +28,7 @@ from rigsense.llm.tables import documents
 SAMPLE_ROWS = 200
 SAMPLE_CHARS = 40_000
 UNKNOWN = "und"
-SYMBOLS = 64
+SYMBOLS = 64  # width of the table of transitions; those by rarer letters are kept in a sorted list
 SEGMENT = 256
 PIECE = 1_000_000  # characters looked at together
 
@@ -52,9 +52,9 @@ def _plain(text: str) -> np.ndarray:
     return codes[keep]
 
 
-def suffix_automaton(codes: list[int], symbols: int) -> np.ndarray:
-    """Transitions (state, symbol) of the smallest automaton that accepts every
-    substring of ``codes``; -1 where there is none.  State 0 is the start."""
+def automaton_edges(codes: list[int]) -> list[dict[int, int]]:
+    """For each state of the smallest automaton that accepts every substring of
+    ``codes``, the next state by code.  State 0 is the start."""
     edges: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for code in codes:
@@ -80,27 +80,46 @@ def suffix_automaton(codes: list[int], symbols: int) -> np.ndarray:
                     edges[at][code] = clone
                     at = link[at]
         last = new
+    return edges
+
+
+def _table(edges: list[dict[int, int]], symbols: int) -> np.ndarray:
     table = np.full((len(edges), symbols), -1, np.int32)
     for state, out in enumerate(edges):
         for code, target in out.items():
-            table[state, code] = target
+            if code < symbols:
+                table[state, code] = target
     return table
 
 
+def suffix_automaton(codes: list[int], symbols: int) -> np.ndarray:
+    """The automaton's transitions as a table (state, symbol); -1 where there is none."""
+    return _table(automaton_edges(codes), symbols)
+
+
 class CrossParser:
     """Counts the phrases of texts against samples of several languages."""
 
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.languages = [name for name, _ in samples]
         plain = [_plain(text) for _, text in samples]
-        common = Counter(np.concatenate(plain).tolist()).most_common(SYMBOLS - 2)
+        ranked = Counter(np.concatenate(plain).tolist()).most_common()
+        common, rare = ranked[:SYMBOLS - 2], ranked[SYMBOLS - 2:]
         # Symbol 0 fills segments up, 1 is any letter that no sample has.
-        self.symbol = np.ones(sys.maxunicode + 1, np.uint8)
-        for n, (code, _) in enumerate(sorted(common)):
+        self.symbol = np.ones(sys.maxunicode + 1, np.int32)
+        for n, (code, _) in enumerate(sorted(common) + rare):
             self.symbol[code] = n + 2
-        tables, self.start, offset = [], [], 0
+        self.width = len(ranked) + 2
+        tables, self.start, self.dead, offset = [], [], [], 0
+        keys, targets = [-1], [0]
         for codes in plain:
-            table = suffix_automaton(self.symbol[codes].tolist(), SYMBOLS)
+            edges = automaton_edges(self.symbol[codes].tolist())
+            for state, out in enumerate(edges):
+                for code, target in out.items():
+                    if code >= SYMBOLS:
+                        keys.append((state + offset) * self.width + code)
+                        targets.append((target + offset) * SYMBOLS)
+            table = _table(edges, SYMBOLS)
             # A last state without transitions follows a symbol the sample lacks,
             # which is a phrase of its own.
             table = np.vstack([table, np.full((1, SYMBOLS), -1, np.int32)])
@@ -114,9 +133,25 @@ class CrossParser:
             tables.append(whole.astype(np.int32))
             self.start.append(offset * SYMBOLS)
             offset += len(table)
+            self.dead.append((offset - 1) * SYMBOLS)
+        order = np.argsort(np.array(keys, np.int64))
+        self.keys, self.targets = np.array(keys, np.int64)[order], np.array(targets, np.int32)[order]
         self.table = np.concatenate(tables).reshape(-1)
         self.bits = np.array([np.log2(len(codes) + 2) for codes in plain])
 
+    def _by_rare_letter(self, state: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The entries that a full table would have for symbols outside it."""
+        def look_up(origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            key = origin.astype(np.int64) // SYMBOLS * self.width + symbols
+            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            return self.keys[at] == key, self.targets[at]
+
+        start = np.array(self.start, np.int32)[:, None]
+        goes_on, following = look_up(state)
+        starts, first = look_up(np.broadcast_to(start, state.shape))
+        first = np.where(starts, first, np.array(self.dead, np.int32)[:, None])
+        return np.where(goes_on, following, np.where(state == start, first, ~first))
+
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases per text and language, and letters and spaces per text."""
         counts = np.zeros((len(texts), len(self.languages)))
@@ -140,16 +175,22 @@ class CrossParser:
     def _count(self, rows: list[tuple[int, np.ndarray]], counts: np.ndarray) -> None:
         segments = [-(-len(codes) // SEGMENT) for _, codes in rows]
         owner = np.repeat([n for n, _ in rows], segments)
-        lanes = np.zeros((len(owner), SEGMENT), np.uint8)
+        lanes = np.zeros((len(owner), SEGMENT), np.int32)
         flat, at = lanes.reshape(-1), 0
         for (_, codes), n in zip(rows, segments, strict=True):
             flat[at:at + len(codes)] = codes
             at += n * SEGMENT
-        steps = np.ascontiguousarray(lanes.T).astype(np.int32)
+        steps = np.ascontiguousarray(lanes.T)
         state = np.repeat(np.array(self.start, np.int32)[:, None], len(owner), axis=1)
         total = np.ones(state.shape, np.int32)
         for symbols in steps:
-            state = self.table.take(state + symbols)
+            rare = np.flatnonzero(symbols >= SYMBOLS)
+            if len(rare):
+                found = self._by_rare_letter(state[:, rare], symbols[rare])
+                state = self.table.take(state + np.where(symbols < SYMBOLS, symbols, 1))
+                state[:, rare] = found
+            else:
+                state = self.table.take(state + symbols)
             ended = state >> 31
             total -= ended
             state ^= ended

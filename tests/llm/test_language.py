@@ -42,6 +42,19 @@ def test_phrases_equal_longest_matches():
     assert counts[6].tolist() == [0, 0]
 
 
+def test_every_letter_of_the_samples_counts():
+    import random
+    rng = random.Random(1)
+    # Invented strings of many different letters, not real text.
+    samples = tuple((name, "".join(chr(rng.randrange(at, at + 300)) for _ in range(2000)))
+                    for name, at in (("aa", 0x4E00), ("bb", 0x4F00), ("cc", 0xAC00)))
+    texts = [sample[at:at + 5] + other[at:at + 3] for _, sample in samples for _, other in samples for at in range(0, 1990, 90)]
+    parser = CrossParser(samples)
+    counts, _ = parser.phrases(texts)
+    assert counts.tolist() == [[plain_phrases(text, sample) for _, sample in samples] for text in texts]
+    assert parser.predict([sample[50:90] for _, sample in samples])[0] == ["aa", "bb", "cc"]
+
+
 def test_odd_texts(spark):
     rows = [(0, None), (1, ""), (2, "12 !! 34"), (3, "THE!! CAT## sat***"), (4, "quux " * 300_000), (5, "xy"), (6, "漢字"), (3, "THE CAT")]
     got = spark.createDataFrame(rows, "id long, text string").select("id", language_of(F.col("text"), SAMPLES).alias("f"))

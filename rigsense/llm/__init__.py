@@ -9,5 +9,8 @@ to a lake's ``documents`` or ``pages`` table:
 * :mod:`bpe` - byte-pair encoding and decoding;
 * :mod:`personal_data`, :mod:`secrets` - spans of identifiers and credentials;
 * :mod:`quality` - text statistics and a likelihood-ratio filter;
+* :mod:`periodic_runs` - texts that repeat themselves;
+* :mod:`conversations` - repair of chat transcripts;
+* :mod:`token_files` - token ids in compact files;
 * :mod:`site_lines`, :mod:`main_text` - boilerplate removal on web pages.
 """

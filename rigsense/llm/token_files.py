@@ -29,11 +29,12 @@ from rigsense.session import join_path, run_folder
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 MAX_BITS = 16
-BLOCK_IDS = 1 << 19
+BLOCK_IDS = 1 << 18
 FILE_IDS = 1 << 22
 STEP = 512  # ids from one noted bit to the next
-CACHED_PIECES = 200_000
-CACHED_WORDS = 300_000
+CACHED_PIECES = 100_000
+CACHED_WORDS = 200_000
+SLICE_ROWS = 500  # documents whose ids a task holds at once
 MARKS = "!,.:;?)\"'"
 
 BLOCK = {"file": pa.int32(), "first": pa.int64(), "doc_ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int64()),
@@ -183,13 +184,19 @@ class IdCode:
         return [data[a:b] for a, b in zip(begins.tolist(), (begins + 4 * sizes).tolist(), strict=True)]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def encode_texts(docs: DataFrame, path: str, end_id: int) -> DataFrame:
     """(id, ids) of rows (id, text): the ids of the text and ``end_id``, as bytes."""
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(path)
-        for batch in batches:
+        for batch in _slices(batches):
             ids = [tokenizer.encode(text.as_py() or "") + end for text in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], ["id", "ids"])
     return docs.mapInArrow(encode, "id long, ids binary")
@@ -237,10 +244,10 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
 
     def code_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = IdCode(lengths)
-        for batch in batches:
+        for batch in _slices(batches):
             file = np.searchsorted(bounds, batch.column(0).fill_null(np.iinfo(np.int64).min).to_numpy()).astype(np.int32)
             ids = [np.frombuffer(x.as_py(), "<u4") for x in batch.column(1)]
-            starts, bits = zip(*map(code.encode, ids), strict=True) if ids else ((), ())
+            starts, bits = zip(*map(code.encode, ids), strict=True)
             yield pa.record_batch([pa.array(file), batch.column(0), pa.array([len(x) for x in ids], pa.int64()),
                                    pa.array(starts, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
                                   ["file", "id", "size", "starts", "bits"])
@@ -255,7 +262,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
                       b"".join(row["bits"] for row in rows)]
             return pa.record_batch([pa.array([v], t) for v, t in zip(values, BLOCK.values(), strict=True)], list(BLOCK))
 
-        for batch in batches:
+        for batch in _slices(batches):
             for row in batch.to_pylist():
                 if held and held + row["size"] > BLOCK_IDS:
                     yield block()
@@ -279,7 +286,7 @@ def read_token_files(spark: SparkSession, folder: str, id_col: str = "doc_id") -
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = IdCode(lengths)
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (row for n in range(batch.num_rows) for row in batch.slice(n, 1).to_pylist()):
                 sizes = np.array(row["sizes"])
                 texts = code.decode(np.array(row["starts"]), row["bits"], sizes)
                 yield pa.record_batch([pa.array(np.full(len(sizes), row["file"], np.int32)), pa.array(row["doc_ids"], pa.int64()),

@@ -7,6 +7,7 @@ from rigsense.plans import features, fleet, landing, quality, streams
 from rigsense.plans.warehouse import FeatureWarehouse, compute_features, merge_into_target, stage_features
 from rigsense.session import list_dir, read_marker, write_marker
 from rigsense.sources import read_csv_readings, read_sensor_logs, read_vibration_readings
+from rigsense.streaming.rollup import read_vibration_stream
 from rigsense.streaming.rollup import hourly_log_means_table, hourly_vibration_table, run_log_rollup, run_vibration_rollup
 
 DAY = "2026-06-01"
@@ -39,6 +40,36 @@ def test_padded_ids_survive_the_csv_landing(spark, tmp_path):
     assert sorted(r["equipment_id"] for r in read_csv_readings(spark, str(tmp_path / "v")).collect()) == [" A", "A", "A "]
 
 
+def test_odd_ids_survive_the_csv_landing(spark, tmp_path):
+    names = ["a\nb", 'say "x"', "", None, "c,d", "e\\", "\r\n"]
+    rows = [(f"{DAY}T00:00:00Z", name, "1.5", DAY) for name in names]
+    landing.land_vibration_rows(spark.createDataFrame(rows, schemas.VIBRATION_READINGS_SCHEMA), str(tmp_path / "v"))
+    back = [r["equipment_id"] for r in read_csv_readings(spark, str(tmp_path / "v")).collect()]
+    assert sorted(back, key=str) == sorted(names, key=str)
+
+
+def test_csv_columns_follow_each_files_header(spark, tmp_path):
+    files = {"2026-06-01/a": "timestamp,equipment_id,vibration_hz\nT1,A,1.5\nT2,B\n\n",
+             "2026-06-01/b": "equipment_id,extra,timestamp,vibration_hz\nC,x,T3,2.5\n",
+             "2026-06-02/a": "\ufeffvibration_hz,timestamp\n3.5,T4,more\n", "2026-06-02/b": "", "2026-06-03/a": "timestamp\n"}
+    for name, text in files.items():
+        path = tmp_path / "in" / f"date={name}.csv"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    want = [("T1", "A", "1.5", "2026-06-01"), ("T2", "B", None, "2026-06-01"), ("T3", "C", "2.5", "2026-06-01"),
+            ("T4", None, "3.5", "2026-06-02")]
+    columns = ["timestamp", "equipment_id", "vibration_hz"]
+    batch = read_csv_readings(spark, str(tmp_path / "in")).orderBy("timestamp").collect()
+    assert [(*[r[c] for c in columns], str(r["date"])) for r in batch] == want
+    assert read_csv_readings(spark, str(tmp_path / "in"), first_date="2026-06-02").count() == 1
+    assert read_csv_readings(spark, str(tmp_path / "none")).count() == 0
+    stream = read_vibration_stream(spark, str(tmp_path / "in"), max_files_per_trigger=1, landed=True)
+    (stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True)
+     .start(str(tmp_path / "out")).awaitTermination())
+    found = spark.read.parquet(str(tmp_path / "out")).orderBy("timestamp").collect()
+    assert [(*[r[c] for c in columns], r["file_date"]) for r in found] == want
+
+
 def test_feeds_without_bad_rows_give_an_empty_quarantine(spark, root, tmp_path):
     assert quality.quarantine_sensor_logs(spark, root, str(tmp_path / "q")).count() == 0
     assert quality.quarantine_vibration_readings(spark, root).count() == 0

@@ -70,6 +70,12 @@ def build_features(logs: DataFrame, vibration: DataFrame, every: str | int = "1
     rolled = feed_rollup(logs, vibration, every)
     if machines is not None:
         rolled = rolled.join(machines.select("equipment_id"), "equipment_id", "left_semi")
+    return score_hours(rolled, threshold, min_stddev, include_null_ids)
+
+
+def score_hours(rolled: DataFrame, threshold: float = 2.0, min_stddev: float = 0.0,
+                include_null_ids: bool = True) -> DataFrame:
+    """The feature table in flat form from each machine's hourly means."""
     if include_null_ids:
         keyed, machine = _machine_key(rolled), MACHINE
     else:

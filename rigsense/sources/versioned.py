@@ -145,6 +145,7 @@ class PartitionVersions:
         return version
 
     def current_paths(self) -> list[str]:
+        """The folder of each partition's newest committed version."""
         committed = self._committed()
         paths = []
         for name in list_dir(self.spark, self.path):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rigsense.functions import HOUR_SECONDS, abs_zscore, epoch_seconds, flag_above, utc_date
 from rigsense.operators import score_against_baseline
+from rigsense.operators.drift import slow_drifts
 from rigsense.operators.features import FEATURE_MEANS
 from rigsense.operators.sessions import consecutive_runs
 from rigsense.plans.features import report_hours
@@ -167,3 +168,19 @@ def vibration_anomaly_episodes(spark: SparkSession, root: str, threshold: float
         .alias("episode_end"),
         F.count(F.lit(1)).alias("hours"),
         F.max("z_score_vib").alias("max_z")])
+
+
+def slow_drift_alerts(spark: SparkSession, root: str, slack: float = 0.5, limit: float = 8.0,
+                      features: DataFrame | None = None) -> DataFrame:
+    """Stretches in which a machine's temperature, pressure, RPM or vibration creeps
+    away from its mean, hour by hour too little to be flagged."""
+    rows = report_hours(spark, root, features).select("equipment_id", "window_start", *FEATURE_MEANS)
+    machine = Window.partitionBy("equipment_id")
+    # A sensor stuck at one value has no deviation.
+    scores = {c.removeprefix("avg_"): F.when(F.min(c).over(machine) < F.max(c).over(machine), (
+        F.col(c) - F.avg(c).over(machine)) / F.stddev_samp(c).over(machine)) for c in FEATURE_MEANS}
+    stacked = F.inline(F.array(*[F.struct(F.lit(name).alias("metric"), F.col(name).alias("score")) for name in scores]))
+    long = rows.withColumns(scores).select("equipment_id", "window_start", stacked)
+    return slow_drifts(long, ["equipment_id", "metric"], "window_start", "score", slack, limit).select(
+        "equipment_id", "metric", "direction", "drift_start", "detected_at", "drift_end", F.col("rows").alias("hours"),
+        "peak_score")

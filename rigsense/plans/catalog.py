@@ -23,6 +23,7 @@ JOBS: dict[str, Job] = {
     "one_sided_hours": features.one_sided_hours,
     "equipment_features_daily": features.equipment_features_daily,
     "features_for_date_range": features.features_for_date_range,
+    "readings_with_vibration": features.readings_with_vibration,
     # Anomaly reports.
     "temperature_anomaly_hours": anomalies.temperature_anomaly_hours,
     "vibration_anomalies": anomalies.vibration_anomalies,
@@ -36,6 +37,7 @@ JOBS: dict[str, Job] = {
     "machine_daily_summary": anomalies.machine_daily_summary,
     "fleet_hourly_overview": anomalies.fleet_hourly_overview,
     "vibration_anomaly_episodes": anomalies.vibration_anomaly_episodes,
+    "slow_drift_alerts": anomalies.slow_drift_alerts,
     # Fleet and registry reports.
     "features_with_equipment": fleet.features_with_equipment,
     "site_daily_anomalies": fleet.site_daily_anomalies,
@@ -47,11 +49,13 @@ JOBS: dict[str, Job] = {
     "firmware_versions": fleet.firmware_versions,
     "site_local_daily_summary": fleet.site_local_daily_summary,
     "firmware_anomaly_rates": fleet.firmware_anomaly_rates,
+    "fleet_report_by_level": fleet.fleet_report_by_level,
     # Maintenance.
     "failure_warning_lead_times": maintenance.failure_warning_lead_times,
     "anomaly_threshold_backtest": maintenance.anomaly_threshold_backtest,
     "weekly_reliability_report": maintenance.weekly_reliability_report,
     "machine_health_summary": maintenance.machine_health_summary,
+    "repair_aware_anomalies": maintenance.repair_aware_anomalies,
     "failure_risk_scores": risk.failure_risk_scores,
     # Data quality.
     "quarantine_sensor_logs": quality.quarantine_sensor_logs,
@@ -86,6 +90,7 @@ JOBS: dict[str, Job] = {
     "target_reconciliation": warehouse.target_reconciliation,
     "new_anomaly_alerts": warehouse.new_anomaly_alerts,
     "refresh_and_report": warehouse.refresh_and_report,
+    "feature_change_feed": warehouse.feature_change_feed,
     # Streaming.
     "streaming_hourly_log_means": streams.streaming_hourly_log_means,
     "streaming_hourly_vibration_mean": streams.streaming_hourly_vibration_mean,

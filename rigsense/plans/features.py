@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rigsense.operators import (aligned_hours, baseline_table, build_features, fill_hours,
                                 log_rollup, to_feature_table, vibration_rollup)
 from rigsense.operators.features import FEATURE_MEANS, flatten_feature_table
+from rigsense.operators.latest import with_latest_before
 from rigsense.operators.rollup import feed_rollup
 from rigsense.session import join_path, warehouse_root
 from rigsense.sources import VersionedTable, log_readings, vibration_readings
@@ -142,3 +143,14 @@ def features_for_date_range(spark: SparkSession, root: str, first_date: str = "2
     logs = log_readings(spark, root, first_date, last_date)
     vib = vibration_readings(spark, root, first_date, last_date)
     return build_features(logs, vib, "1 hour", include_null_ids=True)
+
+
+def readings_with_vibration(spark: SparkSession, root: str, within_seconds: int = 60) -> DataFrame:
+    """Every log reading of a known machine with its latest vibration of the last
+    minute, for models finer than hourly means.  Values sent for one second are
+    averaged; unusable ones are passed over."""
+    logs = log_readings(spark, root).where(F.col("equipment_id").isNotNull() & F.col("event_time").isNotNull()).select(
+        "event_time", "equipment_id", "engine_temp", "hydraulic_psi", "rpm")
+    measured = vibration_readings(spark, root).where(F.col("vibration_hz").isNotNull()) \
+        .groupBy("equipment_id", "event_time").agg(F.avg("vibration_hz").alias("vibration_hz"))
+    return with_latest_before(logs, measured, "equipment_id", "event_time", ["vibration_hz"], within_seconds, "vibration_time")

@@ -219,3 +219,28 @@ def firmware_anomaly_rates(spark: SparkSession, root: str, features: DataFrame |
         F.count(F.when(F.col("is_temp_anomaly"), 1)).alias("anomaly_hours"))
         .withColumn("anomaly_rate", F.when(F.col("scored_hours") > 0,
                                            F.col("anomaly_hours") / F.col("scored_hours"))))
+
+
+def fleet_report_by_level(spark: SparkSession, root: str, features: DataFrame | None = None) -> DataFrame:
+    """Weekly and overall totals of registered machines for the fleet, regions, sites,
+    equipment types and single machines.
+
+    Hours are first added up per machine and week, the finest level; all others add up
+    these few rows.  Machines without a site or region share a group without a name."""
+    hours = report_hours(spark, root, features)
+    day = utc_date("window_start")
+    week = F.date_sub(day, F.weekday(day))
+    parts = {"hours": F.count("*"), "flagged_hours": F.count_if("is_temp_anomaly"),
+             **{f"{how}_{c}": getattr(F, how)(f"avg_{c}") for c in ("temp", "vib") for how in ("sum", "count")}}
+    weekly = hours.groupBy("equipment_id", week.alias("week_start")).agg(*[a.alias(n) for n, a in parts.items()])
+    # The whole history has no week.  Each row is then one machine, so rows can be counted.
+    total = weekly.groupBy("equipment_id").agg(*[F.sum(n).alias(n) for n in parts])
+    rows = weekly.unionByName(total, allowMissingColumns=True)
+    machines = read_equipment(spark, root).join(read_sites(spark, root), "site_id", "left")
+    levels = {"fleet": F.lit(None).cast("string"), "region": F.col("region_code"), "site": F.col("site_id"),
+              "type": F.col("equipment_type"), "machine": F.col("equipment_id")}
+    named = rows.join(machines, "equipment_id").select("week_start", *parts, F.inline(F.array(*[
+        F.struct(F.lit(level).alias("level"), name.alias("name")) for level, name in levels.items()])))
+    return named.groupBy("level", "name", "week_start").agg(
+        F.count("*").alias("machines"), F.sum("hours").alias("hours"), F.sum("flagged_hours").alias("flagged_hours"),
+        *[F.try_divide(F.sum(f"sum_{c}"), F.sum(f"count_{c}")).alias(f"mean_{c}") for c in ("temp", "vib")])

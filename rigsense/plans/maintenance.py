@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rigsense.functions import DAY_SECONDS, HOUR_SECONDS, epoch_seconds, parse_event_time, utc_date
+from rigsense.functions import (DAY_SECONDS, HOUR_SECONDS, abs_zscore, epoch_seconds, flag_above, parse_event_time,
+                                utc_date)
 from rigsense.operators.anomaly import score_against_baseline
 from rigsense.operators.quality import log_quarantine_reason, vibration_quarantine_reason
 from rigsense.plans.features import report_hours
@@ -197,3 +198,38 @@ def machine_health_summary(spark: SparkSession, root: str, days: int = 7,
             .where(F.col("hours") + F.col("late_rows") + F.col("quarantined_rows") > 0)
             .select("equipment_id", "hours", "temp_flags", "vib_flags",
                     F.try_divide("_stuck", "hours").alias("stuck_share"), "late_rows", "quarantined_rows"))
+
+
+def under_repair(hours: DataFrame, events: DataFrame) -> DataFrame:
+    """``hours`` with ``under_repair``: whether part of the hour lies between opening
+    and closing of an order of exactly that machine.
+
+    Of the orders opened before the hour's end, the one that closes last decides.
+    Open orders have no end; orders that close when they open, or before, do not count."""
+    closed = F.coalesce("closed_at", F.lit("9999-12-31").cast("timestamp"))
+    orders = events.where(F.col("equipment_id").isNotNull() & (closed > F.col("opened_at"))).select(
+        "equipment_id", F.col("opened_at").alias("_at"), closed.alias("_closed"))
+    line = hours.withColumn("_at", F.timestamp_seconds(epoch_seconds("window_start") + HOUR_SECONDS)) \
+        .unionByName(orders, allowMissingColumns=True)
+    # An order opened at the very end of an hour comes after it.
+    before = Window.partitionBy("equipment_id").orderBy("_at", F.col("_closed").isNotNull()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = F.max("_closed").over(before)
+    return (line.withColumn("under_repair", F.coalesce(last > F.col("window_start"), F.lit(False)))
+            .where(F.col("window_start").isNotNull()).select(*hours.columns, "under_repair"))
+
+
+def repair_aware_anomalies(spark: SparkSession, root: str, threshold: float = 2.0,
+                           features: DataFrame | None = None) -> DataFrame:
+    """Temperature and vibration scores against each machine's normal operation: hours
+    under repair do not count in its mean and deviation and get no score."""
+    hours = report_hours(spark, root, features).select("equipment_id", "window_start", "avg_temp", "avg_vib")
+    marked = under_repair(hours, read_maintenance_events(spark, root))
+    machine = Window.partitionBy("equipment_id")
+    names = {"temp": "avg_temp", "vib": "avg_vib"}
+    marked = marked.withColumns({name: F.when(~F.col("under_repair"), F.col(c)) for name, c in names.items()})
+    marked = marked.withColumns({f"z_score_{name}": F.when(
+        F.min(name).over(machine) < F.max(name).over(machine),
+        abs_zscore(name, F.avg(name).over(machine), F.stddev_samp(name).over(machine))) for name in names})
+    return marked.select("equipment_id", "window_start", "under_repair", *[c for name in names for c in (
+        f"z_score_{name}", flag_above(f"z_score_{name}", threshold).alias(f"is_{name}_anomaly"))])

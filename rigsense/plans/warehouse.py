@@ -28,6 +28,7 @@ from rigsense import schemas
 from rigsense.functions import nan_to_null, utc_date
 from rigsense.operators import (assert_unique_keys, build_features, flatten_feature_table,
                                 merge_upsert, to_feature_table, upsert_change_counts)
+from rigsense.operators.changes import apply_changes, assert_same_rows, row_changes
 from rigsense.operators.features import FEATURE_MEANS
 from rigsense.session import join_path, run_folder
 from rigsense.sources import (VersionedTable, read_csv_readings, read_feature_target,
@@ -72,6 +73,16 @@ class FeatureWarehouse:
         """The hours newly flagged by each monitoring run."""
         return VersionedTable(self.spark, join_path(self.root, "alerts", "temperature"))
 
+    @property
+    def changes(self) -> VersionedTable:
+        """The row changes of each refresh that published them."""
+        return VersionedTable(self.spark, join_path(self.root, "changes", "equipment_features"))
+
+    @property
+    def copy(self) -> VersionedTable:
+        """A copy of the target's rows with an id, kept up to date by ``changes`` alone."""
+        return VersionedTable(self.spark, join_path(self.root, "copy", "equipment_features"))
+
     @property
     def staging_path(self) -> str:
         return join_path(self.root, "staging", self.staging_table)
@@ -320,3 +331,23 @@ def refresh_and_report(spark: SparkSession, root: str, warehouse_dir: str | None
     wh.alerts.publish(newly_flagged(wh.read_staging(), wh.read_target()))
     merge_into_target(wh, wh.read_staging())
     return weekly_trend(spark.table(wh.target_table))
+
+
+def feature_change_feed(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Refresh the feature table and publish which rows that changed, so that copies of
+    the table can follow.  The changes are applied to such a copy, and they are only
+    returned if it then equals the table.  Rows without an id are left out."""
+    def known(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("equipment_id").isNotNull()).select(*schemas.FEATURE_COLUMNS)
+
+    wh = _warehouse(spark, root, warehouse_dir)
+    if not wh.copy.exists():
+        wh.copy.publish(known(wh.read_target()))
+    run_refresh(wh, read_sensor_logs(spark, root), read_vibration_readings(spark, root))
+    version = wh.changes.write_pending(row_changes(wh.copy.read(), known(wh.read_target()), KEYS))
+    changes = wh.changes.read_pending(version)
+    followed = wh.copy.write_pending(apply_changes(wh.copy.read(), changes))
+    assert_same_rows(wh.copy.read_pending(followed), known(wh.read_target()))
+    wh.changes.commit(version)
+    wh.copy.commit(followed)
+    return changes

@@ -27,7 +27,7 @@ from rigsense.llm.tables import pages
 BLOCK_TAGS = frozenset("""address article aside blockquote body button caption center dd details dialog dir div dl dt
     fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol option p
     pre search section select summary table tbody td textarea tfoot th thead tr ul""".split())
-HIDDEN_TAGS = frozenset("canvas datalist head iframe math noscript object script style svg template title".split())
+HIDDEN_TAGS = frozenset("annotation annotation-xml canvas datalist head iframe noscript object script style svg template title".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 CLOSES_P = BLOCK_TAGS - {"body", "html", "button", "caption", "legend", "option", "tbody", "td", "tfoot", "th", "thead", "tr"}
 CLOSES_ITSELF = {"li": "ul ol menu dir", "option": "select datalist", "tr": "table", "td": "tr table", "th": "tr table",
@@ -37,6 +37,7 @@ BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|login|masthead|"
     r"menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|recommend\w*|related|replies|respond|search|share|"
     r"sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+HEADING = re.compile("h[1-6]")
 CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|body|content|entry|main|post|story|text)(?:$|[\s_-])", re.I)
 
 # Costs in the unit of the flow.  Structure outweighs wording.
@@ -67,6 +68,8 @@ class PageBlocks(HTMLParser):
         self.places: list[tuple[bool, bool, bool, int]] = []
         self.numbers = [0]
         self.count = 0
+        # Where in ``open`` the elements of each tag are.
+        self.found: dict[str, list[int]] = {}
         self.words: list[str] = []
         self.linked = self.in_link = 0
 
@@ -111,20 +114,28 @@ class PageBlocks(HTMLParser):
             elif named:
                 block.content += NAMED_CONTENT
 
+    def innermost(self, *tags: str) -> int:
+        """The place of the last open element with one of the tags, 0 if there is none."""
+        return max((self.found[tag][-1] for tag in tags if self.found.get(tag)), default=0)
+
     def close_element(self, n: int) -> None:
         """End the open element at ``n`` and all inside it."""
         if any(x[0] in BLOCK_TAGS for x in self.open[n:]):
             self.flush()
         self.in_link -= sum(x[0] == "a" for x in self.open[n:])
+        for x in self.open[n:]:
+            self.found[x[0]].pop()
         del self.open[n:], self.numbers[n:]
 
     def implied_end(self, tag: str, until: str) -> None:
-        for n in range(len(self.open) - 1, 0, -1):
-            if self.open[n][0] == tag:
-                self.close_element(n)
-                return
-            if self.open[n][0] in until.split():
-                return
+        n = self.innermost(tag)
+        if n and n > self.innermost(*until.split()):
+            self.close_element(n)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """A declaration such as ``<![if ...]>`` is a comment, up to the next ``>``."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else len(self.rawdata)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -140,7 +151,8 @@ class PageBlocks(HTMLParser):
         if tag in VOID_TAGS:
             return
         found = dict(attrs)
-        names = " ".join(found.get(x) or "" for x in ("class", "id", "role"))
+        names = " ".join(found.get(x) or "" for x in ("class", "role"))
+        own_name = (found.get("id") or "").strip()
         _, _, hidden, boilerplate, content, named, wrapper = self.open[-1]
         self.count += 1
         if tag in ("article", "main") and not boilerplate:
@@ -148,9 +160,10 @@ class PageBlocks(HTMLParser):
         elif tag in BOILERPLATE_TAGS or tag == "header" and not content:
             boilerplate = True
         wraps = tag == "form"
-        if names.strip() and tag not in ("html", "body", "article", "main"):
-            wraps |= bool(BOILERPLATE_NAMES.search(names))
-            named |= bool(CONTENT_NAMES.search(names))
+        if (names.strip() or own_name) and tag not in ("html", "body", "article", "main") and not HEADING.fullmatch(tag):
+            # Ids name places to link to, often by the words of a heading.  They count as a whole only.
+            wraps |= bool(BOILERPLATE_NAMES.search(names)) or bool(BOILERPLATE_NAMES.fullmatch(own_name))
+            named |= bool(CONTENT_NAMES.search(f"{names} {own_name}"))
         if wraps and content:
             boilerplate = True
         elif wraps:
@@ -161,6 +174,7 @@ class PageBlocks(HTMLParser):
             hidden = False
         around = self.numbers[-1] if tag in BLOCK_TAGS else self.open[-1][1]
         self.numbers.append(self.count if tag in BLOCK_TAGS else self.numbers[-1])
+        self.found.setdefault(tag, []).append(len(self.open))
         self.open.append((tag, around, hidden, boilerplate, content, named, wrapper))
         self.in_link += tag == "a"
 
@@ -168,12 +182,9 @@ class PageBlocks(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        for n in range(len(self.open) - 1, 0, -1):
-            if self.open[n][0] == tag:
-                self.close_element(n)
-                return
-            if self.open[n][0] in ("td", "th", "table", "article") and tag not in BLOCK_TAGS:
-                return
+        n = self.innermost(tag)
+        if n and (tag in BLOCK_TAGS or n >= self.innermost("td", "th", "table", "article")):
+            self.close_element(n)
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][2]:

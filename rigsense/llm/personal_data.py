@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigsense.llm.spans import SPAN, find_spans, let, span_list
+from rigsense.llm.spans import SPAN, find_spans, not_overlapping, span_list
 from rigsense.llm.tables import SPACE, documents, stored
 
 # An address can start where no address character stands before it, or right
@@ -111,10 +111,6 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                           find_spans(F.col("text"), WORD_WITH_CODE, context=True).alias("coded"))
     seeds = F.concat(*[F.col(kind) for kind in KINDS])
 
-    def unexplained(all_seeds):
-        return F.filter("coded", lambda s: ~F.exists(
-            all_seeds, lambda e: (e["start"] < s["end"]) & (s["start"] < e["end"])))
-
     def occurrences(spans, seed):
         return F.transform(spans, lambda s: F.struct(
             _pattern(s["before"]).alias("pattern"), s["value"].alias("value"),
@@ -126,7 +122,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     table = stored(scanned.select(
         "id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in KINDS], base.alias("base"),
         F.when(F.size("coded") > 0, F.sha2("text", 256)).alias("content"),
-        F.concat(occurrences(seeds, True), occurrences(let(seeds, unexplained), False)).alias("occurrences")),
+        F.concat(occurrences(seeds, True), occurrences(not_overlapping(F.col("coded"), seeds), False)).alias("occurrences")),
         "identifier-spans")
 
     seen = (table.where("content is not null").select("content", F.explode("occurrences").alias("o"))

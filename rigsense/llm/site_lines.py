@@ -2,8 +2,8 @@
 
 Menus, notices and footers are the same on most pages of a site and rare
 elsewhere.  For each host, the number of pages that contain a line is divided
-by the host's number of pages; lines on several pages and above a ratio are
-boilerplate there.
+by the host's number of pages; lines on pages of different content and above a
+ratio are boilerplate there.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from rigsense.llm.tables import pages, stored
 
 MAX_RATIO = 0.1
 MIN_PAGES = 5
-REPEATED = 2  # pages that have a line before it can count as repeated
+MAX_LARGE = 1000  # hosts that can hold so many parts of all pages or more
 
 # Elements that never show text, and elements that end a line.
 HIDDEN = r"(?is)<!--.*?-->|<(script|style|head|noscript|template)\b.*?</\1\s*>"
@@ -46,24 +46,33 @@ def drop_site_lines(lines: DataFrame, max_ratio: float = MAX_RATIO, min_pages: i
 
     ``lines`` has columns (page, host, lines array<string>).  Returns page, host,
     n_lines, n_dropped and text, the other lines joined by line feeds.  A line
-    goes if at least two of the host's pages and more than ``max_ratio`` of them
-    have it; hosts with fewer than ``min_pages`` pages, and pages without a host,
-    keep all lines.  Rows with a repeated page id count as one page each."""
+    goes if more than ``max_ratio`` of the host's pages have it and not all of these
+    are copies of one page; hosts with fewer than ``min_pages`` pages, and pages
+    without a host, keep all lines.  Rows with a repeated page id count as one page
+    each."""
     table = stored(lines.select(F.monotonically_increasing_id().alias("row"), "page", "host",
                                 F.coalesce("lines", F.array()).alias("lines")), "page-lines")
-    hosts = table.where("host is not null").groupBy("host").agg(F.count("*").alias("pages")) \
-        .where(F.col("pages") >= min_pages)
+    sizes = stored(table.where("host is not null").groupBy("host").agg(F.count("*").alias("pages")), "host-sizes")
+    hosts = sizes.where(F.col("pages") >= min_pages)
     # Lines travel as hashes; the host is part of each hash, so a line that is
     # common on a large site is counted by partial sums and joined by one key.
-    keyed = table.where("host is not null").select(
-        "row", "host", F.explode(F.array_distinct(F.transform("lines", lambda x: F.xxhash64("host", x)))).alias("line"))
-    repeated = (keyed.groupBy("host", "line").agg(F.count("*").alias("n")).join(hosts, "host")
-                .where((F.col("n") >= REPEATED) & (F.col("n") > max_ratio * F.col("pages"))))
+    keyed = table.where("host is not null").select("host", F.xxhash64("lines").alias("content"), F.explode(
+        F.array_distinct(F.transform("lines", lambda x: F.xxhash64("host", x)))).alias("line"))
+    repeated = (keyed.groupBy("host", "line").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b"))
+                .join(hosts, "host").where((F.col("a") != F.col("b")) & (F.col("n") > max_ratio * F.col("pages"))))
     # Each page adds at most its own lines, so a host has at most 1 / max_ratio
     # times its mean number of lines here: a short list.
     lists = repeated.groupBy("host").agg(F.collect_list("line").alias("repeated"))
+    # The pages of large hosts are dealt into parts, and each part gets the list.
+    # No more than MAX_LARGE hosts can have that share of all pages.
+    total = sizes.agg(F.sum("pages")).first()[0] or 0
+    large = F.broadcast(sizes.where(F.col("pages") * MAX_LARGE >= total)
+                        .select("host", F.ceil(F.col("pages") * MAX_LARGE / max(total, 1)).alias("parts")))
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = table.join(large, "host", "left").withColumn("part", F.pmod(F.xxhash64("row"), parts))
+    lists = lists.join(large, "host", "left").select("host", "repeated", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
     kept = F.filter("lines", lambda x: ~F.coalesce(F.array_contains("repeated", F.xxhash64("host", x)), F.lit(False)))
-    return (table.join(lists, "host", "left").withColumn("kept", kept)
+    return (dealt.join(lists, ["host", "part"], "left").withColumn("kept", kept)
             .select("page", "host", F.size("lines").cast("long").alias("n_lines"),
                     (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"),
                     F.array_join("kept", "\n").alias("text")))

@@ -1,3 +1,6 @@
+import itertools
+import random
+
 from pyspark.sql import functions as F
 
 from rigsense.llm.main_text import Block, cheapest_labels, extract_main_text, main_text
@@ -30,6 +33,19 @@ def test_main_text_inside_a_wrapper_of_the_whole_page():
         assert main_text(f"{start}<nav>Home</nav><p>{long}</p><p>{long}</p><div class='ad'>Buy</div>{end}") == f"{long}\n\n{long}"
 
 
+def test_main_text_keeps_all_of_the_article():
+    long = "This sentence belongs to the text and is long enough to look like one, as it says more than a menu does."
+    parts = {"<![foo[x]]>": "", "<![if IE]><![endif]>": "", '<h2 id="search-and-replace">Search and replace</h2>': "Search and replace",
+             f'<section id="related-work"><h2>Related work</h2><p>{long}</p></section>': f"Related work\n\n{long}",
+             f"<p>{long} Let <math><mi>x</mi><annotation>\\x</annotation></math> be a number.</p>": f"{long} Let x be a number."}
+    for html, text in parts.items():
+        want = "\n\n".join(x for x in (long, text, long) if x)
+        assert main_text(f"<nav>Home</nav><article><p>{long}</p>{html}<p>{long}</p></article><div id='sidebar'>More</div>") == want
+    assert main_text("<![") == main_text("<![foo") == ""
+    # Deep nesting takes time in proportion.
+    assert main_text("<p><button>" + "<div>" * 100_000 + f"</x>{long}</button><article><p>{long}") == long
+
+
 def test_labels_have_the_lowest_cost():
     def cost(blocks, labels):
         total = sum(b.boilerplate if x else b.content for b, x in zip(blocks, labels, strict=True))
@@ -40,8 +56,6 @@ def test_labels_have_the_lowest_cost():
             last[b.parent] = i
         return total
 
-    import itertools
-    import random
     rng = random.Random(1)
     for _ in range(150):
         blocks = [Block("", rng.randrange(3), rng.randrange(12), rng.randrange(12)) for _ in range(rng.randrange(1, 9))]
@@ -96,3 +110,27 @@ def test_small_sites_keep_the_lines_of_single_pages(spark):
     rows = [(10 * size + n, f"site{size}", ["menu", f"own {n}"]) for size in range(5, 10) for n in range(size)]
     got = drop_site_lines(spark.createDataFrame(rows, "page long, host string, lines array<string>")).collect()
     assert {r["page"]: r["text"] for r in got} == {page: lines[1] for page, _, lines in rows}
+
+
+def test_site_lines_equal_a_plain_count(spark):
+    rng = random.Random(9)
+    rows = [(n, f"h{min(rng.randrange(12), 5)}" if n % 20 else None, rng.choices("abcdefghijklmnop", k=rng.randrange(9))) for n in range(300)]
+    rows += [(n + 1000, host, lines) for n, host, lines in rows[::3]] + [(5000 + n, "copies", ["own", str(n // 2)]) for n in range(16)]
+    got = {r["page"]: r["text"] for r in drop_site_lines(
+        spark.createDataFrame(rows, "page long, host string, lines array<string>"), 0.3).collect()}
+    sites = {}
+    for _, host, lines in rows:
+        sites.setdefault(host, []).append(tuple(lines))
+    for page, host, lines in rows:
+        def repeated(line, site=sites[host]):
+            having = [x for x in site if line in x]
+            return len(set(having)) > 1 and len(having) > 0.3 * len(site)
+        kept = lines if host is None or len(sites[host]) < 5 else [x for x in lines if not repeated(x)]
+        assert got[page] == "\n".join(kept)
+    assert got[5000] == got[5001] == "0"
+
+
+def test_a_page_that_exists_twice_keeps_its_lines(spark):
+    rows = [(n, "site", ["menu", f"text {max(n, 1)}", f"more {max(n, 1)}"]) for n in range(16)]
+    got = drop_site_lines(spark.createDataFrame(rows, "page long, host string, lines array<string>")).collect()
+    assert {r["page"]: r["text"] for r in got} == {n: f"text {max(n, 1)}\nmore {max(n, 1)}" for n in range(16)}

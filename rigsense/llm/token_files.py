@@ -32,8 +32,8 @@ MAX_BITS = 16
 BLOCK_IDS = 1 << 18
 FILE_IDS = 1 << 22
 STEP = 512  # ids from one noted bit to the next
-CACHED_PIECES = 100_000
-CACHED_WORDS = 200_000
+CACHED_PIECES = 50_000
+CACHED_WORDS = 100_000
 SLICE_ROWS = 500  # documents whose ids a task holds at once
 MARKS = "!,.:;?)\"'"
 
@@ -58,6 +58,10 @@ class CachedTokenizer:
         self.begins_piece = np.array([(self.library.id_to_token(i) or "").startswith("Ġ") for i in range(self.size)])
         # Other white space than single spaces between visible characters.
         self.irregular = re.compile(r"\A\s| (?:\s|\Z)")
+        self.forget()
+
+    def forget(self) -> None:
+        """Begin with no known words, so that an idle worker holds none."""
         self.pieces: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {"": b""}
         # Words of late and those before them; the older half goes when the newer is full.
@@ -199,6 +203,7 @@ def encode_texts(docs: DataFrame, path: str, end_id: int) -> DataFrame:
         for batch in _slices(batches):
             ids = [tokenizer.encode(text.as_py() or "") + end for text in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], ["id", "ids"])
+        tokenizer.forget()
     return docs.mapInArrow(encode, "id long, ids binary")
 
 

@@ -1,23 +1,31 @@
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
-from rigsense.llm.mixing import in_mixed_order, mix_sources, period_slots, whole_parts
+from rigsense.llm.mixing import Schedule, in_mixed_order, mix_sources
 from rigsense.llm.tables import documents
 
 
-@pytest.mark.parametrize("weights", [{"a": 0.5, "b": 0.3, "c": 0.2}, {"a": 1.0}, {"a": 1, "b": 1, "c": 1},
-                                     {"a": 0.998, "b": 0.001, "c": 0.0001}, {str(n): n + 1.0 for n in range(37)}])
-def test_every_prefix_is_within_one_block_of_the_weights(weights):
-    parts = whole_parts(weights, 1000)
-    assert sum(parts.values()) == 1000 and min(parts.values()) >= 1
-    slots = period_slots(parts)
-    assert sorted(s for own in slots.values() for s in own) == list(range(1000))
-    owner = {s: name for name, own in slots.items() for s in own}
-    done = Counter()
-    for t in range(1000):
-        done[owner[t]] += 1
-        assert all(abs(done[name] * 1000 - share * (t + 1)) < 1000 for name, share in parts.items())
+@pytest.mark.parametrize("weights", [{"a": 1, "b": 1, "c": 1}, {"a": 0.5, "b": 0.3, "c": 0.2}, {"a": 1.0},
+                                     {"a": 0.00001, "b": 0.7, "c": 0.1 + 0.2}, {str(n): n + 5.1 for n in range(37)}])
+def test_sources_stay_near_their_exact_weights_for_ever(weights):
+    schedule, slots = Schedule(weights), 100_000
+    total = sum(Fraction(weight) for weight in weights.values())
+    taken = []
+    for name, weight in weights.items():
+        share, block = Fraction(weight) / total, 0
+        while (slot := schedule.slot(name, block)) < slots:
+            # Just before and just after the block runs.
+            assert abs(block - float(share * slot)) < 2 and abs(block + 1 - float(share * (slot + 1))) < 2
+            taken.append(slot)
+            block += 1
+    assert sorted(taken) == list(range(slots))
+
+
+def test_late_blocks_need_no_earlier_ones():
+    schedule = Schedule({"a": 1, "b": 1, "c": 1})
+    assert all(abs(schedule.slot(name, 10**12) - 3 * 10**12) < 9 for name in "abc")
 
 
 def rows_of(sizes):
@@ -44,14 +52,14 @@ def test_mix_follows_weights_and_keeps_every_row(spark):
 
 def test_small_sources_share_a_place(spark):
     docs = spark.createDataFrame(rows_of({"big": 5000} | {f"s{n}": 1 for n in range(300)}), "doc_id long, source string, h string")
-    got = mix_sources(docs, parts=50).groupBy("mix_source").count().collect()
+    got = mix_sources(docs, period=50).groupBy("mix_source").count().collect()
     assert {r["mix_source"]: r["count"] for r in got} == {"big": 5000, "(other)": 300}
 
 
 def test_small_sources_keep_their_own_weights(spark):
     sizes = {f"s{n}": 16 for n in range(300)} | {f"t{n}": 64 for n in range(100)}
     docs = spark.createDataFrame(rows_of(sizes), "doc_id long, source string, h string")
-    got = mix_sources(docs, parts=50).orderBy("slot", "place").select("row.*", "mix_source", "place", "balanced").collect()
+    got = mix_sources(docs, period=50).orderBy("slot", "place").select("row.*", "mix_source", "place", "balanced").collect()
     assert sorted(r["doc_id"] for r in got) == list(range(len(got))) and {r["mix_source"] for r in got} == {"(other)"}
     assert [r["place"] for r in got] == list(range(len(got)))
     # Until the first source runs out, weights are 4 and 8 rows in every 2000.
@@ -65,7 +73,7 @@ def test_small_sources_keep_their_own_weights(spark):
 
 def test_pool_weighs_as_much_as_its_sources(spark):
     docs = spark.createDataFrame(rows_of({"big": 10_000} | {f"s{n}": 4 for n in range(150)}), "doc_id long, source string, h string")
-    got = mix_sources(docs, parts=100, block_rows=1).where("balanced").groupBy("mix_source").count().collect()
+    got = mix_sources(docs, period=100, block_rows=1).where("balanced").groupBy("mix_source").count().collect()
     count = {r["mix_source"]: r["count"] for r in got}
     assert abs(count["(other)"] / count["big"] - 3) < 0.1
 

@@ -218,7 +218,8 @@ def language_samples(labelled: DataFrame, rows: int = SAMPLE_ROWS, chars: int =
     """A sample of each language's text: (language, text) pairs by name.
 
     At most ``rows`` labelled texts per language are read, those with the
-    smallest hashed ids, each adding an equal share of ``chars`` characters."""
+    smallest hashed ids.  Each adds at most twice an equal share of ``chars``
+    characters, as some are shorter; what goes beyond ``chars`` in all is left out."""
     table = labelled.select(labelled[f"`{id_col}`"].alias("id"), labelled[f"`{text_col}`"].alias("text"),
                             labelled[f"`{lang_col}`"].alias("lang")).where("lang is not null and text is not null")
     sizes = table.groupBy("lang").agg(F.count("*").alias("n"))

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigsense.llm.components import connected_components
-from rigsense.llm.tables import documents, stored
+from rigsense.llm.tables import documents, field, packed, stored
 
 SHINGLE = 3
 RADIUS = 2
@@ -141,6 +141,17 @@ def near_links(prints: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_RO
     return rows.groupBy("band", "tile", "low", "high").applyInPandas(compare, "a long, b long")
 
 
+def _with_first(rows: DataFrame, order: str, radius: int) -> DataFrame:
+    """``rows`` with column ``first``: the least value of ``order`` among all rows
+    that links between their fingerprints, column ``print``, reach."""
+    prints = rows.groupBy("print").agg(F.min(order).alias("first"))
+    groups = connected_components(near_links(prints.select("print"), radius))
+    placed = prints.join(groups, prints["print"] == groups["node"], "left").select(
+        "print", "first", F.coalesce("component", "print").alias("component"))
+    least = placed.groupBy("component").agg(F.min("first").alias("first"))
+    return rows.join(placed.select("print", "component").join(least, "component").select("print", "first"), "print")
+
+
 def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """``id_col``, fingerprint (16 hexadecimal digits) and component_id of every
@@ -150,23 +161,35 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     and so a group.  Other input columns are ignored."""
     rows = stored(docs.select(docs[f"`{id_col}`"].alias("id"),
                               fingerprint_of(docs[f"`{text_col}`"], shingle).alias("print")), "fingerprints")
-    prints = rows.groupBy("print").agg(F.min("id").alias("least_id"))
-    groups = connected_components(near_links(prints.select("print"), radius))
-    placed = prints.join(groups, prints["print"] == groups["node"], "left").select(
-        "print", "least_id", F.coalesce("component", "print").alias("component"))
-    least = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    placed = placed.join(least, "component").select("print", "component_id")
-    return rows.join(placed, "print").select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    return _with_first(rows, "id", radius).select(
+        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
+        F.col("first").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """``docs`` with one row of each group of near copies, that with the smallest
-    id; all columns unchanged.  Rows without an id stay."""
-    groups = group_near_copies(docs, id_col, text_col, shingle, radius)
-    gone = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("gone_id"))
-    return docs.join(gone, docs[f"`{id_col}`"] == gone["gone_id"], "left_anti")
+    id; all columns unchanged.
+
+    A row without an id stays only if its whole group has none.  Rows are told apart
+    by id and text, so texts that share an id are judged each by itself, and of rows
+    equal in both one stays."""
+    def key(of_id: Column, text: Column) -> list[Column]:
+        return [F.xxhash64(of_id).alias("id_hash"), F.xxhash64(text).alias("text_hash")]
+
+    ids, text = docs[f"`{id_col}`"], docs[f"`{text_col}`"]
+    order = F.struct(ids.isNull().alias("no_id"), ids.alias("id"), *key(ids, text))
+    rows = stored(docs.select(order.alias("order"), fingerprint_of(text, shingle).alias("print")), "fingerprints")
+    found = stored(_with_first(rows, "order", radius).groupBy("order.id_hash", "order.text_hash").agg(
+        F.bool_or(F.col("order") == F.col("first")).alias("stays"), F.count("*").alias("n")), "near-copies")
+    keys = ["id_hash", "text_hash"]
+    packed_rows = packed(docs).select("row", *key(field(id_col), field(text_col)))
+    kept = packed_rows.join(found.where("not stays").select(*keys), keys, "left_anti")
+    repeated = found.where("stays and n > 1").select(*keys)
+    if not repeated.isEmpty():
+        again = kept.join(repeated, keys, "left_semi").groupBy(*keys).agg(F.first("row").alias("row"))
+        kept = kept.join(repeated, keys, "left_anti").unionByName(again)
+    return kept.select("row.*")
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -76,7 +76,15 @@ def test_near_copies_with_odd_rows(spark):
     assert {k: sorted(map(str, v)) for k, v in groups.items()} == {
         3: ["3", "5", "8", "9", "9", "None"], 2: ["2", "4", "7"], 11: ["11"]}
     kept = drop_near_copies(spark.createDataFrame(ODD, SCHEMA)).collect()
-    assert sorted(str(r["doc_id"]) for r in kept) == ["11", "2", "3", "None"]
+    assert sorted(str(r["doc_id"]) for r in kept) == ["11", "2", "3"]
+
+
+def test_near_copies_go_by_row(spark):
+    words, others = " ".join(f"w{n}" for n in range(300)), " ".join(f"v{n}" for n in range(300))
+    rows = [(1, words), (2, words), (2, others), (None, words), (None, "no id at all"), (None, "no id at all"), (5, "x y"), (5, "x y")]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(f"Row(doc_id={i}, text={t!r})" for i, t in [
+        (1, words), (2, others), (None, "no id at all"), (5, "x y")])
 
 
 def chained_prints(count, seed=5):
@@ -117,12 +125,13 @@ def test_links_do_not_depend_on_tiles(spark, tile_rows):
     assert {p: got.get(p, p) for p in prints} == want
 
 
-def test_components_of_chains_stars_and_repeats(spark):
+@pytest.mark.parametrize("hub_links", [7, 1 << 20])
+def test_components_of_chains_stars_and_repeats(spark, hub_links):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(500, i) for i in range(501, 560)]
     links = chain + star + star + [(7, 7), (900, 901), (901, 900)]
     got = {r["node"]: r["component"]
-           for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+           for r in connected_components(spark.createDataFrame(links, "a long, b long"), hub_links).collect()}
     assert got == ({i: 100 for i in range(100, 161)} | {i: 500 for i in range(500, 560)} | {900: 900, 901: 900})
 
 

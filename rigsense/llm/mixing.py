@@ -39,7 +39,7 @@ TEMPERATURE = 0.5
 OTHER = "(other)"
 
 
-@lru_cache(maxsize=1024)
+@lru_cache(maxsize=16)  # rows come nearly in order, so few periods are in use at a time
 def period_slots(shares: tuple[int, ...]) -> tuple[list[int], ...]:
     """The slots of each source's blocks in a period of ``sum(shares)`` slots,
     earliest deadline first."""

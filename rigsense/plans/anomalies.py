@@ -126,12 +126,12 @@ def temp_vibration_correlation(spark: SparkSession, root: str, features: DataFra
     vibration over hours where both are known."""
     pairs = report_hours(spark, root, features).where(
         F.col("avg_temp").isNotNull() & F.col("avg_vib").isNotNull())
-    # Pearson's r is undefined for one pair or a constant side; report null
-    # there rather than the NaN the raw formula gives.
+    # Pearson's r is undefined for one pair or a constant side; it is null there.
+    # Spark's own corr() would divide by zero.
+    sides = F.when((F.min("avg_temp") < F.max("avg_temp")) & (F.min("avg_vib") < F.max("avg_vib")),
+                   F.stddev_pop("avg_temp") * F.stddev_pop("avg_vib"))
     return pairs.groupBy("equipment_id").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.when((F.count(F.lit(1)) >= 2) & (F.stddev_pop("avg_temp") > 0)
-               & (F.stddev_pop("avg_vib") > 0), F.corr("avg_temp", "avg_vib")).alias("corr"))
+        F.count(F.lit(1)).alias("pairs"), F.try_divide(F.covar_pop("avg_temp", "avg_vib"), sides).alias("corr"))
 
 
 def machine_daily_summary(spark: SparkSession, root: str, features: DataFrame | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rigsense import schemas
 from rigsense.operators import build_features, forward_fill, merge_upsert
+from rigsense.plans.anomalies import temp_vibration_correlation
 from rigsense.sources import scan_sensor_logs, scan_vibration_readings
 from tests.compare import compare
 
@@ -251,3 +252,13 @@ def test_results_do_not_depend_on_the_session_zone(spark, odd_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert in_utc == elsewhere
+
+
+def test_correlation_needs_two_varying_sides(spark):
+    hours = {"one": ([80.0], [50.0]), "flat": ([80.0, 81.0], [50.0, 50.0]), "up": ([80.0, 81.0, 82.0], [50.0, 51.0, 52.0]),
+             "down": ([80.0, 81.0], [51.0, 50.0])}
+    stored = spark.createDataFrame(
+        [(machine, (T0 + timedelta(hours=h), T0 + timedelta(hours=h + 1)), temp, None, None, hz, None, None)
+         for machine, sides in hours.items() for h, (temp, hz) in enumerate(zip(*sides, strict=True))], schemas.FEATURE_SCHEMA)
+    got = {r.equipment_id: (r.pairs, r.corr) for r in temp_vibration_correlation(spark, "", stored).collect()}
+    assert got == {"one": (1, None), "flat": (2, None), "up": (3, pytest.approx(1)), "down": (2, pytest.approx(-1))}

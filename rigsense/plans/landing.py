@@ -32,7 +32,7 @@ def scan_vibration_readings_job(spark: SparkSession, root: str) -> DataFrame:
     return vibration_readings(spark, root)
 
 
-def land_log_records(logs_raw: DataFrame, landing_root: str) -> None:
+def land_log_records(logs_raw: DataFrame, landing_root: str, compression: str = "none") -> None:
     """Write raw log rows with a parseable time as JSON Lines records under
     ``date=`` folders by UTC event date; null fields are written as null."""
     typed = scan_sensor_logs(logs_raw, keep=["metadata", "metrics"])
@@ -41,10 +41,10 @@ def land_log_records(logs_raw: DataFrame, landing_root: str) -> None:
         F.struct(*[F.when(~F.isnan(F.col("metrics").getField(f)), F.col("metrics").getField(f))
                    .alias(f) for f in ("engine_temp_c", "hydraulic_psi", "rpm")]).alias("metrics"),
         utc_date("event_time").alias("date"))
-    write_json_by_date(records, landing_root)
+    write_json_by_date(records, landing_root, compression=compression)
 
 
-def land_vibration_rows(vibration_raw: DataFrame, landing_root: str) -> None:
+def land_vibration_rows(vibration_raw: DataFrame, landing_root: str, compression: str = "none") -> None:
     """Write raw vibration rows with a parseable time as headed CSV under
     ``date=`` folders by UTC event date; a value that is not a plain decimal
     is written as an empty field."""
@@ -52,13 +52,13 @@ def land_vibration_rows(vibration_raw: DataFrame, landing_root: str) -> None:
     rows = typed.where(F.col("event_time").isNotNull()).select(
         format_utc_iso("event_time").alias("timestamp"), "equipment_id", "vibration_hz",
         utc_date("event_time").alias("date"))
-    write_csv_by_date(rows, landing_root)
+    write_csv_by_date(rows, landing_root, compression=compression)
 
 
 def land_sensor_logs_json(spark: SparkSession, root: str, landing_root: str | None = None) -> DataFrame:
-    """Land the log feed as JSON Lines and return it as read back."""
+    """Land the log feed as compressed JSON Lines and return it as read back."""
     out = landing_root or join_path(run_folder(spark, "landing"), "logs")
-    land_log_records(read_sensor_logs(spark, root), out)
+    land_log_records(read_sensor_logs(spark, root), out, "gzip")
     back = read_json_logs(spark, out)
     return back.select("timestamp", "equipment_id", F.col("metadata.firmware").alias("firmware"),
                        F.col("metadata.protocol").alias("protocol"),
@@ -68,10 +68,10 @@ def land_sensor_logs_json(spark: SparkSession, root: str, landing_root: str | No
 
 
 def land_vibration_csv(spark: SparkSession, root: str, landing_root: str | None = None) -> DataFrame:
-    """Land the vibration feed as headed CSV (in its own root, apart from the
+    """Land the vibration feed as compressed, headed CSV (in its own root, apart from the
     logs) and return it as read back."""
     out = landing_root or join_path(run_folder(spark, "landing"), "vibration")
-    land_vibration_rows(read_vibration_readings(spark, root), out)
+    land_vibration_rows(read_vibration_readings(spark, root), out, "gzip")
     back = read_csv_readings(spark, out)
     return back.select("timestamp", "equipment_id",
                        F.col("vibration_hz").cast("double").alias("vibration_hz"), "date")

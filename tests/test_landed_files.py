@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from rigsense import schemas
+from rigsense.plans.landing import land_sensor_logs_json, land_vibration_csv
 from rigsense.plans.streams import ingest_landed_files, streaming_sensor_alerts
 from rigsense.session import join_path
 from rigsense.streaming.ingest import checked_readings, ingested_readings, merge_batch, rejected_readings
@@ -75,3 +76,13 @@ def test_a_late_reading_withdraws_an_alert(spark, folders, tmp_path):
     assert alerts() == [("A", "temp", 80.5, 70.0, 10.5)]  # vibration never varied, so it has no score
     land(logs, "2026-06-12", "b.json", [log("2026-06-10T10:59:59Z", "A", 49.0)])
     assert alerts() == []
+
+
+def test_compressed_files_are_landed_and_taken_in(spark, small_root, tmp_path):
+    logs, vibration = str(tmp_path / "l"), str(tmp_path / "v")
+    landed = [land_sensor_logs_json(spark, small_root, logs), land_vibration_csv(spark, small_root, vibration)]
+    assert all(name.endswith(".gz") for rows in landed for name in rows.inputFiles())
+    rows = ingest_landed_files(spark, logs, vibration, str(tmp_path / "work")).groupBy("feed").sum("copies").collect()
+    assert {r[0] for r in rows} == {"log", "vibration"}
+    rejected = rejected_readings(spark, join_path(str(tmp_path / "work"), "out")).count()
+    assert sum(r[1] for r in rows) + rejected == sum(rows.count() for rows in landed)

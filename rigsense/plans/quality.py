@@ -18,7 +18,7 @@ from rigsense.operators.quality import (classify, copies_per_group, log_quaranti
                                         vibration_quarantine_reason)
 from rigsense.operators.rollup import feed_rollup
 from rigsense.operators.sessions import hour_gaps, sessionize
-from rigsense.session import join_path, run_folder
+from rigsense.session import join_path, open_file_per_value, run_folder
 from rigsense.sources import (log_readings, read_sensor_logs, read_vibration_readings,
                               vibration_readings)
 
@@ -58,7 +58,8 @@ def split_quarantine(classified: DataFrame, out_dir: str) -> dict[str, int]:
         "quality", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined")))
     observed = routed.observe(obs, F.count(F.when(F.col("reason").isNull(), 1)).alias("clean"),
                               F.count(F.col("reason")).alias("quarantined"))
-    observed.write.mode("errorifexists").partitionBy("quality").parquet(out_dir)
+    with open_file_per_value(classified.sparkSession, 2):
+        observed.write.mode("errorifexists").partitionBy("quality").parquet(out_dir)
     counts = obs.get
     return {"clean": int(counts["clean"]), "quarantined": int(counts["quarantined"])}
 

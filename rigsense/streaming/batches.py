@@ -18,9 +18,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rigsense.session import join_path, list_dir, write_marker
+from rigsense.session import join_path, list_dir, open_file_per_value, write_marker
 
 BATCH_COL = "batch_id"
+SPLIT_VALUES = 2  # written without sorting; more values are written too
 _MARKER = re.compile(r"^batch_id=(\d+),attempt=(\w+)$")
 
 
@@ -41,8 +42,9 @@ class CommittedBatches:
             return False
         attempt = uuid.uuid4().hex
         for name, df in parts.items():
-            df.write.mode("errorifexists").partitionBy(*[split_by] if split_by else []).parquet(
-                join_path(self.path, name, f"{BATCH_COL}={batch_id}", f"attempt={attempt}"))
+            with open_file_per_value(df.sparkSession, SPLIT_VALUES):
+                df.write.mode("errorifexists").partitionBy(*[split_by] if split_by else []).parquet(
+                    join_path(self.path, name, f"{BATCH_COL}={batch_id}", f"attempt={attempt}"))
         write_marker(self.spark, join_path(self.commits, f"{BATCH_COL}={batch_id},attempt={attempt}"))
         return True
 

@@ -167,13 +167,22 @@ def reading_completeness(spark: SparkSession, root: str, log_per_hour: int = 60,
     def seconds(df: DataFrame, is_log: int) -> DataFrame:
         return _known(df).select("equipment_id", epoch_seconds("event_time").alias("_sec"),
                                  F.lit(is_log).alias("_is_log"))
-    distinct_secs = (seconds(log_readings(spark, root), 1)
-                     .unionByName(seconds(vibration_readings(spark, root), 0)).distinct())
-    hour = F.timestamp_seconds(F.col("_sec") - F.pmod("_sec", F.lit(HOUR_SECONDS)))
-    per_hour = distinct_secs.groupBy("equipment_id", hour.alias("window_start")).agg(
-        F.sum("_is_log").cast("long").alias("log_seconds"),
-        F.sum(1 - F.col("_is_log")).cast("long").alias("vib_seconds"),
-        F.count("_sec").alias("_timed")).where(_has_time()).drop("_timed")
+    readings = seconds(log_readings(spark, root), 1).unionByName(seconds(vibration_readings(spark, root), 0))
+    # One row for a quarter of an hour instead of one for each second: the seconds seen
+    # are the bits of 15 numbers, one for each minute.
+    minutes = [f"_minute_{n}" for n in range(15)]
+    bit = F.expr("shiftleft(1L, cast(pmod(_sec, 60) as int))")
+    minute = F.pmod(F.floor(F.col("_sec") / 60), F.lit(15))
+    quarters = (readings.select("equipment_id", "_is_log", (F.col("_sec") - F.pmod("_sec", F.lit(900))).alias("_quarter"),
+                                minute.alias("_minute"), bit.alias("_bit"))
+                .groupBy("equipment_id", "_quarter", "_is_log")
+                .agg(*[F.bit_or(F.when(F.col("_minute") == n, F.col("_bit"))).alias(m) for n, m in enumerate(minutes)]))
+    seen = sum((F.coalesce(F.bit_count(m), F.lit(0)) for m in minutes), F.lit(0))
+    hour = F.timestamp_seconds(F.col("_quarter") - F.pmod("_quarter", F.lit(HOUR_SECONDS)))
+    per_hour = quarters.groupBy("equipment_id", hour.alias("window_start")).agg(
+        F.sum(seen * F.col("_is_log")).cast("long").alias("log_seconds"),
+        F.sum(seen * (1 - F.col("_is_log"))).cast("long").alias("vib_seconds"),
+        F.count("_quarter").alias("_timed")).where(_has_time()).drop("_timed")
     return per_hour.withColumns({
         "log_ratio": F.col("log_seconds") / F.lit(float(log_per_hour)),
         "vib_ratio": F.col("vib_seconds") / F.lit(float(vibration_per_hour))})

@@ -14,10 +14,11 @@ A row is quarantined for the first rule it fails, in this order:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, StructType
 
 from rigsense.functions import (is_plain_decimal, parse_event_time, usable_reading,
                                 utc_day_end)
@@ -71,15 +72,38 @@ def classify(raw: DataFrame, rule: Callable[..., Column],
             .drop("_event_time"))
 
 
+def _leaves(value: Column, kind: DataType) -> Iterator[Column]:
+    """What tells two values apart, as columns of simple types."""
+    if isinstance(kind, StructType):
+        yield value.isNull()
+        for field in kind:
+            yield from _leaves(value.getField(field.name), field.dataType)
+    else:
+        # The two floating-point zeros are equal.
+        yield value + F.lit(0.0) if isinstance(kind, DoubleType) else value
+
+
+def row_digest(df: DataFrame, cols: Sequence[str]) -> Column:
+    """128 bits of the SHA-256 of the values of ``cols`` (texts, numbers, dates and
+    structs of them): equal for equal rows, nulls equal to nulls."""
+    leaves = [leaf.cast("string") for c in cols for leaf in _leaves(df[c], df.schema[c].dataType)]
+    # Each text follows its length, so no two rows give the same text.
+    parts = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in leaves]
+    return F.unhex(F.substring(F.sha2(F.concat(*parts), 256), 1, 32))
+
+
 def copies_per_group(df: DataFrame, group_cols: list[str], row_cols: list[str]) -> DataFrame:
     """Rows that occur more than once (all ``row_cols`` equal, nulls equal),
     summarised per ``group_cols``: ``distinct_rows`` repeated rows and
     ``extra_rows`` occurrences beyond the first of each.
 
-    Two aggregations: identical rows first collapse with map-side partial
-    counts, so a machine sending a third of all rows never lands in one task.
+    Rows are told apart by a digest, so the shuffle carries no whole rows.  It deals
+    them out by digest before any count: copies are rare, so counting before it would
+    hold almost every row in memory.  A machine sending a third of all rows never lands
+    in one task.
     """
-    per_row = df.groupBy(*row_cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    digests = df.select(*group_cols, row_digest(df, row_cols).alias("_row")).repartition("_row")
+    per_row = digests.groupBy(*group_cols, "_row").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
     return per_row.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("distinct_rows"),
         F.sum(F.col("_n") - 1).cast("long").alias("extra_rows"))

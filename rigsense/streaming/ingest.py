@@ -32,6 +32,7 @@ from rigsense.streaming.rollup import read_log_stream, read_vibration_stream
 
 READING = schemas.COMPACTED_SCHEMA.names[:-1]
 EVENT_DATE = "event_date"
+DATE_PARTS = 64  # tasks that can share the readings of one date
 _READING_FIELDS = schemas.COMPACTED_SCHEMA.fields[:-1]
 TABLE_SCHEMA = StructType([*_READING_FIELDS, StructField("first_landed", DateType()), StructField("copies", LongType()),
                            StructField(EVENT_DATE, DateType())])
@@ -79,9 +80,12 @@ def merge_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
         dates = [r[0] for r in new.select(EVENT_DATE).distinct().collect()]
         if dates:
             known = table.read(TABLE_SCHEMA).where(F.col(EVENT_DATE).isin(dates))
-            merged = known.unionByName(new).groupBy(EVENT_DATE, *READING).agg(
-                F.min("first_landed").alias("first_landed"), F.sum("copies").alias("copies"))
-            table.publish(merged, ["feed", "equipment_id", "event_time"], note=str(batch_id))
+            # One shuffle for the merge and the files: copies share their part of a date.
+            part = F.pmod(F.xxhash64("equipment_id", "event_time"), F.lit(DATE_PARTS)).alias("_part")
+            merged = (known.unionByName(new).select("*", part).repartition(EVENT_DATE, "_part")
+                      .groupBy(EVENT_DATE, "_part", *READING)
+                      .agg(F.min("first_landed").alias("first_landed"), F.sum("copies").alias("copies")).drop("_part"))
+            table.publish(merged, ["feed", "equipment_id", "event_time"], note=str(batch_id), dealt=True)
     return merge
 
 

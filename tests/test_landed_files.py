@@ -4,11 +4,13 @@ import json
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from rigsense import schemas
 from rigsense.plans.landing import land_sensor_logs_json, land_vibration_csv
 from rigsense.plans.streams import ingest_landed_files, streaming_sensor_alerts
 from rigsense.session import join_path
+from rigsense.sources import write_csv_by_date, write_json_by_date
 from rigsense.streaming.ingest import checked_readings, ingested_readings, merge_batch, rejected_readings
 
 TEN = "2026-06-10T10:00:00Z"
@@ -86,3 +88,16 @@ def test_compressed_files_are_landed_and_taken_in(spark, small_root, tmp_path):
     assert {r[0] for r in rows} == {"log", "vibration"}
     rejected = rejected_readings(spark, join_path(str(tmp_path / "work"), "out")).count()
     assert sum(r[1] for r in rows) + rejected == sum(rows.count() for rows in landed)
+
+
+@pytest.mark.parametrize("write", [write_json_by_date, write_csv_by_date])
+def test_landing_writes_rows_as_they_come(spark, tmp_path, write):
+    rows = spark.range(0, 400, 1, 1).select(
+        (1000 - F.col("id")).cast("string").alias("timestamp"), F.date_add(F.lit("2026-06-01").cast("date"), (F.col("id") % 4).cast("int")).alias("date"))
+    write(rows, str(tmp_path / "out"))
+    files = sorted((tmp_path / "out").glob("date=*/part-*"))
+    assert len(files) == 4
+    for n, file in enumerate(files):
+        found = [line for line in file.read_text().splitlines() if line != "timestamp"]
+        times = [json.loads(line)["timestamp"] if line.startswith("{") else line for line in found]
+        assert times == [str(1000 - i) for i in range(n, 400, 4)]

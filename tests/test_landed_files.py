@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from itertools import chain, repeat
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from rigsense import schemas
 from rigsense.plans.landing import land_sensor_logs_json, land_vibration_csv
 from rigsense.plans.streams import ingest_landed_files, streaming_sensor_alerts
 from rigsense.session import join_path
-from rigsense.sources import write_csv_by_date, write_json_by_date
+from rigsense.sources import read_csv_readings, write_csv_by_date, write_json_by_date
+from rigsense.sources.csv_files import ROWS, csv_columns
 from rigsense.streaming.ingest import checked_readings, ingested_readings, merge_batch, rejected_readings
 
 TEN = "2026-06-10T10:00:00Z"
@@ -101,3 +103,29 @@ def test_landing_writes_rows_as_they_come(spark, tmp_path, write):
         found = [line for line in file.read_text().splitlines() if line != "timestamp"]
         times = [json.loads(line)["timestamp"] if line.startswith("{") else line for line in found]
         assert times == [str(1000 - i) for i in range(n, 400, 4)]
+
+
+def test_csv_is_parsed_before_its_file_ends():
+    endless = chain(["a,b\n"], repeat("1,2\n"))
+    assert next(csv_columns(endless, ["b", "c"])) == [["2"] * ROWS, [None] * ROWS]
+
+
+def test_csv_files_reach_over_batches(spark, tmp_path):
+    # Made-up ids with line breaks, in files with other line ends and orders of columns.
+    texts = {"a.csv": '\ufefftimestamp,equipment_id,vibration_hz\r\nt1,"A\r\nB\n\nC",1.5\r\nt2,"",\r\n',
+             "b.csv": 'vibration_hz,timestamp,equipment_id\n2.5,t3,D\n,t4,\n3.5,t5,"E\n"', "c.csv": "equipment_id,timestamp\rF,t6\rG,t7\r"}
+    folder = tmp_path / "date=2026-06-01"
+    folder.mkdir()
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    for rows in ("1", "2", "5", before):
+        spark.conf.set(size, rows)
+        try:
+            got = sorted(tuple(r)[:3] for r in read_csv_readings(spark, str(tmp_path)).select(
+                "timestamp", "equipment_id", F.col("vibration_hz").cast("double")).collect())
+        finally:
+            spark.conf.set(size, before)
+        assert got == [("t1", "A\r\nB\n\nC", 1.5), ("t2", "", None), ("t3", "D", 2.5), ("t4", None, None), ("t5", "E\n", 3.5),
+                       ("t6", "F", None), ("t7", "G", None)]

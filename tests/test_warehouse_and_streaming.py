@@ -13,7 +13,7 @@ from rigsense.plans.warehouse import (FeatureWarehouse, compute_features, merge_
                                       run_refresh, stage_features)
 from rigsense.sources import (VersionedTable, read_feature_target, read_sensor_logs,
                               read_vibration_readings)
-from rigsense.streaming.rollup import (compact_keyed_table, hourly_log_means_table, run_log_rollup,
+from rigsense.streaming.rollup import (compact_keyed_table, hourly_log_means_table, log_rollup_stream, run_log_rollup,
                                        start_log_rollup)
 from rigsense.plans.sql import load
 from tests.compare import compare, duckdb_result
@@ -190,3 +190,8 @@ def test_empty_layers_read_cleanly(spark, tmp_path):
     assert batches.write(0, {"rows": spark.range(3)})
     assert not batches.write(0, {"rows": spark.range(5)})
     assert batches.read("rows").count() == 3
+
+
+def test_rollup_parses_each_time_once(spark, small_root):
+    plan = log_rollup_stream(read_sensor_logs(spark, small_root))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_cast(") == 1

@@ -15,14 +15,19 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from codecs import charmap_decode
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, compress, pairwise
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rigsense.llm.bpe import byte_characters
 from rigsense.llm.tables import documents
 from rigsense.session import join_path, run_folder
 
@@ -35,7 +40,7 @@ STEP = 512  # ids from one noted bit to the next
 CACHED_PIECES = 50_000
 CACHED_WORDS = 100_000
 SLICE_ROWS = 500  # documents whose ids a task holds at once
-MARKS = "!,.:;?)\"'"
+SLICE_BYTES = 4 << 20  # of text whose distinct words a task encodes together
 
 BLOCK = {"file": pa.int32(), "first": pa.int64(), "doc_ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int64()),
          "starts": pa.list_(pa.int64()), "bits": pa.binary()}
@@ -43,71 +48,110 @@ BLOCK_COLUMNS = "file int, first long, doc_ids array<long>, sizes array<long>, s
 
 
 class CachedTokenizer:
-    """A vocabulary of the tokenizers library that encodes frequent words once.
+    """A vocabulary of the tokenizers library that encodes the distinct words of many
+    texts, and frequent words once.
 
-    Its tokens never reach over a space that a visible character follows, nor from
-    an English letter to a punctuation mark.  Texts are cut before these spaces, and
-    pieces not met of late before their last marks too."""
+    Its tokens never reach over a space that a visible character follows, nor from a
+    letter to a punctuation mark or digit.  Texts are cut into pieces at these spaces,
+    and pieces into words after letters.  What no space comes before in the text begins
+    with a line break here; nothing else does."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs as many tasks as there are cores
         from tokenizers import Tokenizer
         self.library = Tokenizer.from_file(path)
-        self.size = self.library.get_vocab_size(with_added_tokens=True)
-        self.special = [token.content for token in self.library.get_added_tokens_decoder().values()]
-        self.begins_piece = np.array([(self.library.id_to_token(i) or "").startswith("Ġ") for i in range(self.size)])
-        # Other white space than single spaces between visible characters.
-        self.irregular = re.compile(r"\A\s| (?:\s|\Z)")
+        self.model = self.library.model
+        characters = byte_characters()
+        self.characters = "".join(characters[b] for b in range(256))
+        size = self.library.get_vocab_size(with_added_tokens=True)
+        self.begins_word = np.array([(self.library.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
+        # Other white space than single spaces between visible characters, or special tokens.
+        special = [re.escape(token.content) for token in self.library.get_added_tokens_decoder().values()]
+        self.irregular = "|".join([r"^[\pZ\pC]", r" [\pZ\pC]", " $", *special])
         self.forget()
 
     def forget(self) -> None:
         """Begin with no known words, so that an idle worker holds none."""
-        self.pieces: dict[str, bytes] = {}
-        self.marks: dict[str, bytes] = {"": b""}
-        # Words of late and those before them; the older half goes when the newer is full.
-        self.words: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        # Those of late and those before them; the older half goes when the newer is full.
+        self.pieces: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
+        self.words: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
+        pa.default_memory_pool().release_unused()
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, first: str, new: set[str]) -> bytes:
-        """Encode pieces that follow a space, and the one before all, which is returned."""
-        words, older, unknown, split = self.words, self.older, [], []
-        for piece in new:
-            word = piece.rstrip(MARKS)
-            if not ("a" <= word[-1:] <= "z" and len(piece) - len(word) <= 3):
-                word = piece
-            split.append((piece, word))
-            if word not in words:
-                words[word] = older.get(word, b"")
-                if not words[word]:
-                    unknown.append(word)
-        # The library takes much longer for many short texts than for a long one.  A
-        # token that begins with a space begins the next word.
-        found = self._ids(" ".join([first, *unknown]))
-        starts, ids = (4 * np.flatnonzero(self.begins_piece[found])).tolist(), found.tobytes()
-        for word, start, end in zip(unknown, starts, [*starts, len(ids)][1:], strict=True):
-            words[word] = ids[start:end]
-        for piece, word in split:
-            marks = piece[len(word):]
-            if marks not in self.marks:
-                self.marks[marks] = self._ids(marks).tobytes()
-            self.pieces[piece] = words[word] + self.marks[marks]
-        return ids[:starts[0]] if starts else ids
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Letters after a space are one word to the library, whose model takes them
+        directly, as characters that stand for bytes.  It splits all others first."""
+        letters = pc.match_substring_regex(pa.array(words, pa.string()), r"^\pL+$").to_numpy(zero_copy_only=False)
+        plain = list(compress(words, letters))
+        data = "".join(f" {word}\n" for word in plain).encode()
+        symbols = charmap_decode(data, "strict", self.characters)[0].split(self.characters[10])
+        tokens = chain.from_iterable(map(self.model.tokenize, symbols[:-1]))
+        yield from zip(plain, self._split(np.fromiter(map(attrgetter("id"), tokens), "<u4")), strict=True)
+        # The library takes much longer for many short texts than for a long one.
+        others = list(compress(words, ~letters))
+        found = self._split(self._ids("".join(f" a{word}" if word[0] == "\n" else f" {word}" for word in others)))
+        for word, ids in zip(others, found, strict=True):
+            yield word, ids[8:] if word[0] == "\n" else ids  # without the "a" and the line break
+
+    def _split(self, ids: np.ndarray) -> list[bytes]:
+        """The ids of each word: a token that begins with a space begins the next one."""
+        data = ids.tobytes()
+        return [data[a:b] for a, b in pairwise([*(4 * np.flatnonzero(self.begins_word[ids])).tolist(), len(data)])]
+
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
+        parts = pc.replace_substring_regex(pa.array(pieces, pa.string()), r"(\pL)([!-@\[-`{-~])", "\\1 \n\\2")
+        return zip(pieces, _join_parts(parts, self._words), strict=True)
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        found, self.words = _recall(words, self.words, CACHED_WORDS, self._encode_words)
+        return found
+
+    def _pieces(self, pieces: list[str]) -> list[bytes]:
+        found, self.pieces = _recall(pieces, self.pieces, CACHED_PIECES, self._encode_pieces)
+        return found
+
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """Token ids of texts, each in four bytes, the lowest first.  Null counts as empty."""
+        texts = texts.cast(pa.string()).fill_null("")
+        irregular = pc.match_substring_regex(texts, self.irregular)
+        found = _join_parts(pc.binary_join_element_wise("\n", pc.if_else(irregular, "", texts), ""), self._pieces)
+        for row in np.flatnonzero(irregular).tolist():
+            found[row] = self._ids(texts[row].as_py()).tobytes()
+        return found
 
     def encode(self, text: str) -> bytes:
-        """Token ids of a text, each in four bytes, the lowest first."""
-        if not text or self.irregular.search(text) or any(token in text for token in self.special):
-            return self._ids(text).tobytes()
-        first, *others = text.split(" ")
-        begin = self._learn(first, set(others).difference(self.pieces))
-        out = b"".join([begin, *map(self.pieces.__getitem__, others)])
-        if len(self.pieces) > CACHED_PIECES:
-            self.pieces.clear()
-        if len(self.words) > CACHED_WORDS:
-            self.words, self.older = {}, self.words
-        return out
+        return self.encode_all(pa.array([text], pa.string()))[0]
+
+
+def _recall(names: list[str], known: tuple[dict[str, bytes], dict[str, bytes]], limit: int,
+            encode: Callable[[list[str]], Iterable[tuple[str, bytes]]]) -> tuple[list[bytes], tuple[dict[str, bytes], dict[str, bytes]]]:
+    """Ids of distinct ``names``, encoded unless they are known, and what is known then."""
+    late, older = known
+    new = [name for name in names if name not in late]
+    late.update((name, older[name]) for name in new if name in older)
+    if unknown := [name for name in new if name not in older]:
+        late.update(encode(unknown))
+    return list(map(late.__getitem__, names)), ({}, late) if len(late) > limit else (late, older)
+
+
+def _join_parts(texts: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> list[bytes]:
+    """Ids of texts, joined from those of their parts between spaces; ``encode`` gets
+    each distinct part once."""
+    lists = pc.split_pattern(texts, " ")
+    parts = lists.flatten().dictionary_encode()
+    found = encode(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
+    ids, sizes = np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
+    part = parts.indices.to_numpy()
+    size = sizes[part]
+    ends = np.cumsum(size)
+    # Where each id of the result lies in ``ids``.
+    at = np.repeat((np.cumsum(sizes) - sizes)[part] - ends + size, size)
+    at += np.arange(len(at))
+    data = ids[at].tobytes()
+    bounds = (4 * np.append(0, ends)[lists.offsets.to_numpy() - lists.offsets[0].as_py()]).tolist()
+    return [data[a:b] for a, b in pairwise(bounds)]
 
 
 @lru_cache(maxsize=2)
@@ -181,7 +225,7 @@ class IdCode:
             code = stream[at >> 3] >> (8 - (at & 7)) & 0xFFFF
             row[:] = self.ids[code]
             at += self.bits[code]
-        data = memoryview(out.T.tobytes())
+        data = out.T.tobytes()  # no memoryview: Arrow never frees those it has read
         # Each document begins at a noted bit.
         steps = -(-sizes // STEP)
         begins = 4 * STEP * (np.cumsum(steps) - steps)
@@ -194,14 +238,24 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, SLICE_ROWS)
 
 
+def _text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (id, text) in parts with about SLICE_BYTES of text, or one longer text."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        part = np.cumsum(sizes) // SLICE_BYTES
+        bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for start, stop in pairwise(bounds):
+            yield batch.slice(start, stop - start)
+
+
 def encode_texts(docs: DataFrame, path: str, end_id: int) -> DataFrame:
     """(id, ids) of rows (id, text): the ids of the text and ``end_id``, as bytes."""
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(path)
-        for batch in _slices(batches):
-            ids = [tokenizer.encode(text.as_py() or "") + end for text in batch.column(1)]
+        for batch in _text_slices(batches):
+            ids = [text + end for text in tokenizer.encode_all(batch.column(1))]
             yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], ["id", "ids"])
         tokenizer.forget()
     return docs.mapInArrow(encode, "id long, ids binary")

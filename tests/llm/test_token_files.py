@@ -1,8 +1,10 @@
 import heapq
 import os
 import random
+import sys
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -40,6 +42,27 @@ def test_ids_equal_the_library(path, monkeypatch):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_texts_encoded_together_equal_the_library(path, monkeypatch):
+    monkeypatch.setattr(token_files, "CACHED_PIECES", 50)
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 50)
+    library, own, rng = Tokenizer.from_file(path), CachedTokenizer(path), random.Random(5)
+    pieces = [*PIECES, "É", "-", "_", "a\n", "\n\n"]
+    for _ in range(50):
+        texts = [None, *("".join(rng.choices(pieces, k=rng.randrange(16))) for _ in range(100)), None]
+        expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+        found = own.encode_all(pa.array(["left out", *texts]).slice(1))
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+
+
+def test_workers_free_the_ids_they_have_read():
+    code = IdCode(np.array([1, 1], np.uint8))
+    starts, bits = code.encode(np.array([0, 1, 1]))
+    before = sys.getallocatedblocks()
+    for _ in range(500):
+        pa.array(code.decode(starts, bits, np.array([3])), pa.binary())
+    assert sys.getallocatedblocks() - before < 500
+
+
 def test_codes_are_shortest_and_limited():
     rng = np.random.default_rng(6)
     for _ in range(100):
